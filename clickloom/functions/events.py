@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.text import lower_trimmed
 from clickloom.settings import CART_SOURCES, NOT_SET, PAGE_VIEW_EVENTS, USER
+from clickloom.sources.schemas import EVENT_FIELDS
 
 
 def named(*names: str) -> Column:
@@ -46,6 +47,15 @@ def session_key(separator: str = "") -> Column:
     return F.concat(USER, F.lit(separator), F.col("ga_session_id").cast("string"))
 
 
+def event_digest() -> Column:
+    """A SHA-256 digest of all the event's fields, by which copies of an event are recognised.
+
+    It goes through JSON, which unlike Spark's hash functions tells null lists from empty ones
+    and says which field a value is in.
+    """
+    return F.unhex(F.sha2(F.to_json(F.struct(*EVENT_FIELDS)), 256))
+
+
 def has_transaction() -> Column:
     """Whether the event carries a real order number. Never null."""
     transaction = F.col("transaction_id")

@@ -43,6 +43,18 @@ def flatten_events(events: DataFrame) -> DataFrame:
     return events.withColumns(columns).withColumn("session_id", session_key())
 
 
+def explode_param(events: DataFrame, key: str) -> DataFrame:
+    """One row for every text that an event holds under `key`, in a column of that name."""
+    entries = F.arrays_zip("event_params.key", "event_params.value.string_value")
+    return (
+        events.where(F.array_contains("event_params.key", key))
+        .withColumn("_entry", F.explode(entries))
+        .withColumn(key, F.col("_entry.string_value"))
+        .where((F.col("_entry.key") == key) & F.col(key).isNotNull())
+        .drop("_entry")
+    )
+
+
 def explode_items(events: DataFrame, *columns: str, keep_empty: bool = False) -> DataFrame:
     """One row per item of each event, with `item_position` and the named item columns.
 
@@ -60,3 +72,8 @@ def explode_items(events: DataFrame, *columns: str, keep_empty: bool = False) ->
     values = {name: F.col(f"item.{name}") for name in fields}
     values |= {name: param(*ITEM_PARAMS[name], "item.item_params") for name in params}
     return events.select("*", explode(items).alias("item_position", "item")).withColumns(values)
+
+
+def identified_items(events: DataFrame, *columns: str) -> DataFrame:
+    """One row per item that has an `item_id`, with that id and the named item columns."""
+    return explode_items(events, "item_id", *columns).where(F.col("item_id").isNotNull())

@@ -22,8 +22,8 @@ SLICE_WIDTH = 10 * MINUTE
 
 
 def sliced(rows: DataFrame) -> DataFrame:
-    """Add the slice of the timeline in which each row lies."""
-    return rows.withColumn(SLICE, floor_to(TIME, SLICE_WIDTH))
+    """Add each row's slice. Rows sliced beforehand pass several operators with one shuffle."""
+    return rows if SLICE in rows.columns else rows.withColumn(SLICE, floor_to(TIME, SLICE_WIDTH))
 
 
 def rows_before(keys: Sequence[str], *order: Column | str) -> WindowSpec:
