@@ -43,6 +43,11 @@ def floor_to(time: Column | str, width: int) -> Column:
     return time - F.pmod(time, F.lit(width))
 
 
+def utc_week(time: Column | str) -> Column:
+    """The Monday of the UTC week that holds the time."""
+    return week_of(F.date_from_unix_date((floor_to(time, DAY) / DAY).cast("int")))
+
+
 def utc_midnight(day: dt.date) -> int:
     """The event time at which a UTC day begins."""
     return (day - dt.date(1970, 1, 1)).days * DAY

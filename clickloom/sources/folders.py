@@ -23,11 +23,16 @@ class Folder:
         """A location inside this one that no other run uses."""
         return self / f"{prefix}-{uuid.uuid4().hex}"
 
-    def has(self, name: str) -> bool:
-        """Whether a file or folder of that name lies here."""
-        files, path = _hadoop_path(self / name)
+    def exists(self) -> bool:
+        """Whether anything lies at this location."""
+        files, path = _hadoop_path(self)
         return files.exists(path)
 
+    def is_file(self) -> bool:
+        """Whether a single file lies at this location."""
+        files, path = _hadoop_path(self)
+        return files.isFile(path)
+
     def names(self) -> list[str]:
         """The sorted names of what lies here; none if the folder doesn't exist."""
         files, path = _hadoop_path(self)

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -14,7 +15,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-STRING, BIGINT, DOUBLE, DATE = StringType(), LongType(), DoubleType(), DateType()
+STRING, BIGINT, DOUBLE = StringType(), LongType(), DoubleType()
+BOOLEAN, DATE, TIMESTAMP = BooleanType(), DateType(), TimestampType()
 
 
 def record(**fields: DataType) -> StructType:
@@ -50,7 +52,7 @@ EVENT_FIELDS = {
 
 INPUT_SCHEMAS = {
     "web_events": record(table_suffix=STRING, **EVENT_FIELDS),
-    "late_events": record(delivery_id=BIGINT, delivered_at=TimestampType(), **EVENT_FIELDS),
+    "late_events": record(delivery_id=BIGINT, delivered_at=TIMESTAMP, **EVENT_FIELDS),
     "export_lines": record(line_id=BIGINT, file_name=STRING, line_text=STRING),
     "item_interactions": record(date=DATE, session_id=STRING, link_classes=STRING),
     "item_durations": record(

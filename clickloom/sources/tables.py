@@ -3,6 +3,7 @@
 Both expect one writer per table, or per partition, at a time.
 """
 
+import random
 import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -56,7 +57,7 @@ class VersionedTable:
         return [match for match in matches if match]
 
     def _current(self) -> re.Match | None:
-        return next((v for v in self._versions() if (self.folder / v[0]).has(COMPLETE)), None)
+        return next((v for v in self._versions() if _is_complete(self.folder / v[0])), None)
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,7 @@ class PartitionedTable:
 
     def exists(self) -> bool:
         """Whether anything has been written to the table."""
-        return self.folder.has(".")
+        return self.folder.exists()
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The rows of the given partitions, or of all; none if the table is still empty."""
@@ -90,7 +91,10 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their partitions."""
-        self._writer(rows).mode("append").parquet(self.folder.path)
+        # Under the default attempt id, the commit would also adopt files left by a killed run.
+        attempt = random.randrange(1, 2**31)
+        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
+        writer.mode("append").parquet(self.folder.path)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet, so that a repeated load adds nothing."""
@@ -104,26 +108,29 @@ class PartitionedTable:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.folder.path)
 
-    def rewrite_partitions(self, rows: DataFrame, partitions: Collection = ()) -> None:
-        """Replace partitions with rows that were computed from them.
+    def rewrite_partitions(self, rows: DataFrame, partitions: Collection) -> None:
+        """Make `rows`, which may be computed from `partitions`, their whole content.
 
         A stop in the middle of an overwrite can lose a partition, and with it the means to
         compute it again. So the rows are staged first, for `recover` to finish the overwrite.
-        Any of `partitions` in which no row belongs is left empty.
         """
+        names = set(self.folder.names())
+        stored = {value for value in partitions if self._folder_name(value) in names}
+        if not stored:
+            self.replace_partitions(rows)
+            return
         with staging_folder(self._staged) as staging:
             staged = _write_complete(rows, staging)
             self.replace_partitions(staged)
-            emptied = set(partitions) - self.partitions_of(staged) if partitions else ()
-            for value in emptied:
-                path = (self.folder / f"{self.partition_column}={value}").path
-                staged.drop(self.partition_column).limit(0).write.mode("overwrite").parquet(path)
+            nothing = staged.drop(self.partition_column).limit(0).write.mode("overwrite")
+            for emptied in stored - self.partitions_of(staged):
+                nothing.parquet((self.folder / self._folder_name(emptied)).path)
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped. Call this before reading rows to rewrite them."""
         for name in self._staged.names():
             staging = self._staged / name
-            if staging.has(COMPLETE) and not staging.has(RECOVERED):
+            if _is_complete(staging) and not (staging / RECOVERED).exists():
                 self.replace_partitions(self.folder.spark.read.parquet(staging.path))
                 staging.mark(RECOVERED)
 
@@ -143,20 +150,26 @@ class PartitionedTable:
         if outdated is not None:
             changed = changed.union(outdated.select(*keys))
         touched = self.partitions_of(changed)
-        unchanged = lookup(self.read(touched), changed, keys, "left_anti")
-        may_empty = touched if outdated is not None else ()
-        self.rewrite_partitions(unchanged.unionByName(rows), may_empty)
+        unchanged = lookup(self.read(touched), changed.distinct(), keys, "left_anti")
+        self.rewrite_partitions(unchanged.unionByName(rows), touched)
 
     @property
     def _staged(self) -> Folder:
         return self.folder / "_staged"
 
+    def _folder_name(self, value: object) -> str:
+        return f"{self.partition_column}={value}"
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives small partitions one file, and spreads a large one over many tasks.
         balanced = rows.hint("rebalance", self.partition_column)
         return balanced.write.partitionBy(self.partition_column)
 
 
+def _is_complete(folder: Folder) -> bool:
+    return (folder / COMPLETE).exists()
+
+
 def _write_complete(rows: DataFrame, folder: Folder) -> DataFrame:
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.parquet(folder.path)
