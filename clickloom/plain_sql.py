@@ -15,8 +15,12 @@ def statement_files() -> dict[str, Path]:
     return {path.stem: path for path in sorted(PACKAGE.glob("*/*.sql"))}
 
 
-def statement(job: str) -> str:
-    """A job's statement, complete with the shared tables."""
+def with_shared_tables(query: str) -> str:
+    """The query, preceded by the definitions of the shared tables."""
     shared = (PACKAGE / "shared_tables.sql").read_text(encoding="utf-8")
-    body = statement_files()[job].read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{body})"
+    return f"{shared}SELECT * FROM (\n{query}\n)"
+
+
+def statement(job: str) -> str:
+    """A job's statement, ready to run."""
+    return with_shared_tables(statement_files()[job].read_text(encoding="utf-8"))
