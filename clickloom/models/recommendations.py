@@ -2,7 +2,8 @@
 
 The model is that a user first picks a category and then an item in it. Items are picked as all
 users pick them. Categories are picked as this user has so far, smoothed towards everyone's
-choice by a weight that is learned from how faithful users are to their categories.
+choice by a weight that is learned from how faithful users are to their categories. The items of
+one day mostly belong to one errand, so each day counts once, however many items it had.
 
 Within one category, and among all categories that a user hasn't touched, items therefore rank by
 popularity. So each user's exact best items are at the top of a few ranked shelves, and users
@@ -11,10 +12,11 @@ need not be scored against the whole catalog.
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.events import has_user, named
+from clickloom.functions.numbers import ratio
 from clickloom.functions.text import upper_trimmed
 from clickloom.functions.times import shard_name
 from clickloom.models.purchase import SPLIT_DATE
@@ -29,16 +31,17 @@ from clickloom.sources.inputs import read_events
 # The shelf that holds every item. Categories are upper-cased, so none has this name.
 WHOLE_CATALOG = "all"
 
-# The learned smoothing weight, in touches, is kept within these bounds.
+# The learned smoothing weight, in days, is kept within these bounds.
 LEAST_SMOOTHING, MOST_SMOOTHING = 1.0, 100.0
 
 
 def touched_items(events: DataFrame) -> DataFrame:
-    """One row per user and item they viewed, added or bought, with its commonest `category`."""
+    """Each item that a user viewed, added or bought: the first date, and its commonest category."""
     hits = events.where(named("view_item", "add_to_cart", "purchase") & has_user())
     category = F.coalesce(upper_trimmed("item_category"), F.lit("")).alias("category")
+    first_date = F.min("date").alias("date")
     seen = materialize(
-        identified_items(hits, "item_category").select(USER, "item_id", category).distinct()
+        identified_items(hits, "item_category").groupBy(USER, "item_id", category).agg(first_date)
     )
     categories = (
         seen.groupBy("item_id", "category")
@@ -46,21 +49,40 @@ def touched_items(events: DataFrame) -> DataFrame:
         .groupBy("item_id")
         .agg(F.max(F.struct("count", "category"))["category"].alias("category"))
     )
-    return lookup(seen.select(USER, "item_id").distinct(), categories, ["item_id"])
+    return lookup(seen.groupBy(USER, "item_id").agg(first_date), categories, ["item_id"])
+
+
+def category_interests(touches: DataFrame) -> DataFrame:
+    """Per user and category: the items touched, and its shares of their days, plain and squared."""
+    share = F.col("count") / F.sum("count").over(Window.partitionBy(USER, "date"))
+    return (
+        touches.groupBy(USER, "date", "category")
+        .count()
+        .withColumn("share", share)
+        .groupBy(USER, "category")
+        .agg(
+            F.sum("count").alias("touches"),
+            F.sum("share").alias("days"),
+            F.sum(F.col("share") ** 2).alias("squares"),
+        )
+    )
 
 
 def smoothing_weight(interests: DataFrame) -> float:
     """The Dirichlet concentration of users' category choices, by the method of moments.
 
-    It compares how often two touches of one user share a category with how often any two do.
-    Every user counts once, so that no heavy user decides it.
+    It compares how often two different days of one user agree on a category with how often any
+    two touches do. Every user counts once, so that no heavy user decides it.
     """
-    touches = F.col("touches").cast("double")
-    total = F.sum(touches)
-    agreement = F.try_divide(F.sum(touches * (touches - 1)), total * (total - 1)).alias("agreement")
-    overall = interests.groupBy("category").agg(F.sum("touches").alias("touches")).select(agreement)
-    per_user = interests.groupBy(USER).agg(agreement).select(F.avg("agreement"))
-    within, between = per_user.select("*", overall.scalar()).first()
+    days, touches = F.round(F.sum("days")), F.col("touches")
+    agreement = ratio(F.sum(F.col("days") ** 2 - F.col("squares")), days * (days - 1))
+    of_users = interests.groupBy(USER).agg(agreement.alias("agreement")).select(F.avg("agreement"))
+    by_chance = (
+        interests.groupBy("category")
+        .agg(F.sum(touches).alias("touches"))
+        .select(ratio(F.sum(touches**2), F.sum(touches) ** 2))
+    )
+    within, between = of_users.select("*", by_chance.scalar()).first()
     if within is None or within <= between:
         return MOST_SMOOTHING
     return round(min(max((1 - within) / (within - between), LEAST_SMOOTHING), MOST_SMOOTHING), 3)
@@ -85,16 +107,16 @@ def ranked_shelves(touches: DataFrame) -> DataFrame:
 def recommendations(history: DataFrame, count: int = 10) -> DataFrame:
     """For each user, the `count` untouched items that they are likeliest to touch next."""
     touches = materialize(touched_items(history))
-    interests = touches.groupBy(USER, "category").agg(F.count("*").alias("touches"))
-    totals = touches.groupBy(USER).agg(F.count("*").alias("all_touches"))
+    interests = materialize(category_interests(touches))
+    totals = interests.groupBy(USER).agg(*(F.sum(name).alias(name) for name in ("touches", "days")))
     smoothing = smoothing_weight(interests)
 
     # A shelf is read far enough down to offer `count` items that the user hasn't touched.
-    wanted = interests.withColumn("depth", F.col("touches") + count).union(
-        totals.select(USER, F.lit(WHOLE_CATALOG), F.lit(0), F.col("all_touches") + count)
+    wanted = interests.select(USER, "category", "days", "touches").union(
+        totals.select(USER, F.lit(WHOLE_CATALOG), F.lit(0), "touches")
     )
-    places = repeat_rows(wanted, F.col("depth")).withColumnRenamed("copy_number", "place")
-    weight = F.col("touches") * F.col("in_category") + smoothing * F.col("overall")
+    places = repeat_rows(wanted, F.col("touches") + count).withColumnRenamed("copy_number", "place")
+    weight = F.col("days") * F.col("in_category") + smoothing * F.col("overall")
     offered = lookup(places, ranked_shelves(touches), ["category", "place"], "inner")
     untouched = (
         offered.select(USER, "item_id", weight.alias("weight"), F.lit(False).alias("touched"))
@@ -104,7 +126,7 @@ def recommendations(history: DataFrame, count: int = 10) -> DataFrame:
         .where("NOT touched")
     )
     best = top_per_group(untouched, [USER], [F.desc("weight"), "item_id"], count, "item_rank")
-    score = F.col("weight") / (F.col("all_touches") + smoothing)
+    score = F.col("weight") / (F.col("days") + smoothing)
     return best.join(totals, USER).select(USER, "item_rank", "item_id", score.alias("score"))
 
 

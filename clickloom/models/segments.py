@@ -1,7 +1,6 @@
 """Behaviour segments of users, learned by k-means."""
 
-import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +38,7 @@ def _point() -> Column:
     return F.array(*map(F.log1p, ACTIVITIES))
 
 
-def learn_centers(users: DataFrame, clusters: int) -> list[np.ndarray]:
+def learn_centers(users: DataFrame, clusters: int) -> list[list[float]]:
     """The best centers of a few k-means runs on the logs of the counts, least active first.
 
     Users with equal counts are fitted as one weighted point, which gives the same fit on a table
@@ -48,16 +47,17 @@ def learn_centers(users: DataFrame, clusters: int) -> list[np.ndarray]:
     spark = users.sparkSession
     with scratch_folder(spark) as scratch:
         points = scratch.keep(users.groupBy(*ACTIVITIES).count())
-        if points.isEmpty():
-            return [np.zeros(len(ACTIVITIES))]
+        first_points = [point for (point,) in points.select(_point()).take(clusters + 1)]
+        if len(first_points) <= clusters:
+            return sorted(first_points, key=sum) or [[0.0] * len(ACTIVITIES)]
         vectors = points.select(array_to_vector(_point()).alias("features"), "count")
 
-        def fit(seed: int):
+        def fit(seed: int) -> KMeansModel:
             return KMeans(k=clusters, weightCol="count", seed=seed, maxIter=100).fit(vectors)
 
         models = run_side_by_side(spark, fit, SEEDS, len(SEEDS))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return sorted(best.clusterCenters(), key=sum)
+    return sorted((center.tolist() for center in best.clusterCenters()), key=sum)
 
 
 def clustered_users(events: DataFrame, clusters: int = 5) -> DataFrame:
@@ -65,7 +65,7 @@ def clustered_users(events: DataFrame, clusters: int = 5) -> DataFrame:
     users = materialize(activity_counts(events))
     distances = F.array(
         *(
-            sum((F.log1p(name) - float(mean)) ** 2 for name, mean in zip(ACTIVITIES, center))
+            sum((F.log1p(name) - mean) ** 2 for name, mean in zip(ACTIVITIES, center))
             for center in learn_centers(users, clusters)
         )
     )

@@ -23,7 +23,7 @@ def bag(rows):
 
 def rows_of(frame):
     """The frame's rows as a bag. Timestamps are in UTC, and doubles cut to nine digits."""
-    return bag(row.values() for row in frame.toArrow().to_pylist())
+    return bag(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
 def connect(data_dir):
@@ -45,5 +45,6 @@ def assert_as_stated(frame, job, data_dir):
         stated = connection.sql(statement(job))
         assert frame.columns == stated.columns
         expected, found = bag(stated.fetchall()), rows_of(frame)
+    assert expected, "the tables give the job nothing to do"
     assert not found - expected, "rows that the statement doesn't have"
     assert not expected - found, "rows that the job lacks"
