@@ -14,7 +14,7 @@ from clickloom.operators.joins import lookup
 from clickloom.operators.orders import ORDER, order_events
 from clickloom.operators.timeline import join_latest_until, sliced, with_next, with_previous
 from clickloom.settings import NOT_SET, SESSION, TIME, USER
-from clickloom.sources.folders import scratch_folder
+from clickloom.sources.folders import materialize, scratch_folder
 from clickloom.sources.inputs import read_events
 
 NO_CART = "(no cart)"
@@ -43,7 +43,7 @@ def last_cart_sources(events: DataFrame, lookback: int = 30 * DAY) -> DataFrame:
     )
     cart = F.col("cart")
     is_recent = F.col(TIME) - cart[TIME] <= lookback
-    return join_latest_until(bought, added, [USER, "item_id"], "cart").select(
+    return join_latest_until(materialize(bought), added, [USER, "item_id"], "cart").select(
         *ORDER,
         "item_id",
         F.col(TIME).alias("purchase_timestamp"),
@@ -69,7 +69,7 @@ def additions_by_leading_page(events: DataFrame) -> DataFrame:
     ties = ["is_view", "path"]
     elsewhere = F.when(last["path"] != path, last)
     view = F.when(is_view, F.struct(TIME, path))
-    timeline = with_previous(sliced(hits.distinct()), SESSION, view, "last_view", ties)
+    timeline = with_previous(sliced(hits.distinct(), SESSION), SESSION, view, "last_view", ties)
     timeline = with_previous(timeline, SESSION, F.when(is_view, elsewhere), "last_left", ties)
 
     leading = F.col("leading")

@@ -1,10 +1,10 @@
 """How sessions move between pages, and what that says about each page."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.events import has_session, has_transaction, is_page_view, named
-from clickloom.functions.urls import matched_path, page_path
+from clickloom.functions.urls import is_web_address, page_path
 from clickloom.operators.counting import roll_up, with_share
 from clickloom.operators.graphs import page_rank, shortest_paths
 from clickloom.operators.timeline import with_next, with_previous
@@ -15,11 +15,10 @@ from clickloom.sources.inputs import read_events
 HOME = "/"
 
 
-def session_views(events: DataFrame, path: Column | None = None) -> DataFrame:
+def session_views(events: DataFrame) -> DataFrame:
     """The distinct times and paths that each session viewed. Equal times are ordered by path."""
-    path = page_path(F.col("page_location")) if path is None else path
-    views = events.where(is_page_view() & has_session())
-    return views.select(*SESSION, TIME, path.alias("path")).distinct()
+    path = page_path(F.col("page_location")).alias("path")
+    return events.where(is_page_view() & has_session()).select(*SESSION, TIME, path).distinct()
 
 
 def landings(events: DataFrame) -> DataFrame:
@@ -87,11 +86,8 @@ def depths_from_home(events: DataFrame) -> DataFrame:
 
     Views without a web address are ignored, as taking them for the home page would invent links.
     """
-    path = matched_path(F.col("page_location"))
-    views = session_views(
-        events.where(path.isNotNull()), F.coalesce(F.nullif(path, F.lit("")), F.lit(HOME))
-    )
-    nodes, edges = site_graph(views)
+    views = session_views(events.where(is_web_address(F.col("page_location"))))
+    nodes, edges = site_graph(views.replace("", HOME, "path"))
     routes = nodes.join(shortest_paths(nodes, edges, HOME), "node", "left")
     return routes.toDF("page_path", "depth", "previous_path")
 

@@ -14,6 +14,7 @@ from clickloom.functions.urls import page_path, segment_flags
 from clickloom.operators.counting import distinct_values, roll_up
 from clickloom.operators.visits import assign_visits, slot_of
 from clickloom.settings import SESSION, TIME, USER
+from clickloom.sources.folders import materialize
 from clickloom.sources.inputs import read_events
 
 FUNNEL_STEPS = ("add_to_cart", "view_cart", "begin_checkout", "add_payment_info", "purchase")
@@ -22,21 +23,26 @@ FUNNEL_STEPS = ("add_to_cart", "view_cart", "begin_checkout", "add_payment_info"
 def logged_sessions(events: DataFrame) -> DataFrame:
     """One row per user and session number, over all its dates. Repeated rows change nothing."""
     flags = {**step_flags(*FUNNEL_STEPS), "has_checkout_error": F.col("is_checkout_error")}
-    figures = {
-        "first_date": F.min("date"),
-        "dates": F.count_distinct("date"),
-        "first_timestamp": F.min(TIME),
-        "last_timestamp": F.max(TIME),
-        "market_id": F.max("market_id"),
-        "page_views": F.count_distinct(F.when(is_page_view(), F.col(TIME))),
-    }
-    return roll_up(
-        events.where(has_session()),
+    values = distinct_values(
+        events.where(has_session()).withColumns(
+            {"view": F.when(is_page_view(), F.col(TIME)), "transaction": valid_transaction()}
+        ),
         SESSION,
-        flags,
-        *(figure.alias(name) for name, figure in figures.items()),
-        F.count_distinct(valid_transaction()).alias("transactions"),
-    ).select(*SESSION, *figures, *flags, "transactions")
+        ["date", "market_id", "view", "transaction"],
+        F.min(TIME).alias("first"),
+        F.max(TIME).alias("last"),
+        *(F.bool_or(flag).alias(name) for name, flag in flags.items()),
+    )
+    return values.groupBy(*SESSION).agg(
+        F.min("date").alias("first_date"),
+        F.count("date").alias("dates"),
+        F.min("first").alias("first_timestamp"),
+        F.max("last").alias("last_timestamp"),
+        F.max("market_id").alias("market_id"),
+        F.count("view").alias("page_views"),
+        *(F.bool_or(name).alias(name) for name in flags),
+        F.count("transaction").alias("transactions"),
+    )
 
 
 def segment_entries(events: DataFrame) -> DataFrame:
@@ -75,7 +81,7 @@ def sessions_from_pauses(events: DataFrame) -> DataFrame:
         F.count("hit").alias("hits"),
     )
     return roll_up(
-        assign_visits(spans),
+        assign_visits(materialize(spans)),
         [USER, F.col("visit_number").alias("session_number")],
         {"has_purchase": F.col("has_purchase")},
         F.min("first_timestamp").alias("first_timestamp"),

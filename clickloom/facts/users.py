@@ -18,9 +18,9 @@ from clickloom.sources.inputs import read_events
 
 def user_days(events: DataFrame) -> DataFrame:
     """One row per date and user. Repeated rows count again in `events` and `revenue`."""
-    return roll_up(
+    days = roll_up(
         events.where(has_user()),
-        [F.col("date").alias("event_date"), USER],
+        [USER, "date"],
         {
             "is_active": named(*ACTIVITY_EVENTS),
             "did_search": named("view_search_results"),
@@ -31,6 +31,7 @@ def user_days(events: DataFrame) -> DataFrame:
         F.count_distinct("ga_session_id").alias("sessions"),
         money_total(F.when(named("purchase"), F.col("purchase_revenue"))).alias("revenue"),
     )
+    return days.select(F.col("date").alias("event_date"), "*").drop("date")
 
 
 def first_errors(events: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def first_errors(events: DataFrame) -> DataFrame:
         )
     )
     purchases = known.where(named("purchase")).select(USER, TIME).distinct()
-    return join_first_after(errors, purchases, [USER], "purchase").select(
+    return join_first_after(materialize(errors), purchases, [USER], "purchase").select(
         USER,
         "error_id",
         F.col(TIME).alias("first_error_timestamp"),

@@ -21,10 +21,9 @@ def shard_name(day: dt.date) -> str:
 
 
 def shard_date(column: str) -> Column:
-    """The date in a `yyyyMMdd` column, cut out directly to spare each row a format parser."""
-    return F.expr(
-        f"make_date(int(left({column}, 4)), int(substr({column}, 5, 2)), int(right({column}, 2)))"
-    )
+    """The date in a `yyyyMMdd` column, by arithmetic, which is much faster than a format parser."""
+    number = f"int({column})"
+    return F.expr(f"make_date({number} DIV 10000, {number} DIV 100 % 100, {number} % 100)")
 
 
 def month_of(date: Column | str) -> Column:

@@ -1,7 +1,8 @@
 """Forms of a page address, and the kinds of page that an address stands for.
 
 Addresses can hold line breaks. `(?d)` makes `.` stop at line feeds only, and `\\z` is the very
-end of the text, where Java's `$` would also match before a final line feed.
+end of the text, where Java's `$` would also match before a final line feed. Where a plain text
+search can rule a pattern out, it runs first, as it costs a fraction of the pattern.
 """
 
 from pyspark.sql import Column
@@ -15,6 +16,7 @@ CATALOG = "/categories/"
 QUERY_OR_FRAGMENT = r"(?d)[?#].*"
 ORIGIN = r"^https?://[^/]+"
 PATH = r"https?://[^/]+([^?#]*)"
+WEB_ADDRESS = r"https?://[^/]"
 
 # Catalog pages as the cohort funnels recognise them, in the whole address.
 CATEGORY_ADDRESS = r"/categories/[^/]+/?([?]|\z)"
@@ -44,7 +46,8 @@ SECTION_SEGMENTS = {
 
 def clean_address(address: Column) -> Column:
     """The address without query and fragment; it ties a page view to its item events."""
-    return F.regexp_replace(address, QUERY_OR_FRAGMENT, "")
+    has_either = address.contains("?") | address.contains("#")
+    return F.when(has_either, F.regexp_replace(address, QUERY_OR_FRAGMENT, "")).otherwise(address)
 
 
 def full_path(address: Column) -> Column:
@@ -52,14 +55,14 @@ def full_path(address: Column) -> Column:
     return F.regexp_replace(address, ORIGIN, "")
 
 
-def matched_path(address: Column) -> Column:
-    """The path of the address: empty for a bare host, null if it is no web address."""
-    return F.get(F.regexp_extract_all(address, F.lit(PATH), 1), 0)
+def page_path(address: Column) -> Column:
+    """The path of the address: empty for a bare host, and `/` if it is no web address."""
+    return F.coalesce(_first_capture(address, PATH), F.lit("/"))
 
 
-def page_path(address: Column) -> Column:
-    """The path as dashboards show it, where anything that is no web address counts as `/`."""
-    return F.coalesce(matched_path(address), F.lit("/"))
+def is_web_address(address: Column) -> Column:
+    """Whether the address has a scheme and a host, and so a path of its own."""
+    return address.rlike(WEB_ADDRESS)
 
 
 def is_category_address(address: Column) -> Column:
@@ -79,7 +82,7 @@ def is_catalog_address(address: Column) -> Column:
 
 def is_variation_link(address: Column) -> Column:
     """Whether the address only switches to another variation of a product."""
-    return address.rlike(VARIATION_LINK)
+    return address.contains("variationCode=") & address.rlike(VARIATION_LINK)
 
 
 def section_flags(path: Column) -> dict[str, Column]:
@@ -87,7 +90,7 @@ def section_flags(path: Column) -> dict[str, Column]:
     in_catalog = path.contains("categories/")
     return {
         "search": path.contains("/search/"),
-        "category": in_catalog & path.rlike(CATEGORY_PATH),
+        "category": in_catalog & path.endswith("/") & path.rlike(CATEGORY_PATH),
         "product": (in_catalog & path.rlike(PRODUCT_PATH)) | path.contains("/Addons/"),
         "cart": path.contains("/cart/"),
         "account": path.contains("/my-account/"),
@@ -109,14 +112,18 @@ def segment_flags(path: Column) -> dict[str, Column]:
 
 def category_slug(address: Column) -> Column:
     """The SLUG of the first `/categories/SLUG/` in the address, or null."""
-    return F.get(F.regexp_extract_all(address, F.lit(CATEGORY_SLUG), 1), 0)
+    return _first_capture(address, CATEGORY_SLUG)
 
 
 def page_type(address: Column) -> Column:
     """`category`, the last part of an address below a category (possibly null), or `Other`."""
-    last_part = F.get(F.regexp_extract_all(address, F.lit(LAST_PART), 1), 0)
     return (
         F.when(address.rlike(ENDS_AT_CATEGORY), "category")
-        .when(address.rlike(ENDS_BELOW_CATEGORY), last_part)
+        .when(address.rlike(ENDS_BELOW_CATEGORY), _first_capture(address, LAST_PART))
         .otherwise("Other")
     )
+
+
+def _first_capture(text: Column, pattern: str) -> Column:
+    """Null without a match, where `regexp_extract` can't be told from an empty capture."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)

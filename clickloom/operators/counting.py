@@ -63,12 +63,6 @@ def distinct_counts(rows: DataFrame, by: Sequence[str], **measures: Distinct) ->
     return distinct_values(rows, by, columns, *flags).groupBy(*by).agg(*counts)
 
 
-def unpivot_flags(rows: DataFrame, flags: Mapping[str, Column], label: str) -> DataFrame:
-    """Repeat each row once for every flag that is true, with the flag's name in `label`."""
-    names = F.array(*(F.when(flag, name) for name, flag in flags.items()))
-    return rows.withColumn(label, F.explode(names)).where(F.col(label).isNotNull())
-
-
 def with_share(rows: DataFrame, value: str, within: Sequence[str], name: str) -> DataFrame:
     """Add each row's share of its group's total, without gathering the group in one task."""
     totals = rows.groupBy(*within).agg(F.sum(value).alias("_total"))

@@ -5,9 +5,11 @@ its state on shared storage, so plans stay short and a lost executor costs one p
 loops run until they are done; there is no cap on passes.
 """
 
-from itertools import count
+from collections.abc import Sequence
+from itertools import count, pairwise
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from clickloom.operators.counting import with_share
@@ -17,40 +19,49 @@ from clickloom.sources.folders import materialize, scratch_folder
 RANK_STEPS_PER_PASS = 6
 HOPS_PER_PASS = 4
 
+# Unlike plain steps, blends are not certain to converge, so later passes do without them.
+BLENDED_PASSES = 12
+
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 2e-4
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 4e-4
 ) -> DataFrame:
-    """Each node's PageRank `score`, off by at most twice `tolerance` of itself.
+    """Each node's PageRank `score`, off by at most about twice `tolerance` of itself.
+
+    Edges have a `weight` and join different nodes. The steps solve `mass = 1 + damping * inflow`,
+    whose solution is proportional to PageRank also where nodes have no way out. Once a step
+    moves no mass by more than `tolerance`, none is further than that share from its limit.
 
-    Edges have a `weight` and join different nodes. The passes solve `mass = 1 + damping * inflow`,
-    whose solution is proportional to PageRank also where nodes have no way out. Once no mass
-    moves by more than `tolerance`, no mass is further than that share from its limit.
+    Each pass ends on the best blend of its steps, which about halves the steps needed (reduced
+    rank extrapolation; Sidi 2008).
     """
-    scores = nodes.select("node", F.lit(1.0).alias("score"))
     if nodes.isEmpty():
-        return scores
+        return nodes.withColumn("score", F.lit(1.0))
+
+    names = [f"mass_{n}" for n in range(RANK_STEPS_PER_PASS + 1)]
+    kept = [F.expr(f"max(if(source = target, {name}, NULL)) AS {name}") for name in names]
+    changes = [F.col(after) - F.col(before) for before, after in pairwise(names)]
 
     with scratch_folder(nodes.sparkSession) as scratch:
         shares = with_share(edges, "weight", ["source"], "share").drop("weight")
         links = scratch.keep(shares.unionByName(_loops(nodes).withColumn("share", F.lit(0.0))))
-        state = scores.withColumnRenamed("score", "mass")
-        step = (
-            (1 + damping * F.sum(F.col("share") * F.col("mass"))).alias("mass"),
-            F.max(F.when(F.col("source") == F.col("target"), F.col("mass"))).alias("before"),
-        )
-        while True:
-            for _ in range(RANK_STEPS_PER_PASS):
-                state = _send(state, links).agg(*step)
+        state = nodes.withColumn(names[0], F.lit(1.0))
+        for number in count():
+            for n, (before, after) in enumerate(pairwise(names), start=1):
+                inflow = F.sum(F.col("share") * F.col(before))
+                state = _send(state, links).agg(*kept[:n], (1 + damping * inflow).alias(after))
             state = scratch.keep(state)
-            change = F.col("mass") - F.col("before")
-            total, drift, largest = state.select(
-                F.sum("mass"), F.avg(change), F.max(F.abs(change))
-            ).first()
+
+            mass, change = F.col(names[-1]), changes[-1]
+            if number < BLENDED_PASSES:
+                weights = _steadiest_blend(state, changes)
+                mass = sum(weight * F.col(name) for weight, name in zip(weights, names[1:]))
+                change = sum(weight * step for weight, step in zip(weights, changes))
+            total, largest = state.select(F.sum(mass), F.max(F.abs(change))).first()
             if largest <= tolerance:
-                return materialize(state.select("node", (F.col("mass") / total).alias("score")))
-            # The total settles slowest. Scaling to where it no longer drifts saves most passes.
-            state = state.select("node", (1 + (F.col("mass") - 1) / (1 - drift)).alias("mass"))
+                break
+            state = state.select("node", mass.alias(names[0]))
+        return materialize(state.select("node", (mass / total).alias("score")))
 
 
 def shortest_paths(nodes: DataFrame, edges: DataFrame, root: str) -> DataFrame:
@@ -94,12 +105,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return materialize(components)
 
 
+def _steadiest_blend(state: DataFrame, changes: Sequence[Column]) -> list[float]:
+    """The weights, summing to 1, under which the steps' changes come closest to cancelling."""
+    products = F.array(*(F.array(*(F.sum(a * b) for b in changes)) for a in changes))
+    gram = np.array(state.select(products).first()[0])
+    ridge = (1e-13 * gram.trace() or 1.0) * np.eye(len(changes))
+    weights = np.linalg.solve(gram + ridge, np.ones(len(changes)))
+    return (weights / weights.sum()).tolist()
+
+
 def _loops(nodes: DataFrame) -> DataFrame:
     """An edge from each node to itself, by which it keeps its state without a second join."""
     return nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
 
 
-def _send(state: DataFrame, links: DataFrame):
+def _send(state: DataFrame, links: DataFrame) -> GroupedData:
     """Pass each node's state along its links, and group what arrives by the receiving node."""
     sent = lookup(links, state.withColumnRenamed("node", "source"), ["source"], "inner")
     return sent.groupBy(F.col("target").alias("node"))

@@ -39,7 +39,8 @@ def all_chains(events: DataFrame, keys: Sequence[str], steps: Sequence[str]) ->
 def _chains_in_slices(events: DataFrame, keys: Sequence[str], steps: Sequence[str]) -> DataFrame:
     """Give each step event `_from_<n>`: the slice's first chain that starts at step n from here."""
     step = F.array_position(F.lit(list(steps)), F.col("event_name")) - 1
-    rows = sliced(events.where(named(*steps)).select(*keys, TIME, step.alias("_step")).distinct())
+    taken = events.where(named(*steps)).select(*keys, TIME, step.alias("_step")).distinct()
+    rows = sliced(taken, keys)
 
     # Walking back in time, a later step with the same time has not been met yet.
     from_here = (

@@ -21,9 +21,14 @@ SLICE = "_slice"
 SLICE_WIDTH = 10 * MINUTE
 
 
-def sliced(rows: DataFrame) -> DataFrame:
-    """Add each row's slice. Rows sliced beforehand pass several operators with one shuffle."""
-    return rows if SLICE in rows.columns else rows.withColumn(SLICE, floor_to(TIME, SLICE_WIDTH))
+def sliced(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle rows by key and slice. Windows and summaries then all read this one shuffle.
+
+    Call it first to let several operators in a row share the shuffle too.
+    """
+    if SLICE in rows.columns:
+        return rows
+    return rows.withColumn(SLICE, floor_to(TIME, SLICE_WIDTH)).repartition(*keys, SLICE)
 
 
 def rows_before(keys: Sequence[str], *order: Column | str) -> WindowSpec:
@@ -104,7 +109,7 @@ def _with_nearest(
 ) -> DataFrame:
     direction, outermost = (F.desc, F.min) if forward else (F.asc, F.max)
     order = [TIME, *ties]
-    valued = sliced(rows).withColumn("_value", value)
+    valued = sliced(rows, keys).withColumn("_value", value)
 
     placed = F.when(F.col("_value").isNotNull(), F.struct(*order, "_value"))
     summaries = valued.groupBy(*keys, SLICE).agg(outermost(placed)["_value"].alias("_value"))

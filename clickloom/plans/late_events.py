@@ -20,7 +20,7 @@ from clickloom.sources.schemas import BIGINT, BOOLEAN, EVENT_FIELDS, TIMESTAMP,
 from clickloom.sources.tables import PartitionedTable, VersionedTable
 
 # What a correction keeps, and so what makes two rows the same event. Missing users are equal.
-IDENTITY = ("event_date", TIME, "event_name", USER)
+IDENTITY = (TIME, "event_date", "event_name", USER)
 
 # Where a stored row came from. All three are null on the rows of the shard itself.
 ORIGIN_FIELDS = {"delivery_id": BIGINT, "delivered_at": TIMESTAMP, "was_in_shard": BOOLEAN}

@@ -43,7 +43,7 @@ def daily_kpis(events: DataFrame) -> DataFrame:
 def searcher_session_days(events: DataFrame) -> DataFrame:
     """The `session_days` of users who searched the site at any time on the same date."""
     searches = events.where(named("view_search_results"))
-    return only_members(session_days(events), searches, ["date", USER])
+    return only_members(session_days(events), searches, [USER, "date"])
 
 
 def searcher_kpis(events: DataFrame) -> DataFrame:

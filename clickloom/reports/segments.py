@@ -2,12 +2,12 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.events import has_transaction, named, step_flags
-from clickloom.functions.urls import page_path, segment_flags
-from clickloom.operators.counting import Distinct, distinct_counts, roll_up, unpivot_flags
+from clickloom.functions.events import has_transaction, named
+from clickloom.functions.urls import OVERALL_SEGMENT, SECTION_SEGMENTS, page_path, segment_flags
+from clickloom.operators.counting import distinct_values
 from clickloom.operators.product_labels import (
     PAGE_EVENTS,
     PRODUCT_LABELS,
@@ -20,64 +20,78 @@ from clickloom.settings import DEFAULT_RUN_DATE, LIVE_HOST, NOT_SET, USER
 
 SEGMENT_EVENTS = (*PAGE_EVENTS, "view_search_results", "view_cart", "begin_checkout", "purchase")
 
-DIMENSIONS = (
-    "date",
+SEGMENTS = (OVERALL_SEGMENT, *SECTION_SEGMENTS.values())
+
+VISIT = ("session_id", USER, "date")
+FILTERS = (
     "market_id",
     "priority_region",
     "line_of_business",
     "product_class",
     "super_class",
     "item_sku",
-    "segment",
-    "page_title",
-    "page_location",
 )
-VISIT = ("date", USER, "session_id")
-VISIT_LABELS = ("market_id", "priority_region", "page_title", "page_location", *PRODUCT_LABELS)
+PAGE = ("page_title", "page_location")
+LABELS = (*FILTERS, *PAGE)
+STEPS = {"atc_users": "added", "checkout_users": "began_checkout", "purchase_users": "ordered"}
 
 
-def segment_visits(events: DataFrame) -> DataFrame:
-    """One row per visit, which is a session on one date, and segment that it touched.
+def labelled_visits(events: DataFrame) -> DataFrame:
+    """One row per visit, which is a session on one date, with one value of each label.
 
-    A visit has one value of each label. Its product labels come from all items that the session
-    logged on the visit's pages, on whichever date.
+    Product labels come from all items that the session logged on the visit's pages, on whichever
+    date. Bit n of `segments` says whether the visit touched `SEGMENTS[n]`.
     """
-    located = with_join_key(events.where(named(*SEGMENT_EVENTS))).withColumn(
-        "path", page_path(F.col("page_location"))
-    )
     touches = segment_flags(F.col("path"))
-    segment_columns = {segment: f"in_segment_{n}" for n, segment in enumerate(touches)}
-    conditions = {
-        **{segment_columns[segment]: touched for segment, touched in touches.items()},
-        **step_flags("add_to_cart", "begin_checkout"),
-        "has_transaction": has_transaction(),
-    }
-    flags = {name: F.col(name) for name in conditions}
-
-    items = labelled_items(located.withColumns(conditions), keep_empty=True)
-    pages = roll_up(items, [*VISIT, "join_key"], flags, *greatest_labels(*VISIT_LABELS))
-
-    # After the roll-up, a session has one row per page and date, however often it was there.
-    all_dates = Window.partitionBy(USER, "session_id", "join_key")
-    shared = pages.withColumns({label: F.max(label).over(all_dates) for label in PRODUCT_LABELS})
-    visits = roll_up(shared, VISIT, flags, *greatest_labels(*VISIT_LABELS))
-
-    segments = {segment: flags[column] for segment, column in segment_columns.items()}
-    return unpivot_flags(visits.fillna(NOT_SET, VISIT_LABELS), segments, "segment").drop(
-        *segment_columns.values()
+    conditions = (named("add_to_cart"), named("begin_checkout"), has_transaction())
+    bits = sum(touches[segment].cast("int") * 2**n for n, segment in enumerate(SEGMENTS))
+    hits = (
+        with_join_key(events.where(named(*SEGMENT_EVENTS)))
+        .withColumn("path", page_path(F.col("page_location")))
+        .withColumns({"segments": bits, **dict(zip(STEPS.values(), conditions))})
     )
+    merged = [
+        *greatest_labels(*LABELS),
+        F.bit_or("segments").alias("segments"),
+        *(F.bool_or(step).alias(step) for step in STEPS.values()),
+    ]
+    pages = labelled_items(hits, keep_empty=True).groupBy(*VISIT, "join_key").agg(*merged)
+
+    # A session now has one row per page and date, however often it was there.
+    all_dates = Window.partitionBy("session_id", USER, "join_key")
+    shared = pages.withColumns({label: F.max(label).over(all_dates) for label in PRODUCT_LABELS})
+    return shared.groupBy(*VISIT).agg(*merged).fillna(NOT_SET, LABELS)
 
 
 def funnel_by_segment(events: DataFrame) -> DataFrame:
-    """Users, sessions and funnel users for each combination of the dashboard's filters."""
-    return distinct_counts(
-        segment_visits(events),
-        DIMENSIONS,
-        total_users=Distinct(USER),
-        sessions=Distinct("session_id"),
-        atc_users=Distinct(USER, F.col("has_add_to_cart")),
-        checkout_users=Distinct(USER, F.col("has_begin_checkout")),
-        purchase_users=Distinct(USER, F.col("has_transaction")),
+    """Users, sessions and funnel users for each combination of the dashboard's filters.
+
+    Segments stay packed in bits until users and sessions are distinct, and only then become rows.
+    """
+    segments = F.col("segments")
+    members = distinct_values(
+        labelled_visits(events),
+        ["date", *LABELS],
+        [USER, "session_id"],
+        F.bit_or(segments).alias("segments"),
+        *(F.bit_or(F.when(F.col(step), segments)).alias(step) for step in STEPS.values()),
+    )
+
+    def in_segment(bits: str) -> Column:
+        return F.bit_get(bits, F.col("bit")) == 1
+
+    return (
+        members.select("*", F.posexplode(F.lit(list(SEGMENTS))).alias("bit", "segment"))
+        .where(in_segment("segments"))
+        .groupBy("date", *FILTERS, "segment", *PAGE)
+        .agg(
+            F.count(USER).alias("total_users"),
+            F.count("session_id").alias("sessions"),
+            *(
+                F.count(F.when(in_segment(step), F.col(USER))).alias(name)
+                for name, step in STEPS.items()
+            ),
+        )
     )
 
 

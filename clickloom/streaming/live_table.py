@@ -48,8 +48,9 @@ def read_event_stream(
 class LiveTable:
     """A stream, and how each of its batches updates the tables in `folder`.
 
-    `condense` shrinks a batch before it is stored for `update`, which may then read it many
-    times. `update` also gets the batch's number, and must bear being run again for it.
+    Spark computes every column of `stream`, so it should have only those in use. `condense`
+    shrinks a batch before it is stored for `update`, which may then read it many times. `update`
+    also gets the batch's number, and must bear being run again for it.
     """
 
     folder: Folder

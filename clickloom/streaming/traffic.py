@@ -7,7 +7,7 @@ from clickloom.functions.events import is_page_view, named, on_host
 from clickloom.functions.times import HOUR, floor_to, month_of, utc_week, week_of
 from clickloom.operators.page_labels import with_category
 from clickloom.reports.kpis import count_kpis, session_days
-from clickloom.settings import LIVE_HOST, TIME
+from clickloom.settings import LIVE_HOST, TIME, USER
 from clickloom.sources.folders import Folder, output_folder, scratch_folder
 from clickloom.sources.inputs import read_input
 from clickloom.sources.tables import PartitionedTable
@@ -37,7 +37,13 @@ def live_daily_kpis(events: DataFrame, folder: Folder) -> LiveTable:
         with scratch_folder(folder.spark) as scratch:
             kpis.upsert(scratch.keep(counted(seen)), ["event_date"])
 
-    return LiveTable(folder, events, update, lambda: kpis.read().drop("month"), sightings)
+    return LiveTable(
+        folder,
+        events.select("date", USER, "session_id", "event_name", "transaction_id"),
+        condense=sightings,
+        update=update,
+        read=lambda: kpis.read().drop("month"),
+    )
 
 
 def live_category_traffic(

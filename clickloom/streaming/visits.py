@@ -40,7 +40,7 @@ def _added_up(parts: DataFrame, keys: list, *aggregates) -> DataFrame:
 def arrived_parts(events: DataFrame) -> DataFrame:
     """Events reduced to one part per user, slot and order number."""
     return roll_up(
-        events.where(has_user()),
+        events,
         [USER, slot_of(TIME), valid_transaction().alias("transaction_id")],
         step_flags(*STEPS),
         F.min(TIME).alias("first_timestamp"),
@@ -98,7 +98,13 @@ def live_visits(events: DataFrame, folder: Folder) -> LiveTable:
         parts.upsert(new, VISIT_KEY, outdated)
         visits.upsert(whole, VISIT_KEY, outdated)
 
-    return LiveTable(folder, events, update, lambda: visits.read().drop("week"), arrived_parts)
+    return LiveTable(
+        folder,
+        events.where(has_user()).select(USER, TIME, "event_name", "transaction_id"),
+        condense=arrived_parts,
+        update=update,
+        read=lambda: visits.read().drop("week"),
+    )
 
 
 def stream_session_outcomes(

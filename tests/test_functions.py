@@ -28,7 +28,7 @@ def value_of(spark, column):
         (urls.page_path, f"{SITE}/a/?b#c", "/a/"),
         (urls.page_path, "shop/a", "/"),
         (urls.page_path, None, "/"),
-        (urls.matched_path, "shop/a", None),
+        (urls.is_web_address, "shop/a", False),
         (urls.full_path, f"{SITE}/a?b", "/a?b"),
         (urls.full_path, f" {SITE}/a", f" {SITE}/a"),
         (urls.clean_address, "/a?b\rc\nd#e", "/a\nd"),
