@@ -5,17 +5,19 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickloom.facts.users import customers
 from clickloom.functions.events import (
     has_transaction,
     has_user,
     named,
     session_key,
+    step_flags,
     valid_transaction,
 )
 from clickloom.functions.numbers import ratio, sum_or_zero
 from clickloom.functions.times import month_of, week_of
-from clickloom.operators.counting import distinct_values, roll_up
-from clickloom.settings import ACTIVITY_EVENTS, NOT_SET, USER
+from clickloom.operators.counting import Distinct, distinct_counts, distinct_values, roll_up
+from clickloom.settings import ACTIVITY_EVENTS, NOT_SET, PURCHASE_STAGES, USER
 from clickloom.sources.inputs import read_events
 
 CUBE_DIMENSIONS = ("month", "market_id", "priority_region")
@@ -119,6 +121,26 @@ def retention_by_week(events: DataFrame) -> DataFrame:
     )
 
 
+def stages_by_customer(events: DataFrame) -> DataFrame:
+    """Per month, the browsers, the customers behind them, and the customers at each stage."""
+    browsers = roll_up(
+        events.where(has_user()),
+        [USER, month_of("date").alias("month")],
+        step_flags(*PURCHASE_STAGES),
+    )
+    stages = {
+        f"{stage}_customers": Distinct("customer_key", F.col(f"has_{stage}"))
+        for stage in PURCHASE_STAGES
+    }
+    return distinct_counts(
+        browsers.join(customers(events).select(USER, "customer_key"), USER),
+        ["month"],
+        browsers=Distinct(USER),
+        customers=Distinct("customer_key"),
+        **stages,
+    )
+
+
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count distinct users, sessions and buyers for every mix of month, market and region."""
     return distinct_cube(read_events(spark, data_dir))
@@ -132,3 +154,8 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each week's new users: the share that returns, and that buys, in later weeks."""
     return retention_by_week(read_events(spark, data_dir))
+
+
+def customer_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the monthly purchase funnel in customers, who may use several browsers each."""
+    return stages_by_customer(read_events(spark, data_dir))

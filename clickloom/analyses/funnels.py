@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.events import has_session, has_transaction, has_user, is_page_view, named
 from clickloom.functions.numbers import ratio
 from clickloom.functions.text import lower_trimmed, single_spaced
-from clickloom.functions.times import WEEK
+from clickloom.functions.times import SECOND, WEEK
 from clickloom.functions.urls import is_product_address
 from clickloom.operators.cohorts import is_view_of
 from clickloom.operators.counting import roll_up
@@ -38,6 +38,28 @@ def closed_funnel(events: DataFrame, steps: tuple[str, ...] = ORDERED_STEPS) ->
     )
 
 
+def step_waits(events: DataFrame, steps: tuple[str, ...] = ORDERED_STEPS) -> DataFrame:
+    """For each step after the first, the whole seconds that sessions took to reach it in order.
+
+    The quantiles are exact, and come from how often each number of seconds occurs.
+    """
+    chains = earliest_chains(events.where(has_session()), SESSION, steps)
+    seconds = F.expr(f"(reached - chain[position - 1]) DIV {SECOND}").alias("seconds")
+    quantiles = F.percentile("seconds", [0.5, 0.9], F.col("count"))
+    return (
+        chains.select("chain", F.posexplode("chain").alias("position", "reached"))
+        .where(F.col("position") > 0)
+        .groupBy(F.get(F.lit(list(steps)), "position").alias("step"), seconds)
+        .count()
+        .groupBy("step")
+        .agg(
+            F.sum("count").alias("sessions"),
+            quantiles[0].alias("median_seconds"),
+            quantiles[1].alias("p90_seconds"),
+        )
+    )
+
+
 def deepest_chains(
     events: DataFrame, steps: tuple[str, ...] = PURCHASE_STAGES, within: int = WEEK
 ) -> DataFrame:
@@ -126,6 +148,11 @@ def ordered_session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return closed_funnel(read_events(spark, data_dir))
 
 
+def funnel_step_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long sessions take from each step of the ordered funnel to the next."""
+    return step_waits(read_events(spark, data_dir))
+
+
 def seven_day_user_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how far each user got from list view to purchase within any seven days."""
     return deepest_chains(read_events(spark, data_dir))

@@ -1,4 +1,4 @@
-"""How items sell: abandoned, most wanted, bought together and bought again."""
+"""How items sell: opened from lists, abandoned, most wanted, bought together and bought again."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.events import has_session, has_user, named, session_key
 from clickloom.functions.numbers import ratio
 from clickloom.functions.text import upper_trimmed
-from clickloom.functions.times import WEEK, month_of
+from clickloom.functions.times import MINUTE, WEEK, month_of
 from clickloom.operators.counting import Distinct, distinct_counts
 from clickloom.operators.flatten import identified_items
 from clickloom.operators.joins import lookup
@@ -18,6 +18,22 @@ from clickloom.sources.folders import materialize
 from clickloom.sources.inputs import read_events
 
 
+def clicks_by_list_position(events: DataFrame, within: int = 30 * MINUTE) -> DataFrame:
+    """Per place in a product list, from 1, how often the session soon opened the item shown."""
+    lines = materialize(
+        identified_items(events.where(named("view_item_list", "view_item") & has_session()))
+        .select(*SESSION, "item_id", "event_name", TIME, "item_position")
+        .distinct()
+    )
+    shown, opened = lines.where(named("view_item_list")), lines.where(named("view_item"))
+    return (
+        flag_followed(shown, opened, [*SESSION, "item_id"], within, "opened")
+        .groupBy((F.col("item_position") + 1).alias("list_position"))
+        .agg(F.count("*").alias("impressions"), F.count_if("opened").alias("opened"))
+        .withColumn("click_through_rate", ratio("opened", "impressions"))
+    )
+
+
 def cart_outcomes(events: DataFrame, within: int = WEEK) -> DataFrame:
     """Per month and item, whether the sessions that added it bought it in time, and where."""
     lines = materialize(
@@ -112,6 +128,11 @@ def reorder_gaps(events: DataFrame) -> DataFrame:
     )
 
 
+def list_position_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much an item's place in a product list matters for its being opened."""
+    return clicks_by_list_position(read_events(spark, data_dir))
+
+
 def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each item's monthly carts that were bought at once, within a week, or not at all."""
     return cart_outcomes(read_events(spark, data_dir))

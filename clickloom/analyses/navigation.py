@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.events import has_session, has_transaction, is_page_view, named
-from clickloom.functions.urls import is_web_address, page_path
+from clickloom.functions.numbers import ratio
+from clickloom.functions.urls import host_of, is_web_address, page_path
 from clickloom.operators.counting import roll_up, with_share
 from clickloom.operators.graphs import page_rank, shortest_paths
 from clickloom.operators.timeline import with_next, with_previous
@@ -13,6 +14,7 @@ from clickloom.sources.folders import materialize
 from clickloom.sources.inputs import read_events
 
 HOME = "/"
+DIRECT = "(direct)"
 
 
 def session_views(events: DataFrame) -> DataFrame:
@@ -45,6 +47,30 @@ def landings(events: DataFrame) -> DataFrame:
     )
 
 
+def outcomes_by_referrer(events: DataFrame) -> DataFrame:
+    """Sessions and their outcomes by the host that referred their first event.
+
+    Among first events at the same time, one with a referrer wins, and then the least host.
+    """
+    host = host_of(F.col("page_referrer")).alias("host")
+    first = F.min(F.struct(TIME, F.col("host").isNull(), "host"))
+    sessions = roll_up(
+        events.where(has_session()).select("*", host),
+        SESSION,
+        {"added": named("add_to_cart"), "ordered": has_transaction()},
+        F.coalesce(first["host"], F.lit(DIRECT)).alias("referrer_host"),
+    )
+    return (
+        sessions.groupBy("referrer_host")
+        .agg(
+            F.count("*").alias("sessions"),
+            F.count_if("added").alias("cart_sessions"),
+            F.count_if("ordered").alias("order_sessions"),
+        )
+        .withColumn("conversion_rate", ratio("order_sessions", "sessions"))
+    )
+
+
 def transitions(events: DataFrame) -> DataFrame:
     """How often each path is followed by each other one, or by the session's end (null)."""
     moves = (
@@ -97,6 +123,11 @@ def landing_page_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return landings(read_events(spark, data_dir))
 
 
+def referrer_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count sessions, carts and orders by the site that sent the visitor."""
+    return outcomes_by_referrer(read_events(spark, data_dir))
+
+
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where sessions go next from each page, exits included."""
     return transitions(read_events(spark, data_dir))

@@ -55,9 +55,8 @@ def error_rates(events: DataFrame) -> DataFrame:
         .groupBy("date", "market_id")
         .agg(F.count("*").alias("checkout_sessions"), F.count_if("erred").alias("error_sessions"))
     )
-    recent = (
-        Window.partitionBy("market_id").orderBy(F.unix_date("date")).rangeBetween(-BASELINE_DAYS, -1)
-    )
+    by_day = Window.partitionBy("market_id").orderBy(F.unix_date("date"))
+    recent = by_day.rangeBetween(-BASELINE_DAYS, -1)
     sessions, errors = F.col("checkout_sessions"), F.col("error_sessions")
     recent_sessions, recent_errors = F.sum(sessions).over(recent), F.sum(errors).over(recent)
 

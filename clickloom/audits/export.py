@@ -1,14 +1,15 @@
 """What is in the export, and what is wrong with it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.events import event_digest, has_transaction, named
+from clickloom.functions.numbers import ratio
 from clickloom.functions.params import has_repeats
-from clickloom.functions.times import DAY, HOUR
+from clickloom.functions.times import DAY, HOUR, shard_date, utc_date
 from clickloom.settings import DAY_START_HOUR, TIME, USER
 from clickloom.sources.folders import output_folder
-from clickloom.sources.inputs import check_inputs, read_events
+from clickloom.sources.inputs import check_inputs, read_events, read_input
 from clickloom.sources.tables import VersionedTable
 
 VALUE_FIELDS = {
@@ -84,6 +85,17 @@ def parameters_in_use(events: DataFrame) -> DataFrame:
     )
 
 
+def lateness(deliveries: DataFrame) -> DataFrame:
+    """Deliveries by how many reporting days after their date they came, with the share by then."""
+    since_day_start = F.unix_micros("delivered_at") - DAY_START_HOUR * HOUR
+    days_late = F.datediff(utc_date(since_day_start), shard_date("event_date")).alias("days_late")
+    counts = deliveries.groupBy(days_late).agg(F.count("*").alias("deliveries"))
+    # There is now one row per number of days, few enough for a single window.
+    so_far = F.sum("deliveries").over(Window.orderBy("days_late"))
+    total = counts.select(F.sum("deliveries")).scalar()
+    return counts.withColumn("share_delivered", ratio(so_far, total))
+
+
 def export_quality_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -96,3 +108,8 @@ def export_quality_audit(
 def parameter_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the parameters that each kind of event carries, to catch changes in the tracking."""
     return parameters_in_use(read_events(spark, data_dir))
+
+
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late deliveries come, and so for how many days a date's figures still change."""
+    return lateness(read_input(spark, data_dir, "late_events"))

@@ -36,7 +36,7 @@ def heavy_addresses(events: DataFrame, share: float = 0.002) -> DataFrame:
     """Every address with at least `share` of all page views, and none with under half of that.
 
     Each date's most frequent addresses come from a frequent-items sketch, so the long tail of
-    addresses is never shuffled. What a date's list omits or miscounts is under an eighth of
+    addresses is never shuffled. What a date's list omits or miscounts is under a quarter of
     `share` of its views, and these errors add up to no more than that share of all views.
     """
     listed = math.ceil(8 / share)

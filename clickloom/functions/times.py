@@ -42,9 +42,14 @@ def floor_to(time: Column | str, width: int) -> Column:
     return time - F.pmod(time, F.lit(width))
 
 
+def utc_date(time: Column | str) -> Column:
+    """The UTC date that holds the time."""
+    return F.date_from_unix_date((floor_to(time, DAY) / DAY).cast("int"))
+
+
 def utc_week(time: Column | str) -> Column:
     """The Monday of the UTC week that holds the time."""
-    return week_of(F.date_from_unix_date((floor_to(time, DAY) / DAY).cast("int")))
+    return week_of(utc_date(time))
 
 
 def utc_midnight(day: dt.date) -> int:

@@ -16,6 +16,7 @@ CATALOG = "/categories/"
 QUERY_OR_FRAGMENT = r"(?d)[?#].*"
 ORIGIN = r"^https?://[^/]+"
 PATH = r"https?://[^/]+([^?#]*)"
+HOST = r"https?://([^/?#]+)"
 WEB_ADDRESS = r"https?://[^/]"
 
 # Catalog pages as the cohort funnels recognise them, in the whole address.
@@ -60,6 +61,11 @@ def page_path(address: Column) -> Column:
     return F.coalesce(_first_capture(address, PATH), F.lit("/"))
 
 
+def host_of(address: Column) -> Column:
+    """The host of the address in lower case, or null."""
+    return _first_capture(F.lower(address), HOST)
+
+
 def is_web_address(address: Column) -> Column:
     """Whether the address has a scheme and a host, and so a path of its own."""
     return address.rlike(WEB_ADDRESS)

@@ -5,10 +5,16 @@ from clickloom.analyses.attribution import (
     markov_section_attribution,
     purchase_source_attribution,
 )
-from clickloom.analyses.audience import kpi_cube, rolling_active_users, weekly_retention
+from clickloom.analyses.audience import (
+    customer_funnel,
+    kpi_cube,
+    rolling_active_users,
+    weekly_retention,
+)
 from clickloom.analyses.buyers import buyer_rfm_scores, registration_cohort_revenue
 from clickloom.analyses.funnels import (
     brand_category_funnel,
+    funnel_step_times,
     ordered_session_funnel,
     search_term_conversion,
     seven_day_user_funnel,
@@ -17,6 +23,7 @@ from clickloom.analyses.journeys import top_session_journeys
 from clickloom.analyses.merchandise import (
     cart_abandonment,
     items_bought_together,
+    list_position_click_through,
     reorder_intervals,
     top_items_by_market,
 )
@@ -25,6 +32,7 @@ from clickloom.analyses.navigation import (
     landing_page_performance,
     page_importance,
     page_transitions,
+    referrer_conversion,
 )
 from clickloom.audits.anomalies import checkout_error_spikes, robot_like_users
 from clickloom.audits.definitions import (
@@ -33,7 +41,7 @@ from clickloom.audits.definitions import (
     page_rule_comparison,
     session_key_collisions,
 )
-from clickloom.audits.export import export_quality_audit, parameter_catalog
+from clickloom.audits.export import delivery_lateness, export_quality_audit, parameter_catalog
 from clickloom.audits.item_figures import reconcile_item_figures
 from clickloom.estimates.distributions import approx_dwell_quantiles, approx_heavy_pages
 from clickloom.estimates.reach import (
@@ -42,6 +50,12 @@ from clickloom.estimates.reach import (
     approx_segment_overlap,
 )
 from clickloom.estimates.sampling import sample_users
+from clickloom.facts.drilldowns import (
+    checkout_error_users,
+    item_cart_session_rows,
+    product_page_sessions,
+    search_user_sessions,
+)
 from clickloom.facts.flat_tables import flatten_event_items, flatten_event_params
 from clickloom.facts.pages import classify_pages, enrich_page_views, url_path_traffic
 from clickloom.facts.sessions import inactivity_sessions, session_facts, session_segments
@@ -125,6 +139,10 @@ JOB_GROUPS = {
         refresh_all_reports,
     ),
     "Fact tables": (
+        product_page_sessions,
+        search_user_sessions,
+        checkout_error_users,
+        item_cart_session_rows,
         flatten_event_params,
         flatten_event_items,
         enrich_page_views,
@@ -147,6 +165,7 @@ JOB_GROUPS = {
         cart_source_audit,
         export_quality_audit,
         parameter_catalog,
+        delivery_lateness,
         reconcile_item_figures,
     ),
     "Analyses": (
@@ -156,18 +175,22 @@ JOB_GROUPS = {
         kpi_cube,
         rolling_active_users,
         weekly_retention,
+        customer_funnel,
         registration_cohort_revenue,
         buyer_rfm_scores,
         ordered_session_funnel,
+        funnel_step_times,
         seven_day_user_funnel,
         brand_category_funnel,
         search_term_conversion,
         top_session_journeys,
+        list_position_click_through,
         cart_abandonment,
         top_items_by_market,
         items_bought_together,
         reorder_intervals,
         landing_page_performance,
+        referrer_conversion,
         page_transitions,
         page_importance,
         click_depth,

@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.events import has_session, has_user, is_page_view, named
+from clickloom.functions.events import has_session, has_user, is_page_view, named, step_flags
 from clickloom.functions.times import DAY, SECOND, utc_midnight
 from clickloom.operators.counting import roll_up
 from clickloom.operators.joins import lookup
@@ -56,14 +56,14 @@ def _users_as_of(user_days: DataFrame, day: dt.date) -> DataFrame:
     return roll_up(
         user_days.where(F.col("date") < day + HORIZON),
         [USER],
-        {"signed_in": past & F.col("signed_in"), "bought": ~past & F.col("purchased")},
+        {"signed_in": past & F.col("signed_in"), "bought": ~past & F.col("has_purchase")},
         F.max(F.when(past, F.col("date"))).alias("last_date"),
         F.min(F.when(past, age)).alias("days_away"),
         F.max(age).alias("days_known"),
         F.count_if(past).alias("active_days"),
         F.count_if(recent).alias("recent_days"),
-        F.count_if(past & F.col("added")).alias("cart_days"),
-        F.count_if(past & F.col("purchased")).alias("purchase_days"),
+        F.count_if(past & F.col("has_add_to_cart")).alias("cart_days"),
+        F.count_if(past & F.col("has_purchase")).alias("purchase_days"),
     ).dropna(subset="last_date")
 
 
@@ -72,7 +72,7 @@ def propensities(events: DataFrame, split_date: dt.date = SPLIT_DATE) -> DataFra
 
     The model learns from the same question asked 28 days earlier, whose answer is history.
     """
-    flags = {"signed_in": _signed_in(), "added": named("add_to_cart"), "purchased": named("purchase")}
+    flags = {"signed_in": _signed_in(), **step_flags("add_to_cart", "purchase")}
     user_days = materialize(roll_up(events.where(has_user()), [USER, "date"], flags))
     counts = ("days_away", "days_known", "active_days", "recent_days", "cart_days", "purchase_days")
     features = [F.col("signed_in"), *map(F.log1p, counts)]

@@ -14,6 +14,7 @@ EVENT_PARAMS: dict[str, tuple[str, ValueField]] = {
     "priority_region": ("priority_region", "string_value"),
     "page_location": ("page_location", "string_value"),
     "page_title": ("page_title", "string_value"),
+    "page_referrer": ("page_referrer", "string_value"),
     "search_term": ("search_term", "string_value"),
     "error_id": ("error_id", "string_value"),
     "registration_step": ("registration_step", "string_value"),

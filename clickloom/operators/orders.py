@@ -62,11 +62,12 @@ def shared_orders(lines: DataFrame, block_size: int = ITEMS_PER_BLOCK) -> DataFr
         .groupBy("left", "right", "is_diagonal")
         .count()
     )
+    one, other = F.col("one"), F.col("other")
     return (
         spread(tiles, "left", "right")
         .withColumn("one", F.explode("left"))
         .withColumn("other", F.explode("right"))
-        .where(~F.col("is_diagonal") | (F.col("one") < F.col("other")))
-        .groupBy(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
+        .where(~F.col("is_diagonal") | (one < other))
+        .groupBy(F.least(one, other).alias("item_a"), F.greatest(one, other).alias("item_b"))
         .agg(F.sum("count").alias("pair_orders"))
     )

@@ -68,8 +68,9 @@ def add_new_shards(table: PartitionedTable, shards: DataFrame) -> None:
         table.replace_partitions(with_origin(shards))
         return
     table.recover()
-    stored_dates = table.partitions_of(table.read().where(F.col("delivery_id").isNull()))
-    if dates := table.partitions_of(shards) - stored_dates:
+    arrived = table.partitions_of(shards)
+    stored = table.partitions_of(table.read(arrived).where(F.col("delivery_id").isNull()))
+    if dates := arrived - stored:
         new_rows = shards.where(F.col("event_date").isin(list(dates)))
         table.rewrite_partitions(apply_deliveries(new_rows, table.read(dates)), dates)
 
@@ -107,7 +108,8 @@ def restate_daily_kpis(
     """Keep the stored daily KPIs right by recomputing only the dates that deliveries touch.
 
     Shards of dates that the table lacks are counted and stored first. A date that corrections
-    leave without events on the host is removed.
+    leave without events on the host is removed. A date is recomputed from its shard and its
+    deliveries, so `late_events` must hold all deliveries of the dates that it touches.
     """
     table = VersionedTable(output_folder(spark, output_dir) / "restated_daily_kpis")
     shards = read_input(spark, data_dir, "web_events").where(in_daily_shard())

@@ -63,10 +63,11 @@ def store_event_shards(
     """Store the export with a folder per shard, and sum up the shards from `since` to yesterday.
 
     A shard that is stored again replaces only itself. The table is named like the input, so
-    `output_dir` can serve other jobs as their data folder, and their windows then skip shards.
+    `output_dir` can serve other jobs as their data folder. Their windows then skip whole shards,
+    and as files are sorted by event name, their filters on names skip most of the rest.
     """
     folder = output_folder(spark, output_dir) / "web_events.parquet"
-    shards = PartitionedTable(folder, INPUT_SCHEMAS["web_events"], "table_suffix")
+    shards = PartitionedTable(folder, INPUT_SCHEMAS["web_events"], "table_suffix", ["event_name"])
     shards.replace_partitions(read_input(spark, data_dir, "web_events"))
     return (
         shard_window(shards.read(), since, run_date)
@@ -94,7 +95,11 @@ def overlay_intraday_shards(
     current = PartitionedTable(folder, INPUT_SCHEMAS["web_events"], "event_date")
     arrived = read_input(spark, data_dir, "web_events")
 
-    final_dates = current.partitions_of(arrived.unionByName(current.read()).where(in_daily_shard()))
+    provisional_dates = current.partitions_of(arrived.where(~in_daily_shard()))
+    rivals = arrived.where(F.col("table_suffix").isin(list(provisional_dates))).unionByName(
+        current.read(provisional_dates).where(in_daily_shard())
+    )
+    final_dates = current.partitions_of(rivals)
     is_superseded = ~in_daily_shard() & F.col("event_date").isin(list(final_dates))
     current.replace_partitions(arrived.where(~is_superseded))
 

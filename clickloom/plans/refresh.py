@@ -8,7 +8,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.reports import checkout, engagement, items, kpis, page_funnels, pages, segments, users
+from clickloom.reports import (
+    checkout,
+    engagement,
+    items,
+    kpis,
+    page_funnels,
+    pages,
+    segments,
+    users,
+)
 from clickloom.reports.run import Events, Report, ReportRun
 from clickloom.session import run_side_by_side
 from clickloom.settings import DEFAULT_RUN_DATE, LIVE_HOST

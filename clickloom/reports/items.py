@@ -39,16 +39,20 @@ def sessions_by_source(events: DataFrame) -> DataFrame:
     )
 
 
-def cart_sessions_by_known_source(events: DataFrame) -> DataFrame:
-    """Sessions that added each item from each recognised source, whatever the source's case.
-
-    All of a group's additions without a session count as one more session.
-    """
-    additions = sourced_items(events.where(named("add_to_cart")))
+def session_additions(events: DataFrame) -> DataFrame:
+    """One row per session, date, item and recognised source, whatever the source's case."""
     return (
-        additions.where(is_cart_source(ignore_case=True))
+        sourced_items(events.where(named("add_to_cart")))
+        .where(is_cart_source(ignore_case=True))
         .select(*ITEM_DAY, F.lower("add_to_cart_type").alias("add_to_cart_type"), "session_id")
         .distinct()
+    )
+
+
+def cart_sessions_by_known_source(events: DataFrame) -> DataFrame:
+    """Sessions that added each item from each source; additions without one count as one more."""
+    return (
+        session_additions(events)
         .groupBy(*ITEM_DAY, "add_to_cart_type")
         .agg(F.count("*").alias("sessions_add_to_cart"))
     )

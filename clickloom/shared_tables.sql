@@ -10,6 +10,7 @@ parameters AS (
         list_filter(event_params, lambda p: p.key = 'priority_region')[1].value.string_value AS priority_region,
         list_filter(event_params, lambda p: p.key = 'page_location')[1].value.string_value AS page_location,
         list_filter(event_params, lambda p: p.key = 'page_title')[1].value.string_value AS page_title,
+        list_filter(event_params, lambda p: p.key = 'page_referrer')[1].value.string_value AS page_referrer,
         list_filter(event_params, lambda p: p.key = 'search_term')[1].value.string_value AS search_term,
         list_filter(event_params, lambda p: p.key = 'registration_step')[1].value.string_value AS registration_step,
         [p.value.string_value FOR p IN event_params IF p.key = 'error_id'] AS error_ids,

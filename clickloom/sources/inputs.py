@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.times import shard_name
 from clickloom.operators.flatten import flatten_events
+from clickloom.sources.folders import Folder
 from clickloom.sources.schemas import INPUT_SCHEMAS, require_schema
 
 
@@ -32,7 +33,12 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_inputs(spark: SparkSession, data_dir: str, *tables: str) -> None:
     """Fail unless the tables are stored as declared; a missing column would else read as null."""
     for table in tables:
-        require_schema(table, spark.read.parquet(input_path(data_dir, table)).schema)
+        path = input_path(data_dir, table)
+        found = spark.read.parquet(path)
+        if any(name.startswith("table_suffix=") for name in Folder(spark, path).names()):
+            # Spark would take shard names that are only in folder names for numbers.
+            found = found.withColumn("table_suffix", F.col("table_suffix").cast("string"))
+        require_schema(table, found.schema)
 
 
 def shard_window(events: DataFrame, since: dt.date, run_date: dt.date) -> DataFrame:

@@ -9,7 +9,6 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.operators.joins import lookup
@@ -64,26 +63,34 @@ class VersionedTable:
 class PartitionedTable:
     """A plain `column=value` Parquet folder, changed one partition at a time.
 
-    The partition column is a date or a bucket number, so its values are few and never null.
+    The partition column holds dates, bucket numbers or plain words: few values, and never null.
+    Files are sorted by `sorted_by`, which lets filters on those columns skip most of each file.
     """
 
     folder: Folder
     schema: StructType | str
     partition_column: str
+    sorted_by: Sequence[str] = ()
 
     def exists(self) -> bool:
         """Whether anything has been written to the table."""
         return self.folder.exists()
 
+    def stored_partitions(self) -> set[str]:
+        """The values, as text, of the partitions that have been written."""
+        prefix = f"{self.partition_column}="
+        return {name[len(prefix) :] for name in self.folder.names() if name.startswith(prefix)}
+
     def read(self, partitions: Collection | None = None) -> DataFrame:
-        """The rows of the given partitions, or of all; none if the table is still empty."""
+        """All rows, or those of the given partitions, without so much as listing the others."""
+        if partitions is None:
+            paths = [self.folder.path] if self.exists() else []
+        else:
+            paths = [self._path(value) for value in sorted(self._stored_among(partitions))]
         spark = self.folder.spark
-        if not self.exists():
+        if not paths:
             return spark.createDataFrame([], self.schema).limit(0)
-        rows = spark.read.schema(self.schema).parquet(self.folder.path)
-        if partitions is None:
-            return rows
-        return rows.where(F.col(self.partition_column).isin(list(partitions)))
+        return spark.read.schema(self.schema).option("basePath", self.folder.path).parquet(*paths)
 
     def partitions_of(self, rows: DataFrame) -> set:
         """The partitions in which these rows belong."""
@@ -114,8 +121,7 @@ class PartitionedTable:
         A stop in the middle of an overwrite can lose a partition, and with it the means to
         compute it again. So the rows are staged first, for `recover` to finish the overwrite.
         """
-        names = set(self.folder.names())
-        stored = {value for value in partitions if self._folder_name(value) in names}
+        stored = self._stored_among(partitions)
         if not stored:
             self.replace_partitions(rows)
             return
@@ -123,8 +129,8 @@ class PartitionedTable:
             staged = _write_complete(rows, staging)
             self.replace_partitions(staged)
             nothing = staged.drop(self.partition_column).limit(0).write.mode("overwrite")
-            for emptied in stored - self.partitions_of(staged):
-                nothing.parquet((self.folder / self._folder_name(emptied)).path)
+            for emptied in stored - set(map(str, self.partitions_of(staged))):
+                nothing.parquet(self._path(emptied))
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped. Call this before reading rows to rewrite them."""
@@ -157,13 +163,17 @@ class PartitionedTable:
     def _staged(self) -> Folder:
         return self.folder / "_staged"
 
-    def _folder_name(self, value: object) -> str:
-        return f"{self.partition_column}={value}"
+    def _path(self, partition: str) -> str:
+        return (self.folder / f"{self.partition_column}={partition}").path
+
+    def _stored_among(self, partitions: Collection) -> set[str]:
+        return self.stored_partitions() & set(map(str, partitions))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives small partitions one file, and spreads a large one over many tasks.
         balanced = rows.hint("rebalance", self.partition_column)
-        return balanced.write.partitionBy(self.partition_column)
+        ordered = balanced.sortWithinPartitions(self.partition_column, *self.sorted_by)
+        return ordered.write.partitionBy(self.partition_column)
 
 
 def _is_complete(folder: Folder) -> bool:

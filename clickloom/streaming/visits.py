@@ -6,7 +6,7 @@ are merged with its events like any other spans. Tables are split by the week in
 ends, so a batch reads no week before its earliest event.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.events import has_user, step_flags, valid_transaction
@@ -32,7 +32,7 @@ PARTS = f"{VISIT_COLUMNS}, transaction_id string, week date"
 VISITS = f"{VISIT_COLUMNS}, transactions bigint, week date"
 
 
-def _added_up(parts: DataFrame, keys: list, *aggregates) -> DataFrame:
+def _added_up(parts: DataFrame, keys: list[Column | str], *aggregates: Column) -> DataFrame:
     flags = {name: F.col(name) for name in step_flags(*STEPS)}
     return roll_up(parts, keys, flags, F.sum("events").alias("events"), *aggregates)
 
@@ -49,14 +49,15 @@ def arrived_parts(events: DataFrame) -> DataFrame:
     ).drop("slot")
 
 
-def visit_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def visit_changes(parts: PartitionedTable, arrived: DataFrame) -> DataFrame:
     """The stored parts that the arrivals reopen, and the parts (`is_new`) to put in their place."""
     since = F.min("first_timestamp") - LONGEST_PAUSE
     until = F.max("last_timestamp") + LONGEST_PAUSE
-    (first_week,) = arrived.select(utc_week(since)).first()
+    (first_week,) = arrived.select(utc_week(since).cast("string")).first()
+    weeks = [week for week in parts.stored_partitions() if first_week and week >= first_week]
     reach = arrived.groupBy(USER).agg(since.alias("since"), until.alias("until"))
     reopened = (
-        lookup(stored.where(F.col("week") >= F.lit(first_week)), reach, [USER], "inner")
+        lookup(parts.read(weeks), reach, [USER], "inner")
         .where("last_timestamp >= since AND first_timestamp <= until")
         .drop("since", "until")
     )
@@ -84,14 +85,12 @@ def live_visits(events: DataFrame, folder: Folder) -> LiveTable:
     """
     parts = PartitionedTable(folder / "parts", PARTS, "week")
     visits = PartitionedTable(folder / "table", VISITS, "week")
-    recorded = VersionedTable(folder / "changes")
 
     def update(arrived: DataFrame, number: int) -> None:
-        label = f"batch-{number}"
-        if recorded.label() == label:
-            changes = recorded.read()
-        else:
-            changes = recorded.replace(visit_changes(parts.read(), arrived), label)
+        record = VersionedTable(folder / "changes" / f"batch-{number}")
+        if not record.exists():
+            record.replace(visit_changes(parts, arrived))
+        changes = record.read()
         new, outdated = changes.where("is_new").drop("is_new"), changes.where("NOT is_new")
         transactions = F.count("transaction_id").alias("transactions")
         whole = _added_up(new, [*VISIT_KEY, "last_timestamp", "week"], transactions)

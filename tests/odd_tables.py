@@ -26,7 +26,7 @@ NAMES = (
     "registration_step",
     "site_error",
 )
-USERS = (None, "", "a1", "a12", "～", "\U0001f6d2")
+USERS = (None, "", "a1", "a12", "\uff5e", "\U0001f6d2")
 SESSIONS = (3, 23, -1)
 DATES = ("20241231", "20250101", "20251130", "20251201", "20260109", "20260131", "20260201")
 PATHS = (
@@ -54,17 +54,18 @@ PATHS = (
     "/categories/new\n/acme",
     "/Categories/pumps/acme ",
 )
-ADDRESSES = (*(SITE + path for path in PATHS), "", "shop/categories/pumps/", f" {SITE}/cart/")
+ADDRESSES = (*(SITE + path for path in PATHS), "", "shop/categories/pumps/", f"\xa0{SITE}/cart/")
 MARKETS = ("us", "us", "us", "US", " us\t", "de", "", "(not set)")
-ITEM_NAMES = ("Pump", "Pump", " pump ", "Glöve", "", None)
+ITEM_NAMES = ("Pump", "Pump", " pump\xa0", "Gl\xf6ve", "", None)
 ITEM_CATEGORIES = ("Pumps", "Pumps", "PUMPS ", None)
 EVENT_TEXTS = {
     "market_id": MARKETS,
     "priority_region": ("West", "East"),
     "page_location": ADDRESSES,
-    "page_title": ("Home", 'A "b",\nc', "～", "\U0001f6d2"),
-    "search_term": ("pump", " Big  PUMP\n", "big pump", "　", ""),
-    "registration_step": (" PageView\t", "Registration Complete", "registration_complete", "verify"),
+    "page_title": ("Home", 'A "b",\nc', "\uff5e", "\U0001f6d2"),
+    "page_referrer": (SITE, "HTTPS://Mail.example.net?x", "app", ""),
+    "search_term": ("pump", " Big\u2003 PUMP\n", "big pump", "\u3000", ""),
+    "registration_step": (" PageView\t", "Registration Complete", "registration_complete", "name"),
 }
 
 
@@ -118,7 +119,7 @@ class OddTables:
             "error_id": ("checkout", "checkout", "Checkout", "login", ""),
         }
         items = [self.pick(*[self.item()] * 15, None) for _ in range(self.pick(0, 1, 1, 2, 4))]
-        host = {"hostname": self.pick(*[LIVE_HOST] * 9, f"{LIVE_HOST.upper()} ", "test", None)}
+        host = {"hostname": self.pick(*[LIVE_HOST] * 9, f"{LIVE_HOST.upper()}\u2009", "test", None)}
         sale = {
             "transaction_id": self.pick(f"T{self.random.randrange(30)}", "", "(not set)", None),
             "purchase_revenue": self.pick(1.005, 0.0, -4.5, 99.99, None),

@@ -77,7 +77,7 @@ def test_reach_comes_from_stored_sketches_and_survives_a_second_load(spark, data
             count(DISTINCT session_pair)
         FROM (
             SELECT *, unnest(['day', 'week', 'month', 'all']) AS grain,
-                unnest([date, date_trunc('week', date), month, (SELECT min(date) FROM hits)]) AS start
+                unnest([date, date_trunc('week', date), month, min(date) OVER ()]) AS start
             FROM hits
         ) GROUP BY ALL""",
     )
@@ -144,8 +144,8 @@ def test_heavy_pages(spark, data_dir):
 
 def test_heavy_pages_stand_out_from_more_addresses_than_a_sketch_holds(spark):
     address = F.expr(
-        f"""CASE WHEN ga_session_id % 499 = 0 THEN 'heavy' WHEN ga_session_id % 1009 = 0 THEN 'light'
-        ELSE {USER} END"""
+        f"""CASE WHEN ga_session_id % 499 = 0 THEN 'heavy'
+        WHEN ga_session_id % 1009 = 0 THEN 'light' ELSE {USER} END"""
     )
     views = crowd(spark, 400_000).withColumn("page_location", address)
     exact = dict(views.groupBy("page_location").count().collect())

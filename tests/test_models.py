@@ -152,7 +152,9 @@ def test_clusters_are_tight_and_users_sit_in_the_nearest(spark, data_dir):
     counts = ", ".join(
         f"count(DISTINCT {TIME}) FILTER (event_name = '{name}')" for name in ACTIVITIES.values()
     )
-    expected = query(data_dir, f"SELECT {USER}, {counts} FROM hits WHERE {USER} NOT NULL GROUP BY 1")
+    expected = query(
+        data_dir, f"SELECT {USER}, {counts} FROM hits WHERE {USER} IS NOT NULL GROUP BY ALL"
+    )
     clustered = cluster_users(spark, data_dir)
     assert rows_of(clustered.drop("cluster")) == bag(expected)
 

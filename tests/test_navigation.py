@@ -17,7 +17,7 @@ from tests.rows import SITE, event, flat_events
 
 
 def routes(views):
-    """Each session's labels in order, from (session, time, path, ...) rows; the last is the label."""
+    """Each session's labels in order, from (session, time, ..., label) rows."""
     by_session = defaultdict(list)
     for session, *_, label in sorted(set(views)):
         by_session[session].append(label)

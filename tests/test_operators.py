@@ -83,9 +83,7 @@ def test_as_of_joins_treat_equal_times_as_earlier(frame, hits):
         for key, time, name in hits
         if name == "a"
     ]
-    assert rows_of(joined.select("key", TIME, f"until.{TIME}", F.col("after")[TIME].alias("t"))) == (
-        bag(expected)
-    )
+    assert rows_of(joined.select("key", TIME, f"until.{TIME}", f"after.{TIME}")) == bag(expected)
 
 
 @pytest.mark.parametrize("within", [1, SLICE_WIDTH, 3 * SLICE_WIDTH // 2])
@@ -135,7 +133,8 @@ def test_a_long_span_holds_a_visit_open_and_the_longest_pause_does_not_end_it(sp
 
 
 def test_distinct_counts_skip_nulls_but_keep_their_group(spark):
-    rows = [("x", "u", 1, True), ("x", "u", 2, False), ("x", "v", 2, None), (None, None, None, True)]
+    rows = [("x", "u", 1, True), ("x", "u", 2, False), ("x", "v", 2, None)]
+    rows.append((None, None, None, True))
     counts = distinct_counts(
         spark.createDataFrame(rows, "label string, user string, session int, flag boolean"),
         ["label"],

@@ -102,8 +102,8 @@ def test_a_field_of_the_wrong_type_is_null_and_its_neighbours_stay(spark):
     items = '[{"item_id":5,"quantity":"2","price":"free"},{"quantity":2.5,"price":3}]'
     text = f'{{"user_pseudo_id":{{"a":1}},"items":{items},"user_id":"me",{GOOD}}}'
     parsed = parse_export_lines(spark.createDataFrame([(text,)], "line_text string"))
-    row = parsed.select("user_pseudo_id", "user_id", "items.item_id", "items.quantity", "items.price")
-    assert row.first() == (None, "me", [None, None], [2, None], [None, 3.0])
+    fields = ["user_pseudo_id", "user_id", "items.item_id", "items.quantity", "items.price"]
+    assert parsed.select(*fields).first() == (None, "me", [None, None], [2, None], [None, 3.0])
 
 
 def test_ingestion_agrees_with_a_plain_json_parser(spark, data_dir):
@@ -136,7 +136,7 @@ def test_storing_a_shard_again_replaces_only_that_shard(spark, tmp_path):
     store_event_shards(spark, both, output_dir=output)
     again = write_inputs(tmp_path / "again", web_events=[event()])
     shards = store_event_shards(spark, again, output_dir=output)
-    assert rows_of(shards.select("table_suffix", "events")) == bag([("20260110", 1), ("20260111", 1)])
+    assert dict(shards.select("table_suffix", "events").collect()) == {"20260110": 1, "20260111": 1}
     assert all_users_daily_kpis(spark, output).count() == 2
 
 
@@ -150,7 +150,8 @@ def test_the_final_shard_wins_whichever_arrives_first(spark, tmp_path, order):
 
 
 def test_merges_in_any_batches_and_with_stops_give_one_table(spark, odd_tables, odd_dir, tmp_path):
-    events, late, output = odd_tables["web_events"], odd_tables["late_events"], str(tmp_path / "out")
+    events, late = odd_tables["web_events"], odd_tables["late_events"]
+    output = str(tmp_path / "out")
     before_the_shards = write_inputs(tmp_path / "a", late_events=late[100:])
     merge_late_events(spark, before_the_shards, output)
     second = write_inputs(tmp_path / "b", web_events=events, late_events=late[40:120])

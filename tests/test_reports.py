@@ -50,12 +50,14 @@ def test_a_search_counts_only_on_its_own_day(spark):
 
 
 def test_recovery_needs_a_strictly_later_purchase(spark):
+    markets = (None, "us", "de")
     rows = [
-        *(event(user=u, error_id="checkout", market_id=m) for u in "uv" for m in (None, "us", "de")),
+        *(event(user=user, error_id="checkout", market_id=m) for user in "uv" for m in markets),
         event("purchase", user="u"),
         event("purchase", user="v", at=1),
     ]
-    assert rows_of(recovery_by_first_error(flat_events(spark, rows))) == bag([(DAY_ONE, "de", 2, 1)])
+    report = recovery_by_first_error(flat_events(spark, rows))
+    assert rows_of(report) == bag([(DAY_ONE, "de", 2, 1)])
 
 
 def test_checkout_sessions_merge_users_who_share_a_number(spark):
@@ -72,7 +74,8 @@ def test_checkout_sessions_merge_users_who_share_a_number(spark):
 
 def test_a_market_appears_only_with_a_name_and_a_stage(spark):
     rows = [event("purchase"), event(market_id="us"), event("view_item", user=None, market_id="")]
-    assert rows_of(stages_by_market(flat_events(spark, rows))) == bag([(DAY_ONE, "", 0, 0, 0, 0, 0)])
+    report = stages_by_market(flat_events(spark, rows))
+    assert rows_of(report) == bag([(DAY_ONE, "", 0, 0, 0, 0, 0)])
 
 
 def test_refunds_cancel_exactly_and_anonymous_revenue_has_no_user(spark):

@@ -109,7 +109,8 @@ def test_a_partition_lost_in_a_stopped_rewrite_is_recovered_once(spark, table, f
 def test_appending_ignores_the_files_of_a_killed_append(table, frame):
     leftover = Path(table.folder.path, "_temporary/0/task_202601010000_0001_m_000000/day=02")
     leftover.mkdir(parents=True)
-    pq.write_table(pa.table({"key": ["d"], "n": pa.array([4], "int32")}), leftover / "part-0.parquet")
+    unfinished = pa.table({"key": ["d"], "n": pa.array([4], "int32")})
+    pq.write_table(unfinished, leftover / "part-0.parquet")
 
     for _ in range(2):
         table.append_new(frame(("c", 30, "02"), ("d", 4, "02")), ["key"])
