@@ -1,4 +1,4 @@
-"""Money and ratios."""
+"""Totals, money and ratios."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,11 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def element_total(list_field: str) -> Column:
+    """The number of elements in a group's lists. Name one field of theirs: only that is read."""
+    return sum_or_zero(F.array_size(list_field))
+
+
 def money_total(amount: Column | str) -> Column:
     """The exact sum of a group's amounts as a double, 0 if all are null."""
     return sum_or_zero(money(amount)).cast("double")

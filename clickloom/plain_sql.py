@@ -1,8 +1,8 @@
-"""Plain DuckDB statements of what the jobs return.
+"""Plain DuckDB statements, against which the tests check the jobs.
 
-A job's statement lies beside its code as `<job>.sql`. It says what the result is in the most
-direct way, without regard to scale, and the tests compare the job with it. Statements read the
-input tables by name, and may use the tables defined in `shared_tables.sql`.
+Where SQL can say exactly what a job returns, `<job>.sql` beside its code does so in the most
+direct way, without regard to scale. Other statements give the exact figures that an estimate or
+a model is measured by. All read the input tables by name, and may use `shared_tables.sql`.
 """
 
 from pathlib import Path
@@ -11,16 +11,12 @@ PACKAGE = Path(__file__).parent
 
 
 def statement_files() -> dict[str, Path]:
-    """The statement file of each job that has one."""
+    """Every statement's file, by name."""
     return {path.stem: path for path in sorted(PACKAGE.glob("*/*.sql"))}
 
 
-def with_shared_tables(query: str) -> str:
-    """The query, preceded by the definitions of the shared tables."""
+def statement(name: str) -> str:
+    """A statement, preceded by the shared tables and so ready to run."""
     shared = (PACKAGE / "shared_tables.sql").read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{query}\n)"
-
-
-def statement(job: str) -> str:
-    """A job's statement, ready to run."""
-    return with_shared_tables(statement_files()[job].read_text(encoding="utf-8"))
+    body = statement_files()[name].read_text(encoding="utf-8")
+    return f"{shared}SELECT * FROM (\n{body})"

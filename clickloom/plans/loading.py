@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.events import in_daily_shard
-from clickloom.functions.numbers import sum_or_zero
+from clickloom.functions.numbers import element_total
 from clickloom.functions.times import shard_date
 from clickloom.operators.flatten import flatten_events
 from clickloom.settings import DEFAULT_RUN_DATE, TIME, USER
@@ -46,7 +46,7 @@ def ingest_export_lines(
         "event_name",
         USER,
         "ga_session_id",
-        F.coalesce(F.array_size("items"), F.lit(0)).cast("bigint").alias("item_count"),
+        F.coalesce(F.array_size("items.quantity"), F.lit(0)).cast("bigint").alias("item_count"),
         "purchase_revenue",
     )
     rejected = quarantine.read().select("line_id", "status")
@@ -75,8 +75,8 @@ def store_event_shards(
         .agg(
             F.count("*").alias("events"),
             F.count_distinct(USER).alias("users"),
-            sum_or_zero(F.array_size("event_params")).alias("param_entries"),
-            sum_or_zero(F.array_size("items")).alias("item_entries"),
+            element_total("event_params.key").alias("param_entries"),
+            element_total("items.quantity").alias("item_entries"),
             F.count_if(F.col("items").isNull()).alias("null_item_lists"),
             F.min(TIME).alias("first_timestamp"),
             F.max(TIME).alias("last_timestamp"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from clickloom.functions.events import event_digest
-from clickloom.functions.numbers import sum_or_zero
+from clickloom.functions.numbers import element_total
 from clickloom.functions.times import shard_date
 from clickloom.settings import USER
 from clickloom.sources.folders import Folder, output_folder
@@ -44,5 +44,5 @@ def stream_event_store(
     return stored.groupBy(shard_date("event_date").alias("event_date"), "event_name").agg(
         F.count("*").alias("events"),
         F.count_distinct(USER).alias("users"),
-        sum_or_zero(F.array_size("items.quantity")).alias("item_entries"),
+        element_total("items.quantity").alias("item_entries"),
     )

@@ -5,7 +5,7 @@ from collections import Counter
 
 import duckdb
 
-from clickloom.plain_sql import statement, with_shared_tables
+from clickloom.plain_sql import statement
 from clickloom.sources.schemas import INPUT_SCHEMAS
 
 
@@ -33,18 +33,18 @@ def connect(data_dir):
     return connection
 
 
-def query(data_dir, sql):
-    """The rows of a query that may use the input tables and the shared tables."""
+def stated(data_dir, name):
+    """The rows of a plain SQL statement."""
     with connect(data_dir) as connection:
-        return connection.sql(with_shared_tables(sql)).fetchall()
+        return connection.sql(statement(name)).fetchall()
 
 
 def assert_as_stated(frame, job, data_dir):
     """Assert that the frame has the columns and rows of the job's plain SQL statement."""
     with connect(data_dir) as connection:
-        stated = connection.sql(statement(job))
-        assert frame.columns == stated.columns
-        expected, found = bag(stated.fetchall()), rows_of(frame)
+        result = connection.sql(statement(job))
+        assert frame.columns == result.columns
+        expected, found = bag(result.fetchall()), rows_of(frame)
     assert expected, "the tables give the job nothing to do"
     assert not found - expected, "rows that the statement doesn't have"
     assert not expected - found, "rows that the job lacks"

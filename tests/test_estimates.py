@@ -23,11 +23,11 @@ from clickloom.estimates.reach import (
     weekly_stage_users,
 )
 from clickloom.estimates.sampling import events_of_sampled_users, sample_users
-from clickloom.settings import PURCHASE_STAGES, USER
+from clickloom.settings import USER
 from clickloom.sources.folders import Folder
 from clickloom.sources.inputs import read_input
 from clickloom.sources.tables import VersionedTable
-from tests.compare import query, rows_of
+from tests.compare import rows_of, stated
 
 
 def about(exact):
@@ -46,14 +46,7 @@ def crowd(spark, size):
 
 
 def test_weekly_stage_users(spark, data_dir):
-    stages = ", ".join(
-        f"count(DISTINCT {USER}) FILTER (event_name = '{stage}')" for stage in PURCHASE_STAGES
-    )
-    exact = query(
-        data_dir,
-        f"""SELECT date_trunc('week', date)::DATE, market_id, count(*), count(DISTINCT {USER}),
-        {stages} FROM hits GROUP BY ALL""",
-    )
+    exact = stated(data_dir, "exact_funnel_users")
     found = {row[:3]: list(row[3:]) for row in approx_funnel_users(spark, data_dir).collect()}
     assert found == {row[:3]: list(map(about, row[3:])) for row in exact}
 
@@ -71,16 +64,7 @@ def test_full_sketches_are_close_and_ignore_repeats_and_order(spark):
 
 
 def test_reach_comes_from_stored_sketches_and_survives_a_second_load(spark, data_dir, tmp_path):
-    exact = query(
-        data_dir,
-        f"""SELECT grain, start::DATE, count(DISTINCT date), count(DISTINCT {USER}),
-            count(DISTINCT session_pair)
-        FROM (
-            SELECT *, unnest(['day', 'week', 'month', 'all']) AS grain,
-                unnest([date, date_trunc('week', date), month, min(date) OVER ()]) AS start
-            FROM hits
-        ) GROUP BY ALL""",
-    )
+    exact = stated(data_dir, "exact_reach")
     for _ in range(2):
         reach = approx_reach_rollup(spark, data_dir, str(tmp_path))
         found = {row[:3]: list(row[3:]) for row in reach.collect()}
@@ -90,8 +74,7 @@ def test_reach_comes_from_stored_sketches_and_survives_a_second_load(spark, data
 
 def test_segment_overlap(spark, data_dir):
     members = defaultdict(lambda: defaultdict(set))
-    touches = f"SELECT month, unnest(segments[2:]), {USER} FROM hits WHERE {USER} IS NOT NULL"
-    for month, segment, user in query(data_dir, touches):
+    for month, segment, user in stated(data_dir, "monthly_segment_members"):
         members[month][segment].add(user)
     expected = {
         (month, a, b): [
@@ -107,13 +90,7 @@ def test_segment_overlap(spark, data_dir):
 
 
 def test_dwell_quantiles_are_values_near_their_position(spark, data_dir):
-    exact = dict(
-        query(
-            data_dir,
-            """SELECT item_category, list(duration_seconds ORDER BY duration_seconds)
-            FROM item_durations WHERE duration_seconds >= 0 GROUP BY ALL""",
-        )
-    )
+    exact = dict(stated(data_dir, "sorted_dwell_times"))
     found = approx_dwell_quantiles(spark, data_dir).collect()
     assert {row.item_category for row in found} == exact.keys()
     for category, count, engaged_share, *quantiles in found:
@@ -137,8 +114,7 @@ def assert_heavy(found, exact):
 
 
 def test_heavy_pages(spark, data_dir):
-    views = "SELECT page_location, count(*) FROM hits WHERE is_view AND page_location NOT NULL"
-    exact = dict(query(data_dir, f"{views} GROUP BY ALL"))
+    exact = dict(stated(data_dir, "views_per_address"))
     assert_heavy(approx_heavy_pages(spark, data_dir).collect(), exact)
 
 
@@ -153,12 +129,7 @@ def test_heavy_pages_stand_out_from_more_addresses_than_a_sketch_holds(spark):
 
 
 def test_the_sample_holds_a_tenth_of_the_users_whole(spark, data_dir, tmp_path):
-    everyone = query(
-        data_dir,
-        f"""SELECT {USER}, count(*), count(DISTINCT ga_session_id),
-            count(*) FILTER (event_name = 'purchase')
-        FROM hits WHERE {USER} IS NOT NULL GROUP BY ALL""",
-    )
+    everyone = stated(data_dir, "events_per_user")
     chosen = sample_users(spark, data_dir, str(tmp_path)).collect()
     assert set(chosen) <= set(everyone)
     assert abs(len(chosen) - 0.1 * len(everyone)) <= 1.5 * math.sqrt(len(everyone))

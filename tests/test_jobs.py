@@ -1,15 +1,46 @@
-"""Every job against its plain SQL statement, and on empty tables."""
+"""Every job on the sample data, on odd rows and on empty tables."""
+
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from clickloom.jobs import JOBS
 from clickloom.plain_sql import statement_files
 from tests.compare import assert_as_stated
+from tests.plans import AS_IF_LARGE, plan_of
+
+STATED_JOBS = [name for name in JOBS if name in statement_files()]
+UNSCALABLE = "Broadcast|Cartesian|EvalPython|InPandas|InArrow"
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all tables written during the test, intermediate ones included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+@pytest.mark.parametrize("job", STATED_JOBS)
+def test_job_returns_what_its_statement_says(spark, job, sample_dir):
+    assert_as_stated(JOBS[job](spark, sample_dir), job, sample_dir)
 
 
-@pytest.mark.parametrize("job", statement_files())
-def test_job_returns_what_its_statement_says(spark, job, data_dir):
-    assert_as_stated(JOBS[job](spark, data_dir), job, data_dir)
+@pytest.mark.parametrize("job", JOBS)
+def test_odd_rows_pass_through_a_plan_for_large_tables(
+    spark, job, odd_dir, configured, written_plans
+):
+    with configured(AS_IF_LARGE):
+        result = JOBS[job](spark, odd_dir)
+        assert not re.findall(UNSCALABLE, "".join([*written_plans, plan_of(result)]))
+        if job in STATED_JOBS:
+            assert_as_stated(result, job, odd_dir)
 
 
 @pytest.mark.parametrize("job", [name for name in JOBS if name != "refresh_all_reports"])

@@ -26,7 +26,7 @@ from clickloom.models.recommendations import (
 from clickloom.models.segments import ACTIVITIES, cluster_users, clustered_users
 from clickloom.settings import SESSION, TIME, USER
 from clickloom.sources.inputs import read_events
-from tests.compare import bag, query, rows_of
+from tests.compare import bag, rows_of, stated
 from tests.rows import event, flat_events
 
 
@@ -38,12 +38,7 @@ def area_under_curve(scores, outcomes):
 
 def test_propensity_covers_known_users_and_ignores_the_future(spark, data_dir):
     scored = purchase_propensity(spark, data_dir)
-    expected = query(
-        data_dir,
-        f"""SELECT {USER}, max(date) FILTER (date < '2026-01-01') AS last_date,
-            bool_or(event_name = 'purchase' AND date BETWEEN '2026-01-01' AND '2026-01-28')
-        FROM hits WHERE {USER} IS NOT NULL GROUP BY ALL HAVING last_date IS NOT NULL""",
-    )
+    expected = stated(data_dir, "known_user_outcomes")
     assert rows_of(scored.where("score BETWEEN 0 AND 1").drop("score")) == bag(expected)
     history = read_events(spark, data_dir).where(F.col("date") < SPLIT_DATE).repartition(3)
     assert rows_of(propensities(history).drop("bought")) == rows_of(scored.drop("bought"))
@@ -57,13 +52,7 @@ def test_propensity_ranks_buyers_at_least_as_well_as_recency(spark, large_dir):
 
 def test_cart_scores_cover_later_sessions_and_ignore_what_follows_the_cart(spark, data_dir):
     split, scored = utc_midnight(SPLIT_DATE), cart_conversion_model(spark, data_dir)
-    expected = query(
-        data_dir,
-        f"""SELECT {USER}, ga_session_id,
-            min({TIME}) FILTER (event_name = 'add_to_cart') AS added,
-            (max({TIME}) FILTER (event_name = 'purchase') > added) IS TRUE
-        FROM hits WHERE session_pair IS NOT NULL GROUP BY 1, 2 HAVING added >= {split}""",
-    )
+    expected = stated(data_dir, "later_cart_outcomes")
     assert rows_of(scored.where("score BETWEEN 0 AND 1").drop("score")) == bag(expected)
 
     moment = sorted(added for _, _, added, _ in expected)[len(expected) // 2]
@@ -84,15 +73,12 @@ def test_without_anything_to_learn_from_a_score_is_even_odds(spark):
     assert propensities(events).first().score == cart_scores(events).first().score == 0.5
 
 
-def touches_by_user(data_dir, period):
-    touches = defaultdict(set)
-    for user, item in query(
-        data_dir,
-        f"""SELECT {USER}, item_id FROM hit_items WHERE {USER} || item_id IS NOT NULL AND {period}
-        AND event_name IN ('view_item', 'add_to_cart', 'purchase')""",
-    ):
-        touches[user].add(item)
-    return touches
+def touches_by_user(data_dir):
+    """The items of each user before the split date, and from it on."""
+    history, later = defaultdict(set), defaultdict(set)
+    for user, item, is_history in stated(data_dir, "item_touches"):
+        (history if is_history else later)[user].add(item)
+    return history, later
 
 
 def recommended(spark, data_dir):
@@ -103,7 +89,7 @@ def recommended(spark, data_dir):
 
 
 def test_every_user_gets_ten_new_items_or_all_that_are_left(spark, data_dir):
-    history = touches_by_user(data_dir, "date < '2026-01-01'")
+    history, _ = touches_by_user(data_dir)
     catalog = set().union(*history.values())
     lists = recommended(spark, data_dir)
     assert lists.keys() <= history.keys()
@@ -133,8 +119,7 @@ def test_shelves_find_the_same_scores_as_trying_every_item(spark, data_dir):
 
 
 def test_recommendations_are_taken_up_more_often_than_bestsellers(spark, large_dir):
-    history = touches_by_user(large_dir, "date < '2026-01-01'")
-    later = touches_by_user(large_dir, "date >= '2026-01-01'")
+    history, later = touches_by_user(large_dir)
     users = Counter(item for touched in history.values() for item in touched)
     bestsellers = sorted(users, key=lambda item: (-users[item], item))
     lists = recommended(spark, large_dir)
@@ -149,12 +134,7 @@ def test_recommendations_are_taken_up_more_often_than_bestsellers(spark, large_d
 
 
 def test_clusters_are_tight_and_users_sit_in_the_nearest(spark, data_dir):
-    counts = ", ".join(
-        f"count(DISTINCT {TIME}) FILTER (event_name = '{name}')" for name in ACTIVITIES.values()
-    )
-    expected = query(
-        data_dir, f"SELECT {USER}, {counts} FROM hits WHERE {USER} IS NOT NULL GROUP BY ALL"
-    )
+    expected = stated(data_dir, "activity_counts")
     clustered = cluster_users(spark, data_dir)
     assert rows_of(clustered.drop("cluster")) == bag(expected)
 
@@ -175,12 +155,7 @@ def test_fewer_different_users_than_clusters(spark):
 
 
 def market_sessions(data_dir):
-    rows = query(
-        data_dir,
-        r"""SELECT upper(regexp_replace(market_id, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS market, date,
-            count(DISTINCT session_pair)
-        FROM hits WHERE session_pair IS NOT NULL AND market <> '' GROUP BY ALL""",
-    )
+    rows = stated(data_dir, "daily_market_sessions")
     return Counter({(market, date): sessions for market, date, sessions in rows})
 
 

@@ -12,20 +12,16 @@ from clickloom.analyses.journeys import common_journeys
 from clickloom.analyses.navigation import click_depth, depths_from_home, page_importance
 from clickloom.operators.graphs import connected_components
 from clickloom.sources.inputs import read_events
-from tests.compare import assert_as_stated, bag, query, rows_of
+from tests.compare import assert_as_stated, bag, rows_of, stated
 from tests.rows import SITE, event, flat_events
 
 
-def routes(views):
-    """Each session's labels in order, from (session, time, ..., label) rows."""
-    by_session = defaultdict(list)
-    for session, *_, label in sorted(set(views)):
-        by_session[session].append(label)
-    return by_session
+def moves_in(routes):
+    return Counter((a, b) for (route,) in routes for a, b in pairwise(route) if a != b)
 
 
-def moves_between_paths(views):
-    return Counter((a, b) for route in routes(views).values() for a, b in pairwise(route) if a != b)
+def paths_in(routes):
+    return {path for (route,) in routes for path in route}
 
 
 def visit(paths, user="u"):
@@ -33,11 +29,11 @@ def visit(paths, user="u"):
 
 
 def test_importance_is_the_stationary_share_of_a_random_walker(spark, data_dir):
-    views = query(data_dir, "SELECT session_pair, event_timestamp, path FROM session_views")
-    index = {path: n for n, path in enumerate({path for *_, path in views})}
+    routes = stated(data_dir, "session_paths")
+    index = {path: n for n, path in enumerate(paths_in(routes))}
     size = len(index)
     counts = np.zeros((size, size))
-    for (a, b), count in moves_between_paths(views).items():
+    for (a, b), count in moves_in(routes).items():
         counts[index[a], index[b]] = count
     leaving = counts.sum(axis=1, keepdims=True)
     follows = np.where(leaving > 0, counts / np.maximum(leaving, 1), 1 / size)
@@ -52,18 +48,13 @@ def test_importance_is_the_stationary_share_of_a_random_walker(spark, data_dir):
 
 
 def test_depths_are_those_of_a_breadth_first_search(spark, data_dir):
-    views = query(
-        data_dir,
-        """SELECT session_pair, event_timestamp, coalesce(nullif(path, ''), '/') FROM hits
-        WHERE is_view AND session_pair IS NOT NULL
-            AND regexp_matches(page_location, 'https?://[^/]')""",
-    )
-    links = sorted(moves_between_paths(views), reverse=True)
+    routes = stated(data_dir, "session_web_paths")
+    links = sorted(moves_in(routes), reverse=True)
     found = frontier = {"/": (0, None)}
     while frontier:
         frontier = {b: (found[a][0] + 1, a) for a, b in links if a in frontier and b not in found}
         found = found | frontier
-    expected = {(path, *found.get(path, (None, None))) for *_, path in views}
+    expected = [(path, *found.get(path, (None, None))) for path in paths_in(routes)]
     assert rows_of(click_depth(spark, data_dir)) == bag(expected)
 
 
@@ -86,18 +77,9 @@ def test_components_hold_long_chains_and_large_stars_together(spark):
 
 
 def test_removal_effect_is_the_share_of_wins_lost_without_the_section(spark, data_dir):
-    first_purchases = dict(
-        query(
-            data_dir,
-            """SELECT session_pair, min(event_timestamp) FILTER (event_name = 'purchase')
-            FROM hits WHERE session_pair IS NOT NULL GROUP BY ALL""",
-        )
-    )
-    views = query(data_dir, "FROM session_views WHERE section IS NOT NULL")
-    kept = routes(view for view in views if view[1] <= (first_purchases[view[0]] or view[1]))
     steps = defaultdict(Counter)
-    for session, bought in first_purchases.items():
-        for a, b in pairwise(["Start", *kept[session], "Won" if bought else "Lost"]):
+    for sections, won in stated(data_dir, "sections_until_purchase"):
+        for a, b in pairwise(["Start", *sections, "Won" if won else "Lost"]):
             steps[a][b] += 1
 
     def chances_to_win(without=None):

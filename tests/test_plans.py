@@ -16,7 +16,7 @@ from clickloom.sources.folders import Folder
 from clickloom.sources.inputs import read_events, read_input
 from clickloom.sources.schemas import EVENT_FIELDS
 from clickloom.sources.tables import PartitionedTable, VersionedTable
-from tests.compare import assert_as_stated, bag, query, rows_of
+from tests.compare import assert_as_stated, bag, rows_of
 from tests.failures import data_files, stopping
 from tests.rows import PRODUCT_PAGE, delivery, event, write_inputs
 
@@ -107,8 +107,8 @@ def test_a_field_of_the_wrong_type_is_null_and_its_neighbours_stay(spark):
 
 
 def test_ingestion_agrees_with_a_plain_json_parser(spark, data_dir):
-    lines = query(data_dir, "SELECT line_id, line_text FROM export_lines")
-    expected = [(line_id, *read_line(text)) for line_id, text in lines]
+    lines = read_input(spark, data_dir, "export_lines").collect()
+    expected = [(line.line_id, *read_line(line.line_text)) for line in lines]
     assert rows_of(ingest_export_lines(spark, data_dir)) == bag(expected)
 
 

@@ -4,12 +4,11 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from clickloom.analyses.navigation import session_views
 from clickloom.functions.times import SECOND
-from clickloom.jobs import JOB_GROUPS, JOBS
+from clickloom.jobs import JOBS
 from clickloom.operators.joins import lookup
 from clickloom.operators.timeline import with_previous
 from clickloom.plans.loading import store_event_shards
@@ -18,14 +17,7 @@ from clickloom.reports.run import ReportRun
 from clickloom.settings import SESSION, TIME
 from clickloom.sources.inputs import check_inputs, read_events
 from tests.failures import data_files
-
-# Spark then plans as it would for tables that are far too large to broadcast or to coalesce.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.maxMetadataStringLength": "10000",
-}
-BATCH_JOBS = [name for name, job in JOBS.items() if job not in JOB_GROUPS["Live tables"]]
+from tests.plans import AS_IF_LARGE, executed_plan, plan_of
 
 
 @pytest.fixture(autouse=True)
@@ -34,15 +26,6 @@ def as_if_large(configured):
         yield
 
 
-def plan_of(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
-def executed_plan(frame):
-    frame.collect()
-    return plan_of(frame).split("== Initial Plan ==")[0]
-
-
 def report_plan(spark, data_dir, name):
     (report,) = (report for report in REPORTS if report.name == name)
     return plan_of(ReportRun(spark, data_dir).build(report))
@@ -53,19 +36,6 @@ def largest_task_share(frame):
     return counts.select(F.max("count") / F.sum("count")).first()[0]
 
 
-@pytest.mark.parametrize("job", BATCH_JOBS)
-def test_no_job_forces_a_broadcast_pairs_all_rows_or_calls_python(spark, job, odd_dir, monkeypatch):
-    plans, write = [], DataFrameWriter.parquet
-
-    def recording(writer, path):
-        plans.append(plan_of(writer._df))
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    plans.append(plan_of(JOBS[job](spark, odd_dir)))
-    assert not re.findall("Broadcast|Cartesian|EvalPython|InPandas|InArrow", "".join(plans))
-
-
 @pytest.mark.parametrize(
     "report",
     [
