@@ -41,10 +41,14 @@ def stated(data_dir, name):
 
 def assert_as_stated(frame, job, data_dir):
     """Assert that the frame has the columns and rows of the job's plain SQL statement."""
+    assert_rows_as_stated(frame.columns, rows_of(frame), job, data_dir)
+
+
+def assert_rows_as_stated(columns, found, job, data_dir):
     with connect(data_dir) as connection:
         result = connection.sql(statement(job))
-        assert frame.columns == result.columns
-        expected, found = bag(result.fetchall()), rows_of(frame)
+        assert columns == result.columns
+        expected = bag(result.fetchall())
     assert expected, "the tables give the job nothing to do"
     assert not found - expected, "rows that the statement doesn't have"
     assert not expected - found, "rows that the job lacks"

@@ -1,48 +1,75 @@
 """Every job on the sample data, on odd rows and on empty tables."""
 
 import re
+from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from clickloom.jobs import JOBS
 from clickloom.plain_sql import statement_files
-from tests.compare import assert_as_stated
+from tests.compare import assert_rows_as_stated, rows_of
 from tests.plans import AS_IF_LARGE, plan_of
 
 STATED_JOBS = [name for name in JOBS if name in statement_files()]
-UNSCALABLE = "Broadcast|Cartesian|EvalPython|InPandas|InArrow"
 
 
-@pytest.fixture
-def written_plans(monkeypatch):
-    """The plans of all tables written during the test, intermediate ones included."""
-    plans, write = [], DataFrameWriter.parquet
+class Run(NamedTuple):
+    columns: list[str]
+    rows: Counter
+    plans: list[str]
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """Runs the selected jobs a few at a time, since a small job leaves most cores idle.
+
+    Each has a session of its own, by which the plans of the tables that it writes are told apart.
+    """
+    written, write = defaultdict(list), DataFrameWriter.parquet
 
     def recording(writer, path):
-        plans.append(plan_of(writer._df))
+        written[writer._df.sparkSession.conf.get("tests.run")].append(plan_of(writer._df))
         write(writer, path)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    return plans
+    def execute(job, tables, data_dir):
+        session, name = spark.newSession(), f"{job} on {tables}"
+        options = AS_IF_LARGE if tables == "odd_dir" else {}
+        for option, value in {"tests.run": name, **options}.items():
+            session.conf.set(option, value)
+        result = JOBS[job](session, data_dir)
+        return Run(result.columns, rows_of(result), [*written[name], plan_of(result)])
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(DataFrameWriter, "parquet", recording)
+        yield {
+            (job, tables): pool.submit(execute, job, tables, request.getfixturevalue(tables))
+            for job, tables in dict.fromkeys((case["job"], case["tables"]) for case in cases)
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run(runs, job, tables):
+    return runs[job, tables].result()
 
 
 @pytest.mark.parametrize("job", STATED_JOBS)
-def test_job_returns_what_its_statement_says(spark, job, sample_dir):
-    assert_as_stated(JOBS[job](spark, sample_dir), job, sample_dir)
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+def test_job_returns_what_its_statement_says(request, run, job, tables):
+    assert_rows_as_stated(run.columns, run.rows, job, request.getfixturevalue(tables))
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_odd_rows_pass_through_a_plan_for_large_tables(
-    spark, job, odd_dir, configured, written_plans
-):
-    with configured(AS_IF_LARGE):
-        result = JOBS[job](spark, odd_dir)
-        assert not re.findall(UNSCALABLE, "".join([*written_plans, plan_of(result)]))
-        if job in STATED_JOBS:
-            assert_as_stated(result, job, odd_dir)
+@pytest.mark.parametrize("tables", ["odd_dir"])
+def test_no_job_forces_a_broadcast_or_a_cross_join_or_calls_python(run):
+    assert not re.findall("Broadcast|Cartesian|EvalPython|InPandas|InArrow", "".join(run.plans))
 
 
 @pytest.mark.parametrize("job", [name for name in JOBS if name != "refresh_all_reports"])
-def test_empty_tables_give_no_rows(spark, job, empty_dir):
-    assert JOBS[job](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("tables", ["empty_dir"])
+def test_empty_tables_give_no_rows(run):
+    assert not run.rows
