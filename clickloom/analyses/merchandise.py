@@ -37,9 +37,9 @@ def clicks_by_list_position(events: DataFrame, within: int = 30 * MINUTE) -> Dat
 def cart_outcomes(events: DataFrame, within: int = WEEK) -> DataFrame:
     """Per month and item, whether the sessions that added it bought it in time, and where."""
     lines = materialize(
-        identified_items(events.where(named("add_to_cart", "purchase") & has_user())).select(
-            *SESSION, "item_id", "event_name", TIME, "date"
-        )
+        identified_items(events.where(named("add_to_cart", "purchase") & has_user()))
+        .select(*SESSION, "item_id", "event_name", TIME, "date")
+        .distinct()
     )
     purchases = lines.where(named("purchase"))
     carts = (

@@ -16,6 +16,7 @@ ARGUMENT_HELP = {
     "split_date": "YYYY-MM-DD; the model learns from the days before it",
     "since": "YYYY-MM-DD; first day of the window",
     "host": "hostname of the live site",
+    "database": "existing catalog database in which to name the reports",
     "force": "also rebuild what is already stored for this run date",
     "reports_at_once": "how many reports to build side by side",
     "months_at_once": "how many months to write side by side",

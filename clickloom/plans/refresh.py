@@ -79,6 +79,7 @@ def refresh_all_reports(
     run_date: dt.date = DEFAULT_RUN_DATE,
     output_dir: str | None = None,
     host: str = LIVE_HOST,
+    database: str | None = None,
     force: bool = False,
     reports_at_once: int = 4,
 ) -> DataFrame:
@@ -86,6 +87,7 @@ def refresh_all_reports(
 
     A report whose rebuild fails keeps its previous table. Starting again with the same
     `output_dir` only builds the reports not yet stored for this run date, unless `force` is set.
+    With a `database`, dashboards then find each report there under its name.
     """
     check_inputs(spark, data_dir, "web_events", *sorted(set(_sources(REPORTS, str))))
     run = ReportRun(spark, data_dir, run_date, output_dir, host)
@@ -107,6 +109,10 @@ def refresh_all_reports(
             run_side_by_side(spark, run.publish, ready, reports_at_once)
             pending = waiting
 
+    if database:
+        for report in REPORTS:
+            run.register(report, database)
+
     def row_count(report: Report) -> DataFrame:
         name = F.lit(report.name).alias("report")
         return run.read(report).select(name, F.count("*").alias("row_count"))

@@ -16,18 +16,23 @@ SESSION_DAY = ("session_id", "date")
 SESSION_ITEM = (*SESSION_DAY, "item_name", "item_category")
 
 
+def _few_files(rows: DataFrame) -> DataFrame:
+    """These rows are a small part of each input file, and would else be stored in as many."""
+    return rows.hint("rebalance")
+
+
 def viewed_items(events: DataFrame) -> DataFrame:
     """One row per item of each `view_item` event; an event without items gives an empty one."""
-    views = events.where(named("view_item"))
-    return explode_items(views, "item_name", "item_category", keep_empty=True).select(
-        "date", "market_id", "session_id", "item_name", "item_category"
-    )
+    labels = ["item_name", "item_category"]
+    items = explode_items(events.where(named("view_item")), *labels, keep_empty=True)
+    return _few_files(items.select("date", "market_id", "session_id", *labels))
 
 
 def items_with_source(events: DataFrame) -> DataFrame:
     """One row per item, of any event, that has a name, a category and an add-to-cart source."""
     labels = ["add_to_cart_type", "item_name", "item_category"]
-    return sourced_items(events).dropna(subset=labels).select("date", "session_id", *labels)
+    items = sourced_items(events).dropna(subset=labels)
+    return _few_files(items.select("date", "session_id", *labels))
 
 
 def engagement_rows(
@@ -73,7 +78,7 @@ def engagement_rows(
     return repeat_rows(combinations, F.col("copies")).drop("copies", "copy_number")
 
 
-ITEM_EVENTS = Events(dt.date(2025, 5, 1))
+ITEM_EVENTS = Events(since=dt.date(2025, 5, 1))
 ITEM_VIEW_ROWS = Report("item_view_rows", viewed_items, (ITEM_EVENTS,))
 ITEM_CART_SOURCE_ROWS = Report("item_cart_source_rows", items_with_source, (ITEM_EVENTS,))
 ITEM_ENGAGEMENT = Report(

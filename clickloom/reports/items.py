@@ -103,10 +103,12 @@ def units_by_source(events: DataFrame) -> DataFrame:
 
 
 ITEM_SOURCE_BY_MARKET = Report(
-    "item_source_by_market", sessions_by_source, (Events(dt.date(2025, 8, 9)),)
+    "item_source_by_market", sessions_by_source, (Events(since=dt.date(2025, 8, 9)),)
 )
 ITEM_CART_SESSIONS_BY_SOURCE = Report(
-    "item_cart_sessions_by_source", cart_sessions_by_known_source, (Events(dt.date(2025, 8, 5)),)
+    "item_cart_sessions_by_source",
+    cart_sessions_by_known_source,
+    (Events(since=dt.date(2025, 8, 5)),),
 )
 ITEM_METRICS_WITH_CART_SOURCE = Report(
     "item_metrics_with_cart_source",
@@ -115,7 +117,7 @@ ITEM_METRICS_WITH_CART_SOURCE = Report(
     is_view=True,
 )
 ITEM_PERFORMANCE_BY_SOURCE = Report(
-    "item_performance_by_source", units_by_source, (Events(dt.date(2025, 5, 1)),)
+    "item_performance_by_source", units_by_source, (Events(since=dt.date(2025, 5, 1)),)
 )
 
 

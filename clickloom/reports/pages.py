@@ -85,9 +85,9 @@ def traffic_by_labelled_page(
 
 
 ADD_TO_CART_BY_PAGE = Report(
-    "add_to_cart_by_page", cart_sessions_by_page, (Events(dt.date(2025, 8, 5)),)
+    "add_to_cart_by_page", cart_sessions_by_page, (Events(since=dt.date(2025, 8, 5)),)
 )
-PAGE_INPUTS = (Events(dt.date(2025, 12, 1)), "brand_rules", "category_rules")
+PAGE_INPUTS = (Events(since=dt.date(2025, 12, 1)), "brand_rules", "category_rules")
 PAGE_PERFORMANCE = Report(
     "page_performance", partial(traffic_by_labelled_page, sku_source="item_id"), PAGE_INPUTS
 )

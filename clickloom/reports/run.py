@@ -73,6 +73,19 @@ class ReportRun:
             return self.spark.table(report.name)
         return self._table(report).read()
 
+    def register(self, report: Report, database: str) -> None:
+        """Point the catalog's `database.<report>` at the published table, in one step.
+
+        A catalog can't hold a view that is defined by a DataFrame, so a view's rows are stored.
+        """
+        table = self._table(report)
+        if report.is_view:
+            table.replace(self.build(report), self.label)
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {_identifier(database)}.{report.name} "
+            f"AS SELECT * FROM parquet.{_identifier(table.location())}"
+        )
+
     def is_stored(self, report: Report) -> bool:
         """Whether the report's current table was built for this run date and host."""
         return self._table(report).label() == self.label
@@ -87,3 +100,7 @@ class ReportRun:
             events = shard_window(self.events, source.since, self.run_date)
             return events.where(on_host(self.host)) if source.live_host_only else events
         return read_input(self.spark, self.data_dir, source)
+
+
+def _identifier(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

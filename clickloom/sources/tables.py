@@ -44,12 +44,16 @@ class VersionedTable:
         """Whether the table has a complete version."""
         return self._current() is not None
 
-    def read(self) -> DataFrame:
-        """The current version."""
+    def location(self) -> str:
+        """The folder of the current version."""
         current = self._current()
         if current is None:
             raise FileNotFoundError(f"No table has been published in {self.folder.path}")
-        return self.folder.spark.read.parquet((self.folder / current[0]).path)
+        return (self.folder / current[0]).path
+
+    def read(self) -> DataFrame:
+        """The current version."""
+        return self.folder.spark.read.parquet(self.location())
 
     def _versions(self) -> list[re.Match]:
         matches = map(VERSION_NAME.fullmatch, reversed(self.folder.names()))

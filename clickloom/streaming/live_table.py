@@ -20,6 +20,9 @@ from clickloom.sources.tables import PartitionedTable
 # A backlog is worked off in batches of at most this size, so that a restart loses little.
 BYTES_PER_BATCH = 256 * 2**30
 
+# Spark would otherwise ignore a new file whose modification time is a week behind the others'.
+ANY_AGE = "36500d"
+
 # Keeps state that grows with the users on disk instead of in the executors' memory.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -38,7 +41,7 @@ def read_event_stream(
         # A stream can't be pointed at one file, but at a pattern that matches only that file.
         folder, name = path.rsplit("/", 1)
         path = f"{folder}/{{{name}}}"
-    reader = spark.readStream.schema(INPUT_SCHEMAS["web_events"])
+    reader = spark.readStream.schema(INPUT_SCHEMAS["web_events"]).option("maxFileAge", ANY_AGE)
     if files_per_batch:
         return flatten_events(reader.option("maxFilesPerTrigger", files_per_batch).parquet(path))
     return flatten_events(reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(path))

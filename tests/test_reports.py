@@ -6,15 +6,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from clickloom.functions.events import named
 from clickloom.functions.urls import is_product_address
+from clickloom.operators.cohorts import page_cohort, session_outcomes, with_outcomes
 from clickloom.plans.refresh import REPORTS, open_reports, refresh_all_reports
 from clickloom.reports.checkout import checkout_outcomes, recovery_by_first_error
 from clickloom.reports.items import item_metrics_with_cart_source
 from clickloom.reports.kpis import all_users_daily_kpis, searcher_kpis
 from clickloom.reports.page_funnels import page_funnel
 from clickloom.reports.run import ReportRun
-from clickloom.reports.segments import funnel_by_segment
+from clickloom.reports.segments import SEGMENT_EVENTS, funnel_by_segment
 from clickloom.reports.users import registrations_by_day, revenue_by_search_use, stages_by_market
+from clickloom.sources.inputs import read_events
 from clickloom.sources.schemas import SchemaError
 from clickloom.sources.tables import VersionedTable
 from tests.compare import assert_as_stated, bag, rows_of
@@ -109,6 +112,20 @@ def test_a_page_takes_its_product_from_another_day_and_query(spark):
     )
 
 
+def test_the_overall_segment_holds_every_session_and_no_segment_more(spark, sample_dir):
+    events = read_events(spark, sample_dir).where(named(*SEGMENT_EVENTS))
+    sessions = dict(funnel_by_segment(events).groupBy("segment").sum("sessions").collect())
+    visits = events.select("date", "session_id").dropna().distinct().count()
+    assert sessions["1. Overall"] == max(sessions.values()) >= visits
+
+
+def test_outcomes_never_multiply_cohort_rows(spark, odd_dir):
+    events = read_events(spark, odd_dir)
+    cohort = page_cohort(events, is_product_address)
+    joined = with_outcomes(cohort, session_outcomes(events))
+    assert rows_of(joined.select(*cohort.columns)) == rows_of(cohort.distinct())
+
+
 def test_a_report_follows_its_run_date_and_host_and_replaces_its_table(spark, tmp_path):
     rows = [event(), event(date="20260111"), event(date="20260111", host="test")]
     data, output = write_inputs(tmp_path / "in", web_events=rows), str(tmp_path / "out")
@@ -155,3 +172,7 @@ def test_a_stopped_daily_run_keeps_old_tables_and_resumes(spark, odd_dir, empty_
     for name, count in counts.items():
         assert reader.table(name).count() == count
         assert_as_stated(reader.table(name), name, odd_dir)
+
+    spark.sql(f"CREATE DATABASE dashboards LOCATION '{tmp_path}/catalog'")
+    refresh_all_reports(spark, odd_dir, output_dir=output, database="dashboards")
+    assert {name: reader.table(f"dashboards.{name}").count() for name in counts} == counts

@@ -1,5 +1,8 @@
 """Live tables end up the same whatever the order and batching of arrivals, and across stops."""
 
+import os
+import time
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -7,7 +10,11 @@ from clickloom.functions.times import HOUR, MINUTE
 from clickloom.jobs import JOB_GROUPS
 from clickloom.sources.folders import Folder
 from clickloom.sources.tables import PartitionedTable
-from clickloom.streaming.checkout import live_error_recovery, stream_cart_to_purchase
+from clickloom.streaming.checkout import (
+    live_error_recovery,
+    stream_cart_to_purchase,
+    stream_error_recovery,
+)
 from clickloom.streaming.live_table import STATE_ON_DISK, LiveTable, read_event_stream
 from clickloom.streaming.visits import stream_session_outcomes
 from tests.compare import assert_as_stated, bag, rows_of
@@ -93,3 +100,12 @@ def test_a_live_table_can_run_continuously_and_leaves_the_session_as_it_was(spar
         running.stop()
     assert rows_of(live.read().select("recovered", "still_blocked")) == bag([(True, False)])
     assert [spark.conf.get(name, None) for name in STATE_ON_DISK] == [None, None]
+
+
+def test_a_file_that_arrives_with_an_old_modification_time_still_counts(spark, arrive, output):
+    data = arrive([event(user="u", error_id="checkout")])
+    stream_error_recovery(spark, data, output)
+    arrive([event(user="v", error_id="checkout")])
+    last_year = time.time() - 365 * 86_400
+    os.utime(f"{data}/web_events.parquet/part-1.parquet", (last_year, last_year))
+    assert stream_error_recovery(spark, data, output).count() == 2

@@ -9,13 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from clickloom.audits.export import export_quality_audit
 from clickloom.sources.folders import Folder, materialize, scratch_folder, shared_folder
 from clickloom.sources.inputs import shard_window
 from clickloom.sources.schemas import EVENT_FIELDS, STRING, SchemaError, record, require_schema
 from clickloom.sources.tables import PartitionedTable, VersionedTable
 from tests.compare import bag, rows_of
 from tests.failures import data_files, stopping
-from tests.rows import event, flat_events
+from tests.rows import arrow_table, event, flat_events
 
 SCHEMA = "key string, n int, day string"
 
@@ -50,6 +51,13 @@ def test_schema_error_names_every_problem():
     ]
 
 
+def test_the_export_audit_refuses_a_table_that_lacks_a_column(spark, tmp_path):
+    incomplete = arrow_table("web_events", [event()]).drop_columns("items")
+    pq.write_table(incomplete, tmp_path / "web_events.parquet")
+    with pytest.raises(SchemaError, match="column items is missing"):
+        export_quality_audit(spark, str(tmp_path))
+
+
 def test_scratch_tables_lie_in_the_folder_that_the_session_names(spark, configured, tmp_path):
     (tmp_path / "other").touch()
     with configured({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
