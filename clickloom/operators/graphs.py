@@ -126,6 +126,7 @@ def _send(state: DataFrame, links: DataFrame) -> GroupedData:
 
 
 def _first_within_two_hops(edges: DataFrame, seed: int) -> DataFrame:
+    # Each edge becomes a link in both directions, and a loop at both ends.
     ends = edges.select(F.array("source", "target").alias("ends"))
     links = ends.select(F.explode("ends").alias("source"), "ends").select(
         "source", F.explode("ends").alias("target")

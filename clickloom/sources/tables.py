@@ -3,8 +3,8 @@
 Both expect one writer per table, or per partition, at a time.
 """
 
-import random
 import re
+import secrets
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -86,7 +86,7 @@ class PartitionedTable:
         return {name[len(prefix) :] for name in self.folder.names() if name.startswith(prefix)}
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
-        """All rows, or those of the given partitions, without so much as listing the others."""
+        """All rows, or those of the given partitions, in which case no others are even listed."""
         if partitions is None:
             paths = [self.folder.path] if self.exists() else []
         else:
@@ -103,7 +103,7 @@ class PartitionedTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows to their partitions."""
         # Under the default attempt id, the commit would also adopt files left by a killed run.
-        attempt = random.randrange(1, 2**31)
+        attempt = secrets.randbits(31)
         writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
         writer.mode("append").parquet(self.folder.path)
 
