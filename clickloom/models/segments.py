@@ -1,5 +1,7 @@
 """Behaviour segments of users, learned by k-means."""
 
+import math
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +22,7 @@ ACTIVITIES = {
     "purchases": "purchase",
 }
 SEEDS = (1, 2, 3)
+POINTS_PER_TASK = 200_000
 
 
 def activity_counts(events: DataFrame) -> DataFrame:
@@ -38,6 +41,10 @@ def _point() -> Column:
     return F.array(*map(F.log1p, ACTIVITIES))
 
 
+def _by_activity(centers: list[list[float]]) -> list[list[float]]:
+    return sorted(centers, key=lambda center: (sum(center), center))
+
+
 def learn_centers(users: DataFrame, clusters: int) -> list[list[float]]:
     """The best centers of a few k-means runs on the logs of the counts, least active first.
 
@@ -47,17 +54,24 @@ def learn_centers(users: DataFrame, clusters: int) -> list[list[float]]:
     spark = users.sparkSession
     with scratch_folder(spark) as scratch:
         points = scratch.keep(users.groupBy(*ACTIVITIES).count())
-        first_points = [point for (point,) in points.select(_point()).take(clusters + 1)]
-        if len(first_points) <= clusters:
-            return sorted(first_points, key=sum) or [[0.0] * len(ACTIVITIES)]
-        vectors = points.select(array_to_vector(_point()).alias("features"), "count")
+        size = points.count()
+        if size <= clusters:
+            own_centers = [point for (point,) in points.select(_point()).collect()]
+            return _by_activity(own_centers) or [[0.0] * len(ACTIVITIES)]
+
+        # K-means draws its first centers by position, so a fixed layout makes runs repeatable.
+        vectors = (
+            points.repartition(math.ceil(size / POINTS_PER_TASK), *ACTIVITIES)
+            .sortWithinPartitions(*ACTIVITIES)
+            .select(array_to_vector(_point()).alias("features"), "count")
+        )
 
         def fit(seed: int) -> KMeansModel:
             return KMeans(k=clusters, weightCol="count", seed=seed, maxIter=100).fit(vectors)
 
         models = run_side_by_side(spark, fit, SEEDS, len(SEEDS))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return sorted((center.tolist() for center in best.clusterCenters()), key=sum)
+    return _by_activity([center.tolist() for center in best.clusterCenters()])
 
 
 def clustered_users(events: DataFrame, clusters: int = 5) -> DataFrame:

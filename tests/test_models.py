@@ -148,6 +148,11 @@ def test_clusters_are_tight_and_users_sit_in_the_nearest(spark, data_dir):
     assert own.sum() <= 0.4 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+def test_clusters_do_not_depend_on_the_order_of_rows(spark, sample_dir):
+    events = read_events(spark, sample_dir)
+    assert rows_of(clustered_users(events.repartition(5))) == rows_of(clustered_users(events))
+
+
 def test_fewer_different_users_than_clusters(spark):
     rows = [event(user="a"), event(user="b"), event("site_error", user="c")]
     users = clustered_users(flat_events(spark, rows))
