@@ -2,7 +2,6 @@
 
 import datetime as dt
 import logging
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +17,9 @@ from clickloom.reports import (
     segments,
     users,
 )
-from clickloom.reports.run import Events, Report, ReportRun
+from clickloom.reports.run import Report, ReportRun
 from clickloom.session import run_side_by_side
-from clickloom.settings import DEFAULT_RUN_DATE, LIVE_HOST
+from clickloom.settings import DEFAULT_RUN_DATE, FIRST_DAYS, LIVE_HOST
 from clickloom.sources.folders import scratch_folder
 from clickloom.sources.inputs import check_inputs, shard_window
 
@@ -89,20 +88,19 @@ def refresh_all_reports(
     `output_dir` only builds the reports not yet stored for this run date, unless `force` is set.
     With a `database`, dashboards then find each report there under its name.
     """
-    check_inputs(spark, data_dir, "web_events", *sorted(set(_sources(REPORTS, str))))
+    side_tables = {name for report in REPORTS for name in report.reads if isinstance(name, str)}
+    check_inputs(spark, data_dir, "web_events", *sorted(side_tables))
     run = ReportRun(spark, data_dir, run_date, output_dir, host)
     tables = [report for report in REPORTS if not report.is_view]
     pending = [report for report in tables if force or not run.is_stored(report)]
     log.info("%d of %d tables to build for %s", len(pending), len(tables), run.label)
 
     with scratch_folder(spark) as scratch:
-        if windows := _sources(pending, Events):
+        if first_days := [FIRST_DAYS[r.name] for r in pending if r.name in FIRST_DAYS]:
             # All text parameters share one nested column, so every report would read it whole.
             # Flattened once, each report reads just the narrow columns it needs.
-            since = min(window.since for window in windows)
-            run.events = scratch.keep(
-                shard_window(run.events, since, run_date).select(*REPORT_COLUMNS)
-            )
+            window = shard_window(run.events, min(first_days), run_date)
+            run.events = scratch.keep(window.select(*REPORT_COLUMNS))
         while pending:
             waiting = [r for r in pending if any(source in pending for source in r.reads)]
             ready = [report for report in pending if report not in waiting]
@@ -125,7 +123,3 @@ def open_reports(spark: SparkSession, data_dir: str, output_dir: str) -> None:
     run = ReportRun(spark, data_dir, output_dir=output_dir)
     for report in REPORTS:
         run.read(report).createOrReplaceTempView(report.name)
-
-
-def _sources(reports: Sequence[Report], kind: type) -> list:
-    return [source for report in reports for source in report.reads if isinstance(source, kind)]

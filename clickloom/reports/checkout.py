@@ -73,11 +73,9 @@ def recovery_by_first_error(events: DataFrame) -> DataFrame:
     )
 
 
-CHECKOUT_ERROR_SESSIONS = Report(
-    "checkout_error_sessions", checkout_outcomes, (Events(since=dt.date(2025, 9, 15)),)
-)
+CHECKOUT_ERROR_SESSIONS = Report("checkout_error_sessions", checkout_outcomes, (Events.ANY_HOST,))
 CHECKOUT_ERROR_RECOVERY = Report(
-    "checkout_error_recovery", recovery_by_first_error, (Events(since=dt.date(2025, 5, 1)),)
+    "checkout_error_recovery", recovery_by_first_error, (Events.ANY_HOST,)
 )
 
 

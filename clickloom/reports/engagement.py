@@ -78,9 +78,8 @@ def engagement_rows(
     return repeat_rows(combinations, F.col("copies")).drop("copies", "copy_number")
 
 
-ITEM_EVENTS = Events(since=dt.date(2025, 5, 1))
-ITEM_VIEW_ROWS = Report("item_view_rows", viewed_items, (ITEM_EVENTS,))
-ITEM_CART_SOURCE_ROWS = Report("item_cart_source_rows", items_with_source, (ITEM_EVENTS,))
+ITEM_VIEW_ROWS = Report("item_view_rows", viewed_items, (Events.ANY_HOST,))
+ITEM_CART_SOURCE_ROWS = Report("item_cart_source_rows", items_with_source, (Events.ANY_HOST,))
 ITEM_ENGAGEMENT = Report(
     "item_engagement",
     engagement_rows,

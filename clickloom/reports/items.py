@@ -102,13 +102,9 @@ def units_by_source(events: DataFrame) -> DataFrame:
     )
 
 
-ITEM_SOURCE_BY_MARKET = Report(
-    "item_source_by_market", sessions_by_source, (Events(since=dt.date(2025, 8, 9)),)
-)
+ITEM_SOURCE_BY_MARKET = Report("item_source_by_market", sessions_by_source, (Events.ANY_HOST,))
 ITEM_CART_SESSIONS_BY_SOURCE = Report(
-    "item_cart_sessions_by_source",
-    cart_sessions_by_known_source,
-    (Events(since=dt.date(2025, 8, 5)),),
+    "item_cart_sessions_by_source", cart_sessions_by_known_source, (Events.ANY_HOST,)
 )
 ITEM_METRICS_WITH_CART_SOURCE = Report(
     "item_metrics_with_cart_source",
@@ -117,7 +113,7 @@ ITEM_METRICS_WITH_CART_SOURCE = Report(
     is_view=True,
 )
 ITEM_PERFORMANCE_BY_SOURCE = Report(
-    "item_performance_by_source", units_by_source, (Events(since=dt.date(2025, 5, 1)),)
+    "item_performance_by_source", units_by_source, (Events.ANY_HOST,)
 )
 
 

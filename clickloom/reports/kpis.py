@@ -51,9 +51,8 @@ def searcher_kpis(events: DataFrame) -> DataFrame:
     return count_kpis(searcher_session_days(events))
 
 
-LIVE_EVENTS = Events(since=dt.date(2025, 1, 1), live_host_only=True)
-ALL_USERS_DAILY_KPIS = Report("all_users_daily_kpis", daily_kpis, (LIVE_EVENTS,))
-SEARCH_USERS_DAILY_KPIS = Report("search_users_daily_kpis", searcher_kpis, (LIVE_EVENTS,))
+ALL_USERS_DAILY_KPIS = Report("all_users_daily_kpis", daily_kpis, (Events.LIVE_SITE,))
+SEARCH_USERS_DAILY_KPIS = Report("search_users_daily_kpis", searcher_kpis, (Events.LIVE_SITE,))
 
 
 def all_users_daily_kpis(

@@ -54,18 +54,13 @@ def catalog_funnel(events: DataFrame) -> DataFrame:
     )
 
 
-SINCE = dt.date(2025, 1, 1)
 PRODUCT_PAGE_FUNNEL = Report(
-    "product_page_funnel",
-    partial(page_funnel, rule=is_product_address),
-    (Events(SINCE, live_host_only=True),),
+    "product_page_funnel", partial(page_funnel, rule=is_product_address), (Events.LIVE_SITE,)
 )
 CATEGORY_PAGE_FUNNEL = Report(
-    "category_page_funnel",
-    partial(page_funnel, rule=is_category_address),
-    (Events(SINCE, live_host_only=True),),
+    "category_page_funnel", partial(page_funnel, rule=is_category_address), (Events.LIVE_SITE,)
 )
-CATALOG_PAGE_FUNNEL = Report("catalog_page_funnel", catalog_funnel, (Events(SINCE),))
+CATALOG_PAGE_FUNNEL = Report("catalog_page_funnel", catalog_funnel, (Events.ANY_HOST,))
 
 
 def product_page_funnel(

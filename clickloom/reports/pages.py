@@ -84,10 +84,8 @@ def traffic_by_labelled_page(
     return labelled.select(*PAGE_CONTEXT, *PAGE_LABELS, *PAGE, *measures)
 
 
-ADD_TO_CART_BY_PAGE = Report(
-    "add_to_cart_by_page", cart_sessions_by_page, (Events(since=dt.date(2025, 8, 5)),)
-)
-PAGE_INPUTS = (Events(since=dt.date(2025, 12, 1)), "brand_rules", "category_rules")
+ADD_TO_CART_BY_PAGE = Report("add_to_cart_by_page", cart_sessions_by_page, (Events.ANY_HOST,))
+PAGE_INPUTS = (Events.ANY_HOST, "brand_rules", "category_rules")
 PAGE_PERFORMANCE = Report(
     "page_performance", partial(traffic_by_labelled_page, sku_source="item_id"), PAGE_INPUTS
 )

@@ -3,29 +3,29 @@
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
+from enum import Enum, auto
 from functools import cached_property
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.functions.events import on_host
-from clickloom.settings import DEFAULT_RUN_DATE, LIVE_HOST
+from clickloom.settings import DEFAULT_RUN_DATE, FIRST_DAYS, LIVE_HOST
 from clickloom.sources.folders import output_folder
 from clickloom.sources.inputs import read_events, read_input, shard_window
 from clickloom.sources.tables import VersionedTable
 
 
-@dataclass(frozen=True)
-class Events:
-    """The flattened events from `since` to the day before the run date."""
+class Events(Enum):
+    """The flattened events from a report's first day to the day before the run date."""
 
-    since: dt.date
-    live_host_only: bool = False
+    ANY_HOST = auto()
+    LIVE_SITE = auto()
 
 
 @dataclass(frozen=True)
 class Report:
-    """A named transform, and what to pass it: event windows, input tables or other reports."""
+    """A named transform, and what to pass it: events, input tables or other reports."""
 
     name: str
     transform: Callable[..., DataFrame]
@@ -58,7 +58,7 @@ class ReportRun:
 
     def build(self, report: Report) -> DataFrame:
         """The report's rows, not stored. The reports it reads must have been published."""
-        return report.transform(*map(self._input, report.reads))
+        return report.transform(*(self._input(report, source) for source in report.reads))
 
     def publish(self, report: Report) -> DataFrame:
         """Replace the report's table, or define its view, and return what readers now see."""
@@ -93,12 +93,12 @@ class ReportRun:
     def _table(self, report: Report) -> VersionedTable:
         return VersionedTable(self.output / report.name)
 
-    def _input(self, source: Events | Report | str) -> DataFrame:
+    def _input(self, report: Report, source: Events | Report | str) -> DataFrame:
         if isinstance(source, Report):
             return self.read(source)
         if isinstance(source, Events):
-            events = shard_window(self.events, source.since, self.run_date)
-            return events.where(on_host(self.host)) if source.live_host_only else events
+            events = shard_window(self.events, FIRST_DAYS[report.name], self.run_date)
+            return events.where(on_host(self.host)) if source is Events.LIVE_SITE else events
         return read_input(self.spark, self.data_dir, source)
 
 

@@ -95,9 +95,7 @@ def funnel_by_segment(events: DataFrame) -> DataFrame:
     )
 
 
-SEGMENTED_FUNNEL = Report(
-    "segmented_funnel", funnel_by_segment, (Events(since=dt.date(2025, 2, 1), live_host_only=True),)
-)
+SEGMENTED_FUNNEL = Report("segmented_funnel", funnel_by_segment, (Events.LIVE_SITE,))
 
 
 def segmented_funnel(

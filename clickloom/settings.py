@@ -7,6 +7,29 @@ LIVE_HOST = "www.shop.example.com"
 # Library calls never read the clock, so they repeat exactly. The command line passes today.
 DEFAULT_RUN_DATE = dt.date(2026, 2, 1)
 
+# The first day of the window of each report that reads events.
+FIRST_DAYS = {
+    "all_users_daily_kpis": dt.date(2025, 1, 1),
+    "search_users_daily_kpis": dt.date(2025, 1, 1),
+    "product_page_funnel": dt.date(2025, 1, 1),
+    "category_page_funnel": dt.date(2025, 1, 1),
+    "catalog_page_funnel": dt.date(2025, 1, 1),
+    "segmented_funnel": dt.date(2025, 2, 1),
+    "arpu_by_site_search": dt.date(2025, 3, 1),
+    "purchase_funnel_by_market": dt.date(2025, 4, 1),
+    "checkout_error_recovery": dt.date(2025, 5, 1),
+    "item_performance_by_source": dt.date(2025, 5, 1),
+    "item_view_rows": dt.date(2025, 5, 1),
+    "item_cart_source_rows": dt.date(2025, 5, 1),
+    "add_to_cart_by_page": dt.date(2025, 8, 5),
+    "item_cart_sessions_by_source": dt.date(2025, 8, 5),
+    "item_source_by_market": dt.date(2025, 8, 9),
+    "checkout_error_sessions": dt.date(2025, 9, 15),
+    "registration_funnel": dt.date(2025, 11, 20),
+    "page_performance": dt.date(2025, 12, 1),
+    "page_performance_param_sku": dt.date(2025, 12, 1),
+}
+
 USER = "user_pseudo_id"
 TIME = "event_timestamp"
 SESSION = (USER, "ga_session_id")
