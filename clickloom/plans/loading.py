@@ -64,7 +64,7 @@ def store_event_shards(
 
     A shard that is stored again replaces only itself. The table is named like the input, so
     `output_dir` can serve other jobs as their data folder. Their windows then skip whole shards,
-    and as files are sorted by event name, their filters on names skip most of the rest.
+    and as files are sorted by event name, their filters on names skip most of a large shard.
     """
     folder = output_folder(spark, output_dir) / "web_events.parquet"
     shards = PartitionedTable(folder, INPUT_SCHEMAS["web_events"], "table_suffix", ["event_name"])
