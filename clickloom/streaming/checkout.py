@@ -12,7 +12,7 @@ from clickloom.operators.timeline import join_first_after
 from clickloom.settings import SESSION, TIME, USER
 from clickloom.sources.folders import Folder, output_folder
 from clickloom.sources.tables import PartitionedTable
-from clickloom.streaming.live_table import LiveTable, read_event_stream, upserted
+from clickloom.streaming.live_table import SMALL_STATE, LiveTable, read_event_stream, upserted
 
 USER_BUCKETS = 16
 TIME_TO_PURCHASE = HOUR
@@ -42,7 +42,7 @@ def live_error_windows(events: DataFrame, folder: Folder) -> LiveTable:
         )
     )
     week = utc_week(F.unix_micros("window_start"))
-    return upserted(folder, windows, ["window_start", "market_id"], "week", week)
+    return upserted(folder, windows, ["window_start", "market_id"], "week", week, SMALL_STATE)
 
 
 def live_error_recovery(events: DataFrame, folder: Folder) -> LiveTable:

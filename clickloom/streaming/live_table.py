@@ -4,9 +4,10 @@ No stream has a watermark: events come up to days late, and none may be dropped.
 results come from Spark replaying an unfinished batch and from every update being repeatable.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -31,6 +32,13 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Every state partition is a store that commits each batch. State that grows only with the
+# calendar needs no more than this many, whatever the session's number of shuffle partitions.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
+
+# Streams that start from several threads must not take each other's options for the session's.
+_STARTING = threading.Lock()
+
 
 def read_event_stream(
     spark: SparkSession, data_dir: str, files_per_batch: int | None = None
@@ -53,7 +61,8 @@ class LiveTable:
 
     Spark computes every column of `stream`, so it should have only those in use. `condense`
     shrinks a batch before it is stored for `update`, which may then read it many times. `update`
-    also gets the batch's number, and must bear being run again for it.
+    also gets the batch's number, and must bear being run again for it. `options` are session
+    settings for the stream alone.
     """
 
     folder: Folder
@@ -61,6 +70,7 @@ class LiveTable:
     update: Callable[[DataFrame, int], None]
     read: Callable[[], DataFrame]
     condense: Callable[[DataFrame], DataFrame] | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or resume the stream, for example with `processingTime="5 minutes"`."""
@@ -69,7 +79,9 @@ class LiveTable:
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .foreachBatch(self._on_batch)
         )
-        with _unless_set(self.folder.spark, STATE_ON_DISK):
+        spark = self.folder.spark
+        state = {name: spark.conf.get(name, default) for name, default in STATE_ON_DISK.items()}
+        with _STARTING, _session_options(spark, {**state, **self.options}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
@@ -88,6 +100,7 @@ def upserted(
     keys: Sequence[str],
     partition_column: str,
     partition: Column,
+    options: Mapping[str, str] | None = None,
 ) -> LiveTable:
     """A table that mirrors a streaming aggregate. `partition` must follow from the keys.
 
@@ -100,17 +113,21 @@ def upserted(
         rows,
         update=lambda changed, _: table.upsert(changed, keys),
         read=lambda: table.read().drop(partition_column),
+        options=options or {},
     )
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Give unset options a value inside the block. A query keeps those it was started with."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+def _session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Set options inside the block only. A query keeps those that it was started with."""
+    before = {name: spark.conf.get(name, None) for name in options}
+    for name, value in options.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

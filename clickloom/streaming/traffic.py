@@ -11,7 +11,7 @@ from clickloom.settings import LIVE_HOST, TIME, USER
 from clickloom.sources.folders import Folder, output_folder, scratch_folder
 from clickloom.sources.inputs import read_input
 from clickloom.sources.tables import PartitionedTable
-from clickloom.streaming.live_table import LiveTable, read_event_stream, upserted
+from clickloom.streaming.live_table import SMALL_STATE, LiveTable, read_event_stream, upserted
 
 
 def live_daily_kpis(events: DataFrame, folder: Folder) -> LiveTable:
@@ -60,7 +60,8 @@ def live_category_traffic(
             F.count_if(named("add_to_cart")).alias("cart_additions"),
         )
     )
-    return upserted(folder, hours, keys, "week", utc_week(F.unix_micros("hour_start")))
+    week = utc_week(F.unix_micros("hour_start"))
+    return upserted(folder, hours, keys, "week", week, SMALL_STATE)
 
 
 def stream_daily_kpis(

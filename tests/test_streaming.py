@@ -12,6 +12,7 @@ from clickloom.sources.folders import Folder
 from clickloom.sources.tables import PartitionedTable
 from clickloom.streaming.checkout import (
     live_error_recovery,
+    live_error_windows,
     stream_cart_to_purchase,
     stream_error_recovery,
 )
@@ -102,6 +103,16 @@ def test_a_live_table_can_run_continuously_and_leaves_the_session_as_it_was(spar
     assert [spark.conf.get(name, None) for name in STATE_ON_DISK] == [None, None]
 
 
+def test_small_state_is_not_scattered_over_all_partitions(spark, arrive, output, configured):
+    data = arrive([event("purchase")])
+    with configured({"spark.sql.shuffle.partitions": "500"}):
+        live = live_error_windows(read_event_stream(spark, data), Folder(spark, output))
+        query = live.start(availableNow=True)
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 8
+
+
 def test_a_file_that_arrives_with_an_old_modification_time_still_counts(spark, arrive, output):
     data = arrive([event(user="u", error_id="checkout")])
     stream_error_recovery(spark, data, output)
