@@ -16,6 +16,9 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 NUMBER_TEXT = {BIGINT: r"^-?\d+\z", DOUBLE: r"^-?\d+(\.\d+)?([eE][-+]?\d+)?\z"}
 DATE_TEXT = r"^(?!0000)(\d{4})(\d\d)(\d\d)\z"
 
+# The parser forgives damage inside the fields it is asked for, so no event may have this one.
+CLOSING_FIELD = "_clickloom_end_of_line"
+
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Add to each `line_text` the event's nested columns and a `status`.
@@ -53,11 +56,11 @@ def _is_one_object(text: Column) -> Column:
     The parser stops at the end of the first value. To make it read on, the text is put in a list
     before a closing element, which holds the text's own hash so that no text can imitate it.
     """
-    closing = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"closing":'), closing, F.lit("}]"))
-    parsed = F.from_json(wrapped, "array<struct<closing:string>>", STRICT_JSON)
-    opens_object = text.rlike(r"^\s*\{")
-    return F.coalesce(opens_object & (F.get(parsed, 1)["closing"] == closing), F.lit(False))
+    own_hash = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{CLOSING_FIELD}":'), own_hash, F.lit("}]"))
+    parsed = F.from_json(wrapped, f"array<struct<{CLOSING_FIELD}:string>>", STRICT_JSON)
+    is_closed = F.get(parsed, 1)[CLOSING_FIELD] == own_hash
+    return F.coalesce(text.rlike(r"^\s*\{") & is_closed, F.lit(False))
 
 
 def _untyped(kind: DataType) -> DataType:

@@ -39,6 +39,7 @@ LINES = {
     f"{{{GOOD}}},{{{GOOD}}}": "malformed",
     f'{{{GOOD},"items":[{{"price":NaN}}]}}': "malformed",
     f'{{"device":{{"web_info":tru}},{GOOD}}}': "malformed",
+    f'{{"closing":"x\t,{GOOD}}}': "malformed",
     "{'event_date':'20260110'}": "malformed",
     "{}": "bad_date",
     f'{{{GOOD},"event_date":"20250229"}}': "bad_date",
