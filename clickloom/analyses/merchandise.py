@@ -13,7 +13,7 @@ from clickloom.operators.joins import lookup
 from clickloom.operators.orders import ORDER, order_events, shared_orders
 from clickloom.operators.ranking import top_per_group
 from clickloom.operators.timeline import flag_followed
-from clickloom.settings import SESSION, TIME, USER
+from clickloom.settings import NOT_SET, SESSION, TIME, USER
 from clickloom.sources.folders import materialize
 from clickloom.sources.inputs import read_events
 
@@ -61,6 +61,27 @@ def cart_outcomes(events: DataFrame, within: int = WEEK) -> DataFrame:
     )
 
 
+def removals_by_source(events: DataFrame) -> DataFrame:
+    """Per lower-cased source, the items that sessions added from it, and later took out again."""
+    is_addition = named("add_to_cart")
+    hits = events.where(named("add_to_cart", "remove_from_cart") & has_session())
+    source = F.when(is_addition, F.coalesce(F.lower("add_to_cart_type"), F.lit(NOT_SET)))
+    changes = (
+        identified_items(hits, "add_to_cart_type")
+        .groupBy(*SESSION, "item_id", source.alias("add_to_cart_type"))
+        .agg(F.min(TIME).alias("added"), F.max(F.when(~is_addition, F.col(TIME))).alias("removed"))
+    )
+    # A session's item now has one row for each source, and one for all its removals.
+    last_removal = F.max("removed").over(Window.partitionBy(*SESSION, "item_id"))
+    return (
+        changes.withColumn("was_removed", last_removal > F.col("added"))
+        .dropna(subset="add_to_cart_type")
+        .groupBy("add_to_cart_type")
+        .agg(F.count("*").alias("carts"), F.count_if("was_removed").alias("removed"))
+        .withColumn("removal_rate", ratio("removed", "carts"))
+    )
+
+
 def most_added_items(events: DataFrame, limit: int = 10) -> DataFrame:
     """The items that most sessions added to the cart, per month and market however spelled."""
     hits = events.where(named("add_to_cart", "view_item") & has_session()).withColumns(
@@ -138,6 +159,11 @@ def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
     return cart_outcomes(read_events(spark, data_dir))
 
 
+def cart_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which add-to-cart sources bring additions that the session takes back."""
+    return removals_by_source(read_events(spark, data_dir))
+
+
 def top_items_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten items most often added to the cart in each market and month."""
     return most_added_items(read_events(spark, data_dir))

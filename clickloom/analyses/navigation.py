@@ -8,10 +8,11 @@ from clickloom.functions.numbers import ratio
 from clickloom.functions.urls import host_of, is_web_address, page_path
 from clickloom.operators.counting import roll_up, with_share
 from clickloom.operators.graphs import page_rank, shortest_paths
+from clickloom.operators.page_labels import with_category
 from clickloom.operators.timeline import with_next, with_previous
 from clickloom.settings import SESSION, TIME
 from clickloom.sources.folders import materialize
-from clickloom.sources.inputs import read_events
+from clickloom.sources.inputs import read_events, read_input
 
 HOME = "/"
 DIRECT = "(direct)"
@@ -71,6 +72,25 @@ def outcomes_by_referrer(events: DataFrame) -> DataFrame:
     )
 
 
+def attention_by_category(events: DataFrame, category_rules: DataFrame) -> DataFrame:
+    """The engagement time that sessions logged on each category's pages. Repeats count once."""
+    logged = F.col("engagement_time_msec")
+    reports = events.where((logged > 0) & has_session()).select(
+        *SESSION, TIME, logged, "page_location"
+    )
+    return (
+        with_category(reports, category_rules)
+        .drop("page_location")
+        .distinct()
+        .groupBy("master_category", "category_lookup")
+        .agg(
+            F.count_distinct(*SESSION).alias("sessions"),
+            (F.sum(logged) / 1000).alias("engaged_seconds"),
+        )
+        .withColumn("seconds_per_session", ratio("engaged_seconds", "sessions"))
+    )
+
+
 def transitions(events: DataFrame) -> DataFrame:
     """How often each path is followed by each other one, or by the session's end (null)."""
     moves = (
@@ -128,6 +148,13 @@ def referrer_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes_by_referrer(read_events(spark, data_dir))
 
 
+def category_engagement_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long sessions attend to the pages of each category."""
+    return attention_by_category(
+        read_events(spark, data_dir), read_input(spark, data_dir, "category_rules")
+    )
+
+
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where sessions go next from each page, exits included."""
     return transitions(read_events(spark, data_dir))

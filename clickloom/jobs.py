@@ -22,12 +22,14 @@ from clickloom.analyses.funnels import (
 from clickloom.analyses.journeys import top_session_journeys
 from clickloom.analyses.merchandise import (
     cart_abandonment,
+    cart_removals,
     items_bought_together,
     list_position_click_through,
     reorder_intervals,
     top_items_by_market,
 )
 from clickloom.analyses.navigation import (
+    category_engagement_time,
     click_depth,
     landing_page_performance,
     page_importance,
@@ -186,11 +188,13 @@ JOB_GROUPS = {
         top_session_journeys,
         list_position_click_through,
         cart_abandonment,
+        cart_removals,
         top_items_by_market,
         items_bought_together,
         reorder_intervals,
         landing_page_performance,
         referrer_conversion,
+        category_engagement_time,
         page_transitions,
         page_importance,
         click_depth,

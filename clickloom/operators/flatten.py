@@ -10,6 +10,7 @@ from clickloom.functions.times import shard_date
 # Column name, then the parameter's key and the value field in which the site logs it.
 EVENT_PARAMS: dict[str, tuple[str, ValueField]] = {
     "ga_session_id": ("ga_session_id", "int_value"),
+    "engagement_time_msec": ("engagement_time_msec", "int_value"),
     "market_id": ("market_id", "string_value"),
     "priority_region": ("priority_region", "string_value"),
     "page_location": ("page_location", "string_value"),

@@ -5,6 +5,7 @@ parameters AS (
         *,
         strptime(event_date, '%Y%m%d')::DATE AS date,
         list_filter(event_params, lambda p: p.key = 'ga_session_id')[1].value.int_value AS ga_session_id,
+        list_filter(event_params, lambda p: p.key = 'engagement_time_msec')[1].value.int_value AS engaged_msec,
         list_filter(event_params, lambda p: p.key = 'value')[1].value.double_value AS event_value,
         list_filter(event_params, lambda p: p.key = 'market_id')[1].value.string_value AS market_id,
         list_filter(event_params, lambda p: p.key = 'priority_region')[1].value.string_value AS priority_region,

@@ -20,6 +20,7 @@ NAMES = (
     "user_engagement",
     "view_search_results",
     "view_item_list",
+    "remove_from_cart",
     "view_cart",
     "begin_checkout",
     "add_payment_info",
@@ -115,6 +116,7 @@ class OddTables:
         values = {
             **EVENT_TEXTS,
             "ga_session_id": (*SESSIONS, *SESSIONS, "3"),
+            "engagement_time_msec": (-5, 0, 1, 2_500),
             "value": (10.1, 20.2, -30.3, 5),
             "error_id": ("checkout", "checkout", "Checkout", "login", ""),
         }
