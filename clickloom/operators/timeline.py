@@ -13,13 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clickloom.functions.times import MINUTE, floor_to
+from clickloom.functions.times import MINUTE, SECOND, floor_to
 from clickloom.operators.joins import lookup
 from clickloom.settings import TIME
 
 SLICE = "_slice"
 SLICE_WIDTH = 10 * MINUTE
 
+# A session option that replaces the width, for bursts too dense for it. Results stay the same.
+SLICE_SECONDS = "spark.clickloom.sliceSeconds"
+
 
 def sliced(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle rows by key and slice. Windows and summaries then all read this one shuffle.
@@ -28,7 +31,7 @@ def sliced(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     if SLICE in rows.columns:
         return rows
-    return rows.withColumn(SLICE, floor_to(TIME, SLICE_WIDTH)).repartition(*keys, SLICE)
+    return rows.withColumn(SLICE, floor_to(TIME, _slice_width(rows))).repartition(*keys, SLICE)
 
 
 def rows_before(keys: Sequence[str], *order: Column | str) -> WindowSpec:
@@ -90,7 +93,7 @@ def with_trailing_count(rows: DataFrame, keys: Sequence[str], span: int, name: s
     Rows near the end of a slice are lent to the next. The count is the difference of two running
     counts, since a sliding frame would recount the whole span for every row.
     """
-    width = max(SLICE_WIDTH, span)
+    width = max(_slice_width(rows), span)
     home, reached = floor_to(TIME, width), floor_to(F.col(TIME) + span, width)
     copies = rows.withColumn(SLICE, F.explode(F.sequence(home, reached, F.lit(width))))
     in_order = Window.partitionBy(*keys, SLICE).orderBy(TIME)
@@ -99,6 +102,11 @@ def with_trailing_count(rows: DataFrame, keys: Sequence[str], span: int, name: s
     return copies.withColumn(name, so_far - expired).where(F.col(SLICE) == home).drop(SLICE)
 
 
+def _slice_width(rows: DataFrame) -> int:
+    seconds = rows.sparkSession.conf.get(SLICE_SECONDS, None)
+    return int(seconds) * SECOND if seconds else SLICE_WIDTH
+
+
 def _with_nearest(
     rows: DataFrame,
     keys: Sequence[str],

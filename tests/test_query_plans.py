@@ -10,12 +10,13 @@ from clickloom.analyses.navigation import session_views
 from clickloom.functions.times import SECOND
 from clickloom.jobs import JOBS
 from clickloom.operators.joins import lookup
-from clickloom.operators.timeline import with_previous
+from clickloom.operators.timeline import SLICE_SECONDS, with_previous
 from clickloom.plans.loading import store_event_shards
 from clickloom.plans.refresh import REPORTS
 from clickloom.reports.run import ReportRun
 from clickloom.settings import SESSION, TIME
 from clickloom.sources.inputs import check_inputs, read_events
+from tests.compare import assert_as_stated
 from tests.failures import data_files
 from tests.plans import AS_IF_LARGE, executed_plan, plan_of
 
@@ -95,6 +96,22 @@ def test_the_timeline_of_a_single_key_is_spread_over_all_tasks(spark):
     assert largest_task_share(followers) < 0.25
 
 
+def test_narrower_slices_spread_a_burst(spark, configured):
+    rows = spark.range(100_000).selectExpr("string(id < 0) AS key", f"id * 5000 AS {TIME}")
+    with configured({SLICE_SECONDS: "1"}):
+        followers = with_previous(rows, ["key"], F.col(TIME), "previous").dropna()
+    assert largest_task_share(followers) < 0.25
+
+
+@pytest.mark.parametrize("seconds", ["1", "86400"])
+@pytest.mark.parametrize(
+    "job", ["cart_page_attribution", "seven_day_user_funnel", "robot_like_users"]
+)
+def test_the_slice_width_changes_no_result(spark, odd_dir, configured, job, seconds):
+    with configured({SLICE_SECONDS: seconds}):
+        assert_as_stated(JOBS[job](spark, odd_dir), job, odd_dir)
+
+
 def test_a_hot_key_is_split_even_against_a_freshly_aggregated_table(spark, configured):
     rows = spark.range(0, 200_000, 1, 8).selectExpr("if(id % 10 = 0, id, 0) AS key", "id")
     table = spark.range(1_000).groupBy((F.col("id") % 500).alias("key")).count()
