@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.operators.ranking import top_per_group
 from clickloom.sources.folders import Folder, scratch_folder
 from clickloom.sources.inputs import input_path
 
@@ -37,6 +38,15 @@ def whole_row(rows: DataFrame) -> Column:
     return F.struct(rows["*"]).alias("row")
 
 
+def first_rows(keyed: DataFrame, *keys: str) -> DataFrame:
+    """Of the documents in `row` with equal keys, the one with the least id; null ids come last.
+
+    Spark picks in every task before it shuffles, so any number of them may share a key.
+    """
+    order = [F.col("row.doc_id").asc_nulls_last(), F.to_json(F.col("row").dropFields("text"))]
+    return top_per_group(keyed, keys, order, 1, "rank").drop("rank")
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Folder]:
     """A scratch folder for a job of many steps, each of which frees its shuffle files at once.
