@@ -1,7 +1,8 @@
 """Each market's daily sessions for the next two weeks: a recent level times a weekly rhythm.
 
 The rhythm of a small market leans on that of the whole site. How fast the level forgets is
-chosen by forecasting the last two weeks of the history.
+chosen by forecasting the last two weeks of the history. Every day of the history counts, the
+older the less.
 """
 
 import datetime as dt
@@ -20,10 +21,10 @@ from clickloom.sources.inputs import read_events
 
 FORECAST_FROM = dt.date(2026, 1, 19)
 HORIZON_DAYS = 14
-HISTORY_DAYS = 56
 
 # The days after which a day's weight in the level may have halved.
 HALF_LIVES = (4, 7, 14, 28)
+RHYTHM_HALF_LIFE = 28
 
 # In a market's rhythm, the site's counts as much as this many of its own sessions per weekday.
 SITE_RHYTHM_WEIGHT = 200
@@ -42,22 +43,25 @@ def daily_sessions(events: DataFrame) -> DataFrame:
 def forecasts_from(daily: DataFrame, origin: dt.date, half_lives: Sequence[int]) -> DataFrame:
     """For each half-life, the forecasts of the days from `origin`, made from the days before."""
     age, sessions = F.datediff(F.lit(origin), "date"), F.col("actual_sessions")
-    first = F.greatest(F.min("date"), F.lit(origin - dt.timedelta(days=HISTORY_DAYS)))
     last = F.lit(origin + dt.timedelta(days=HORIZON_DAYS - 1))
     days = (
         daily.where(age > 0)
         .groupBy("market_id")
-        .agg(F.explode(F.sequence(first, last)).alias("date"))
+        .agg(F.explode(F.sequence(F.min("date"), last)).alias("date"))
         .join(daily, ["market_id", "date"], "left")
         .fillna({"actual_sessions": 0})
         .withColumns({"weekday": F.weekday("date"), "seen": F.when(age > 0, sessions)})
     )
-    site_rhythm = days.groupBy("weekday").agg(F.avg("seen").alias("site_mean"))
-    site_factor = F.coalesce(ratio("site_mean", days.select(F.avg("seen")).scalar()), F.lit(1))
+    recency = F.when(age > 0, F.pow(0.5, age / RHYTHM_HALF_LIFE))
+    traffic, exposure = F.sum(recency * F.col("seen")), F.sum(recency)
+    mean = ratio(traffic, exposure)
+    site_rhythm = days.groupBy("weekday").agg(mean.alias("site_mean"))
+    site_factor = F.coalesce(ratio("site_mean", days.select(mean).scalar()), F.lit(1))
 
     market, weekday = Window.partitionBy("market_id"), Window.partitionBy("market_id", "weekday")
-    observed = F.coalesce(F.sum("seen").over(weekday), F.lit(0))
-    if_even = F.count("seen").over(weekday) * F.avg("seen").over(market)
+    observed = F.coalesce(traffic.over(weekday), F.lit(0))
+    share = F.coalesce(ratio(exposure.over(weekday), exposure.over(market)), F.lit(0))
+    if_even = share * traffic.over(market)
     factor = (observed + SITE_RHYTHM_WEIGHT * F.col("site_factor")) / (if_even + SITE_RHYTHM_WEIGHT)
 
     fitted = Window.partitionBy("market_id", "half_life")

@@ -9,7 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import utc_midnight
-from clickloom.models.forecast import FORECAST_FROM, forecast_daily_sessions, session_forecasts
+from clickloom.models.forecast import (
+    FORECAST_FROM,
+    forecast_daily_sessions,
+    forecasts_from,
+    session_forecasts,
+)
 from clickloom.models.purchase import (
     SPLIT_DATE,
     cart_conversion_model,
@@ -186,3 +191,15 @@ def test_forecasts_beat_the_recent_daily_mean(spark, large_dir):
         error += abs(forecast - actual)
         baseline += abs(sum(sessions[market, day] for day in recent) / 28 - actual)
     assert error <= 0.7 * baseline
+
+
+def test_a_day_long_past_still_counts_in_the_forecast(spark):
+    def forecast(old_sessions):
+        daily = spark.range(1, 121).select(
+            F.lit("US").alias("market_id"),
+            F.date_sub(F.lit(FORECAST_FROM), F.col("id").cast("int")).alias("date"),
+            F.when(F.col("id") == 100, old_sessions).otherwise(50).alias("actual_sessions"),
+        )
+        return rows_of(forecasts_from(daily, FORECAST_FROM, [7]))
+
+    assert forecast(50) != forecast(500)
