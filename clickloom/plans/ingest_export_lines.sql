@@ -4,7 +4,9 @@ WITH parsed AS (
         try_cast(line_text AS JSON) AS doc,
         try_strptime(regexp_extract(doc ->> 'event_date', '^\d{8}$'), '%Y%m%d')::DATE AS event_date,
         try_cast(regexp_extract(doc ->> 'event_timestamp', '^-?\d+$') AS BIGINT) AS event_timestamp,
-        nullif(doc ->> 'event_name', '') AS event_name,
+        if(
+            json_type(doc, '$.event_name') IN ('OBJECT', 'ARRAY'), NULL, nullif(doc ->> 'event_name', '')
+        ) AS event_name,
         json_extract(doc, '$.event_params[*]') AS params,
         CASE
             WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'malformed'

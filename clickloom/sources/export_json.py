@@ -1,12 +1,13 @@
 """Reading export files, in which each line is one event as a JSON object.
 
 The exporter quotes most integers, which Spark's JSON reader rejects for a numeric field. So
-every plain field is first read as a variant, and then given its declared type if it fits.
+every plain field is first read as a variant, and then given its declared type if it fits. The
+elements of a list are read one by one, so that a damaged one doesn't take the others with it.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType, VariantType
 
 from clickloom.sources.schemas import BIGINT, DOUBLE, EVENT_FIELDS, record
 
@@ -24,14 +25,14 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Add to each `line_text` the event's nested columns and a `status`.
 
     The status is the first that applies of `malformed`, `bad_date`, `bad_timestamp` and
-    `no_name`, else `ok`. Unknown fields are ignored, and any other field that doesn't fit its
-    type is null.
+    `no_name`, else `ok`. Unknown fields are ignored, and any other field or list element that
+    doesn't fit its type is null.
     """
     declared = record(**EVENT_FIELDS)
     raw = F.col("raw")
     fields = {field.name: _typed(raw[field.name], field.dataType) for field in declared}
     # A date or a name without its quotes still identifies the event.
-    fields |= {name: raw[name].cast("string") for name in ("event_date", "event_name")}
+    fields |= {name: _scalar_text(raw[name]) for name in ("event_date", "event_name")}
 
     date = F.col("event_date")
     real_date = F.regexp_replace(date, DATE_TEXT, "$1-$2-$3").try_cast("date").isNotNull()
@@ -63,11 +64,19 @@ def _is_one_object(text: Column) -> Column:
     return F.coalesce(text.rlike(r"^\s*\{") & is_closed, F.lit(False))
 
 
+def _scalar_text(value: Column) -> Column:
+    return F.when(~F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)"), value.cast("string"))
+
+
+def _object(text: Column, kind: DataType) -> Column:
+    return F.when(text.startswith("{"), F.from_json(text, _untyped(kind), STRICT_JSON))
+
+
 def _untyped(kind: DataType) -> DataType:
     if isinstance(kind, StructType):
         return record(**{field.name: _untyped(field.dataType) for field in kind})
     if isinstance(kind, ArrayType):
-        return ArrayType(_untyped(kind.elementType))
+        return ArrayType(StringType())
     return VariantType()
 
 
@@ -76,7 +85,8 @@ def _typed(value: Column, kind: DataType) -> Column:
         fields = (_typed(value[field.name], field.dataType).alias(field.name) for field in kind)
         return F.when(value.isNotNull(), F.struct(*fields))
     if isinstance(kind, ArrayType):
-        return F.transform(value, lambda element: _typed(element, kind.elementType))
+        elements = F.transform(value, lambda text: _object(text, kind.elementType))
+        return F.transform(elements, lambda element: _typed(element, kind.elementType))
     text = value.cast("string")
     if kind in NUMBER_TEXT:
         return F.when(text.rlike(NUMBER_TEXT[kind]), text.try_cast(kind))
