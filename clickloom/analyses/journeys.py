@@ -1,19 +1,23 @@
 """The routes that sessions take through the sections of the site."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom.analyses.navigation import session_views
 from clickloom.functions.events import named
 from clickloom.functions.urls import section
 from clickloom.operators.joins import flag_members, lookup, only_members
-from clickloom.operators.timeline import with_previous
+from clickloom.operators.ranking import top_per_group
+from clickloom.operators.timeline import SLICE, sliced, with_previous
 from clickloom.settings import SESSION, TIME
 from clickloom.sources.folders import materialize
 from clickloom.sources.inputs import read_events
 
 # Journeys of more steps than this are only spelled out if they could be among the most common.
-LONG_JOURNEY = 1_000
+# Spark cuts a group to its first rows before the shuffle only for limits of up to 1,000.
+LONG_JOURNEY = 999
+
+STEP = (TIME, "path", "section")
 
 
 def section_views(events: DataFrame) -> DataFrame:
@@ -39,18 +43,14 @@ def common_journeys(
     """The most common whole journeys, ties going to the least text, with their purchases.
 
     An automated session can have millions of steps, too many to gather in one row for nothing.
-    Equal journeys are equally long, so a long one is only spelled out if enough sessions have
-    its length to match the last of the leading short journeys. The result is exact.
+    A long journey is therefore only spelled out if `_contenders` can't rule it out, and then
+    from the texts of its time slices. The result is exact.
     """
     steps = materialize(journey_steps(events))
     purchases = events.where(named("purchase"))
     order = [F.desc("sessions"), "journey"]
 
-    def leaders(chosen: DataFrame) -> DataFrame:
-        in_order = F.sort_array(F.collect_list(F.struct(TIME, "path", "section")))
-        journeys = chosen.groupBy(*SESSION).agg(
-            F.array_join(in_order["section"], ">").alias("journey")
-        )
+    def leaders(journeys: DataFrame) -> DataFrame:
         return (
             flag_members(journeys, purchases, SESSION, "purchased")
             .groupBy("journey")
@@ -59,18 +59,19 @@ def common_journeys(
             .limit(limit)
         )
 
-    long_sessions = (
+    long_sessions = materialize(
         steps.groupBy(*SESSION)
         .agg(F.count("*").alias("length"))
         .where(F.col("length") > long_journey)
     )
-    best = materialize(leaders(lookup(steps, long_sessions, SESSION, "left_anti")))
+    short_steps = lookup(steps, long_sessions, SESSION, "left_anti")
+    best = materialize(leaders(short_steps.groupBy(*SESSION).agg(_spelled(*STEP))))
 
-    needed = best.select(F.when(F.count("*") == limit, F.min("sessions")).otherwise(1)).scalar()
-    lengths = long_sessions.groupBy("length").count().where(F.col("count") >= needed)
-    if not lengths.isEmpty():
-        contenders = only_members(long_sessions, lengths, ["length"])
-        best = best.union(leaders(only_members(steps, contenders, SESSION)))
+    if not long_sessions.isEmpty():
+        long_steps = lookup(steps, long_sessions, SESSION, "inner")
+        chosen = only_members(steps, _contenders(long_steps, best, limit, long_journey), SESSION)
+        parts = sliced(chosen, SESSION).groupBy(*SESSION, SLICE).agg(_spelled(*STEP))
+        best = best.union(leaders(parts.groupBy(*SESSION).agg(_spelled(SLICE, "journey"))))
 
     rank = F.row_number().over(Window.orderBy(*order)).alias("journey_rank")
     return best.orderBy(*order).limit(limit).select(rank, "*")
@@ -79,3 +80,28 @@ def common_journeys(
 def top_session_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 100 most common routes through the site's sections, and how often they buy."""
     return common_journeys(read_events(spark, data_dir))
+
+
+def _spelled(*columns: str) -> Column:
+    """A group's texts in the last column, joined in the order of all the columns."""
+    in_order = F.sort_array(F.collect_list(F.struct(*columns)))
+    return F.array_join(in_order[columns[-1]], ">").alias("journey")
+
+
+def _contenders(long_steps: DataFrame, best: DataFrame, limit: int, long_journey: int) -> DataFrame:
+    """The long sessions whose journey could be among the leaders, judged by its opening steps.
+
+    An opening is longer than any short journey, and so sorts against them as the whole would. A
+    journey has at least one session, and at most those that share its opening and its length.
+    """
+    openings = (
+        top_per_group(long_steps, SESSION, STEP, long_journey + 1, "step")
+        .groupBy(*SESSION, "length")
+        .agg(_spelled(*STEP))
+    )
+    alike = openings.groupBy("journey", "length").count()
+    certain = best.select("sessions", "journey").union(alike.select(F.lit(1), "journey"))
+    places = certain.select(F.struct(-F.col("sessions"), "journey").alias("place"))
+    last = places.orderBy("place").limit(limit).select(F.max("place")).scalar()
+    hopeful = alike.where(F.struct(-F.col("count"), "journey") <= last)
+    return only_members(openings, hopeful, ["journey", "length"])

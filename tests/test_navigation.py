@@ -11,6 +11,7 @@ from clickloom.analyses.attribution import markov_section_attribution, section_c
 from clickloom.analyses.journeys import common_journeys
 from clickloom.analyses.navigation import click_depth, depths_from_home, page_importance
 from clickloom.operators.graphs import connected_components
+from clickloom.operators.timeline import sliced
 from clickloom.sources.inputs import read_events
 from tests.compare import assert_as_stated, bag, rows_of, stated
 from tests.rows import SITE, event, flat_events
@@ -128,3 +129,18 @@ def test_a_common_long_journey_beats_short_ones(spark):
     rows = [row for n, kind in enumerate("aabbbc") for row in visit(paths[kind], user=str(n))]
     journeys = common_journeys(flat_events(spark, rows), limit=1, long_journey=2)
     assert rows_of(journeys) == bag([(1, "search>cart>search>cart", 3, 0)])
+
+
+def test_a_long_session_that_misses_the_top_is_never_gathered(spark, monkeypatch):
+    gathered = []
+
+    def recording(steps, keys):
+        gathered.extend(row[0] for row in steps.select(*keys).distinct().collect())
+        return sliced(steps, keys)
+
+    monkeypatch.setattr("clickloom.analyses.journeys.sliced", recording)
+    paths = {"a": ["/cart/"], "b": ["/cart/", "/search/"] * 2, "c": ["/search/", "/cart/"] * 50}
+    rows = [row for user, own in paths.items() for row in visit(own, user=user)]
+    journeys = common_journeys(flat_events(spark, rows), limit=2, long_journey=2)
+    assert rows_of(journeys) == bag([(1, "cart", 1, 0), (2, "cart>search>cart>search", 1, 0)])
+    assert gathered == ["b"]
