@@ -40,6 +40,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in files.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes of all files here."""
+        files, path = _hadoop_path(self)
+        return files.getContentSummary(path).getLength()
+
     def mark(self, name: str) -> None:
         """Leave an empty file, which records that a step is finished."""
         files, path = _hadoop_path(self / name)

@@ -1,22 +1,26 @@
-"""The two ways in which jobs store Parquet tables: replaced whole, or partition by partition.
+"""The ways in which jobs store tables: replaced whole, partition by partition, or key by key.
 
-Both expect one writer per table, or per partition, at a time.
+All expect one writer per table, or per partition, at a time.
 """
 
 import re
 import secrets
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickloom.operators.joins import lookup
+from clickloom.operators.joins import lookup, only_members
 from clickloom.sources.folders import Folder, staging_folder
 
 COMPLETE = "_SUCCESS"
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 RECOVERED = "_RECOVERED"
 VERSION_NAME = re.compile(r"v(\d{8})-(.*)")
+LAYER_NAME = re.compile(r"writes-(\d+)-(\d+)-\w+")
 
 
 @dataclass(frozen=True)
@@ -31,9 +35,19 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, label: str = "full") -> DataFrame:
         """Make `rows` the table and return them as stored. `label` says which run wrote them."""
+        return _write_complete(rows, self.next_version(label))
+
+    def next_version(self, label: str) -> Folder:
+        """A new folder that becomes the table once Spark has marked a write to it as complete."""
         versions = self._versions()
         number = int(versions[0][1]) + 1 if versions else 1
-        return _write_complete(rows, self.folder / f"v{number:08d}-{label}")
+        return self.folder / f"v{number:08d}-{label}"
+
+    def superseded(self, keep: int = 1) -> list[str]:
+        """The folders before the newest `keep` complete versions, for the storage to expire."""
+        folders = [self.folder / version[0] for version in self._versions()]
+        kept = [n for n, folder in enumerate(folders) if _is_complete(folder)][: max(keep, 1)]
+        return [folder.path for folder in folders[kept[-1] + 1 :]] if kept else []
 
     def label(self) -> str | None:
         """The label of the current version; None if the table was never written."""
@@ -180,11 +194,87 @@ class PartitionedTable:
         return ordered.write.partitionBy(self.partition_column)
 
 
+class _Layer(NamedTuple):
+    first: int
+    last: int
+    folder: Folder
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table whose upserts write only their own rows, however the keys are scattered.
+
+    Each upsert is a numbered write, complete or without effect, and a key has the rows of the
+    last write that names it. Writes are merged once they rival the layer below them in size, so
+    the layers stay few and a row is rewritten only a logarithmic number of times.
+    """
+
+    folder: Folder
+    schema: StructType | str
+    keys: Sequence[str]
+    sorted_by: Sequence[str] = ()
+
+    def writes(self) -> int:
+        """How many upserts have taken effect."""
+        return next((layer.last for layer in self._layers()), 0)
+
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """All rows, or those that match `among`, whose columns are some of the keys."""
+        if not (layers := self._layers()):
+            return self.folder.spark.createDataFrame([], self.schema).limit(0)
+        return self._latest(layers, among).where("NOT _removed").drop("_write", "_removed")
+
+    def upsert(self, rows: DataFrame, outdated: DataFrame | None = None) -> None:
+        """Store `rows` in place of all those with their keys, and drop the `outdated` keys."""
+        self._compact()
+        number, rows = self.writes() + 1, rows.withColumn("_removed", F.lit(False))
+        if outdated is not None:
+            removals = outdated.select(*self.keys, F.lit(True).alias("_removed"))
+            rows = rows.unionByName(removals, allowMissingColumns=True)
+        self._write(rows.withColumn("_write", F.lit(number).cast("bigint")), number, number)
+
+    def _compact(self) -> None:
+        layers, merged, size = self._layers(), [], 0
+        for layer in layers:
+            if merged and layer.folder.size() > 2 * size:
+                break
+            merged.append(layer)
+            size += layer.folder.size()
+        if len(merged) > 1:
+            rows = self._latest(merged)
+            rows = rows.where("NOT _removed") if merged == layers else rows
+            self._write(rows, merged[-1].first, merged[0].last)
+
+    def _layers(self) -> list[_Layer]:
+        """The complete layers that no merge has replaced, newest first."""
+        names = filter(None, map(LAYER_NAME.fullmatch, self.folder.names()))
+        found = (_Layer(int(name[1]), int(name[2]), self.folder / name[0]) for name in names)
+        layers = []
+        for layer in sorted(found, key=lambda layer: (-layer.last, layer.first)):
+            if (not layers or layer.last < layers[-1].first) and _is_complete(layer.folder):
+                layers.append(layer)
+        return layers
+
+    def _latest(self, layers: Sequence[_Layer], among: DataFrame | None = None) -> DataFrame:
+        def rows_of(some: Sequence[_Layer]) -> DataFrame:
+            rows = self.folder.spark.read.parquet(*(layer.folder.path for layer in some))
+            return rows if among is None else only_members(rows, among, among.columns)
+
+        if len(layers) == 1:
+            return rows_of(layers)
+        newest = rows_of(layers[:-1]).groupBy(*self.keys).agg(F.max("_write").alias("_newest"))
+        rows = lookup(rows_of(layers), newest, self.keys)
+        return rows.where("_newest IS NULL OR _newest = _write").drop("_newest")
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        arranged = rows.orderBy(*self.sorted_by) if self.sorted_by else rows.hint("rebalance")
+        _write_complete(arranged, self.folder.unique_child(f"writes-{first}-{last}"))
+
+
 def _is_complete(folder: Folder) -> bool:
     return (folder / COMPLETE).exists()
 
 
 def _write_complete(rows: DataFrame, folder: Folder) -> DataFrame:
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(folder.path)
+    rows.write.options(**MARK_COMPLETE).parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)

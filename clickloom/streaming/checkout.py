@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.events import has_session, has_user, named
 from clickloom.functions.numbers import ratio
-from clickloom.functions.times import HOUR, utc_week
+from clickloom.functions.times import HOUR, floor_to, utc_date, utc_week
+from clickloom.operators.joins import only_members
 from clickloom.operators.timeline import join_first_after
 from clickloom.settings import SESSION, TIME, USER
-from clickloom.sources.folders import Folder, output_folder
-from clickloom.sources.tables import PartitionedTable
+from clickloom.sources.folders import Folder, output_folder, scratch_folder
+from clickloom.sources.tables import KeyedTable, PartitionedTable
 from clickloom.streaming.live_table import SMALL_STATE, LiveTable, read_event_stream, upserted
 
-USER_BUCKETS = 16
 TIME_TO_PURCHASE = HOUR
 
 CART_OUTCOMES = f"""
     {USER} string, ga_session_id bigint, cart_timestamp bigint, purchase_timestamp bigint,
-    abandoned boolean, week date
+    abandoned boolean
 """
 
 
@@ -66,7 +66,8 @@ def live_error_recovery(events: DataFrame, folder: Folder) -> LiveTable:
         bought_after("first_error_timestamp").alias("recovered"),
         (~bought_after("last_error_timestamp")).alias("still_blocked"),
     )
-    return upserted(folder, affected, [USER], "bucket", F.pmod(F.xxhash64(USER), USER_BUCKETS))
+    table = KeyedTable(folder / "table", affected.schema, [USER])
+    return LiveTable(folder, affected, lambda changed, _: table.upsert(changed), table.read)
 
 
 def match_additions(additions: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -82,36 +83,37 @@ def match_additions(additions: DataFrame, purchases: DataFrame) -> DataFrame:
 
 
 def live_cart_outcomes(events: DataFrame, folder: Folder) -> LiveTable:
-    """Log additions and purchases, and match anew the weeks that a batch can affect.
+    """Log additions and purchases, and match anew the additions that a batch can affect.
 
     A join of two streams could only report an addition as abandoned by giving up on late
     purchases. Matching from the log lets a purchase of any lateness correct its additions.
     """
     is_purchase = F.col("is_purchase")
     steps = events.where(named("add_to_cart", "purchase") & has_session()).select(
-        *SESSION, TIME, named("purchase").alias("is_purchase"), utc_week(TIME).alias("week")
+        *SESSION, TIME, named("purchase").alias("is_purchase"), utc_date(TIME).alias("day")
     )
-    log = PartitionedTable(folder / "steps", steps.schema, "week")
-    outcomes = PartitionedTable(folder / "table", CART_OUTCOMES, "week")
+    log = PartitionedTable(folder / "steps", steps.schema, "day")
+    outcomes = KeyedTable(folder / "table", CART_OUTCOMES, [*SESSION, "cart_timestamp"])
+    hour = floor_to(TIME, TIME_TO_PURCHASE)
+
+    def near(rows: DataFrame, batch: DataFrame, *shifts: int) -> DataFrame:
+        """The rows that lie so many clock hours from an event of their session in the batch."""
+        hours = F.explode(F.array(*(hour + shift * TIME_TO_PURCHASE for shift in shifts)))
+        reach = batch.withColumn("hour", hours)
+        return only_members(rows.withColumn("hour", hour), reach, [*SESSION, "hour"]).drop("hour")
 
     def update(batch: DataFrame, _: int) -> None:
-        log.append_new(batch, batch.columns)
-        reach = F.array("week", utc_week(F.col(TIME) - TIME_TO_PURCHASE))
-        weeks = outcomes.partitions_of(batch.select(F.explode(reach).alias("week")))
-        logged = log.read(weeks | {week + dt.timedelta(weeks=1) for week in weeks})
-        matched = match_additions(
-            logged.where(~is_purchase & F.col("week").isin(list(weeks))).select(*SESSION, TIME),
-            logged.where(is_purchase).select(*SESSION, TIME),
-        )
-        outcomes.replace_partitions(matched.withColumn("week", utc_week("cart_timestamp")))
-
-    return LiveTable(
-        folder,
-        steps,
-        condense=lambda batch: batch.distinct(),
-        update=update,
-        read=lambda: outcomes.read().drop("week"),
-    )
+        days = {day + dt.timedelta(days=n) for day in log.partitions_of(batch) for n in (-1, 0, 1)}
+        with scratch_folder(folder.spark) as scratch:
+            logged = scratch.keep(near(log.read(days), batch, -1, 0, 1))
+            new = scratch.keep(batch.subtract(logged))
+            log.append(new)
+            known = logged.union(new)
+            additions = near(known.where(~is_purchase), batch, -1, 0).select(*SESSION, TIME)
+            purchases = known.where(is_purchase).select(*SESSION, TIME)
+            outcomes.upsert(match_additions(additions, purchases))
+
+    return LiveTable(folder, steps, update, outcomes.read, condense=lambda batch: batch.distinct())
 
 
 def stream_checkout_error_windows(

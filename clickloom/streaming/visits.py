@@ -2,35 +2,33 @@
 
 Spark's session windows must drop late events to ever emit a visit, and hold a user's visit in
 one task. Here the stored visits are the state: a batch reopens those it can reach, and they
-are merged with its events like any other spans. Tables are split by the week in which a visit
-ends, so a batch reads no week before its earliest event.
+are merged with its events like any other spans. Only those visits are written. Files are in
+order of time, so a batch skips those that are far from the days of its events.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.events import has_user, step_flags, valid_transaction
-from clickloom.functions.times import utc_week
+from clickloom.functions.times import DAY, floor_to
 from clickloom.operators.counting import roll_up
 from clickloom.operators.joins import lookup
 from clickloom.operators.visits import LONGEST_PAUSE, assign_visits, slot_of
 from clickloom.settings import TIME, USER
-from clickloom.sources.folders import Folder, output_folder
-from clickloom.sources.tables import PartitionedTable, VersionedTable
+from clickloom.sources.folders import Folder, output_folder, scratch_folder
+from clickloom.sources.tables import KeyedTable
 from clickloom.streaming.live_table import LiveTable, read_event_stream
 
 STEPS = ("add_to_cart", "begin_checkout")
 VISIT_KEY = (USER, "first_timestamp")
-VISIT_COLUMNS = f"""
+
+# Distinct orders can't be added up when visits join. So beside its own row, a visit has one
+# without events for each `transaction_id`.
+VISITS = f"""
     {USER} string, first_timestamp bigint, last_timestamp bigint, events bigint,
-    has_add_to_cart boolean, has_begin_checkout boolean
+    has_add_to_cart boolean, has_begin_checkout boolean, transactions bigint, transaction_id string
 """
 
-# Distinct orders can't be added up when visits join. So a visit is also stored in parts: one
-# for the events of each order number, and one for all others.
-PARTS = f"{VISIT_COLUMNS}, transaction_id string, week date"
-VISITS = f"{VISIT_COLUMNS}, transactions bigint, week date"
-
 
 def _added_up(parts: DataFrame, keys: list[Column | str], *aggregates: Column) -> DataFrame:
     flags = {name: F.col(name) for name in step_flags(*STEPS)}
@@ -49,60 +47,53 @@ def arrived_parts(events: DataFrame) -> DataFrame:
     ).drop("slot")
 
 
-def visit_changes(parts: PartitionedTable, arrived: DataFrame) -> DataFrame:
-    """The stored parts that the arrivals reopen, and the parts (`is_new`) to put in their place."""
+def reopened_visits(table: KeyedTable, arrived: DataFrame) -> DataFrame:
+    """The stored rows of the visits that the arrived parts may extend."""
     since = F.min("first_timestamp") - LONGEST_PAUSE
     until = F.max("last_timestamp") + LONGEST_PAUSE
-    (first_week,) = arrived.select(utc_week(since).cast("string")).first()
-    weeks = [week for week in parts.stored_partitions() if first_week and week >= first_week]
+    overlaps = "(last_timestamp >= {} AND first_timestamp <= {})".format
+    days = arrived.groupBy(floor_to("first_timestamp", DAY)).agg(since, until).collect()
+    on_those_days = " OR ".join(overlaps(*day[1:]) for day in days) or "false"
     reach = arrived.groupBy(USER).agg(since.alias("since"), until.alias("until"))
-    reopened = (
-        lookup(parts.read(weeks), reach, [USER], "inner")
-        .where("last_timestamp >= since AND first_timestamp <= until")
-        .drop("since", "until")
-    )
-    spans = arrived.unionByName(reopened.drop("week")).select("*", slot_of("first_timestamp"))
-    merged = _added_up(
-        assign_visits(spans),
-        [
-            USER,
-            F.col("visit_start").alias("first_timestamp"),
-            F.col("visit_end").alias("last_timestamp"),
-            utc_week("visit_end").alias("week"),
-            "transaction_id",
-        ],
+    return (
+        lookup(table.read(arrived.select(USER)).where(on_those_days), reach, [USER], "inner")
+        .where(overlaps("since", "until"))
+        .select(*arrived.columns)
     )
-    return merged.withColumn("is_new", F.lit(True)).unionByName(
-        reopened.withColumn("is_new", F.lit(False))
+
+
+def merged_visits(parts: DataFrame, scratch: Folder) -> DataFrame:
+    """The rows to store for the visits that these parts form."""
+    span = [USER, "first_timestamp", "last_timestamp"]
+    bounds = {"first_timestamp": F.col("visit_start"), "last_timestamp": F.col("visit_end")}
+    assigned = assign_visits(parts.select("*", slot_of("first_timestamp"))).withColumns(bounds)
+    by_order = scratch.keep(_added_up(assigned, [*span, "transaction_id"]))
+    visits = _added_up(by_order, span, F.count("transaction_id").alias("transactions"))
+    return visits.select(*span, "events", *step_flags(*STEPS), "transactions").unionByName(
+        by_order.select(*span, "transaction_id").dropna(), allowMissingColumns=True
     )
 
 
 def live_visits(events: DataFrame, folder: Folder) -> LiveTable:
     """Merge each batch into the stored visits.
 
-    Event counts add up, so merging a batch twice would inflate them. A batch's changes are
-    therefore recorded before any is made, and a replay applies the record instead.
+    Event counts add up, so merging a batch twice would inflate them. Each batch is therefore one
+    write, and a replay that finds it done does nothing.
     """
-    parts = PartitionedTable(folder / "parts", PARTS, "week")
-    visits = PartitionedTable(folder / "table", VISITS, "week")
+    table = KeyedTable(folder / "table", VISITS, VISIT_KEY, sorted_by=["last_timestamp"])
 
     def update(arrived: DataFrame, number: int) -> None:
-        record = VersionedTable(folder / "changes" / f"batch-{number}")
-        if not record.exists():
-            record.replace(visit_changes(parts, arrived))
-        changes = record.read()
-        new, outdated = changes.where("is_new").drop("is_new"), changes.where("NOT is_new")
-        transactions = F.count("transaction_id").alias("transactions")
-        whole = _added_up(new, [*VISIT_KEY, "last_timestamp", "week"], transactions)
-        parts.upsert(new, VISIT_KEY, outdated)
-        visits.upsert(whole, VISIT_KEY, outdated)
+        if table.writes() <= number:
+            with scratch_folder(folder.spark) as scratch:
+                reopened = scratch.keep(reopened_visits(table, arrived))
+                table.upsert(merged_visits(arrived.union(reopened), scratch), reopened)
 
     return LiveTable(
         folder,
         events.where(has_user()).select(USER, TIME, "event_name", "transaction_id"),
         condense=arrived_parts,
         update=update,
-        read=lambda: visits.read().drop("week"),
+        read=lambda: table.read().where("transaction_id IS NULL").drop("transaction_id"),
     )
 
 

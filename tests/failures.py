@@ -3,6 +3,7 @@
 from contextlib import contextmanager
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 
 STOPPED = "stopped by the test"
@@ -28,3 +29,11 @@ def stopping(owner, method, at_call=1, after=False):
 def data_files(folder):
     """The Parquet files below a folder. Every write gives its files new names."""
     return set(folder.rglob("part-*.parquet"))
+
+
+@contextmanager
+def writing_at_most(rows, folder):
+    """Expect the block to write some, but no more than so many, rows to the files in a folder."""
+    before = data_files(folder)
+    yield
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in data_files(folder) - before) <= rows

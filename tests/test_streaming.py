@@ -5,11 +5,12 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from clickloom.functions.times import HOUR, MINUTE
 from clickloom.jobs import JOB_GROUPS
 from clickloom.sources.folders import Folder
-from clickloom.sources.tables import PartitionedTable
+from clickloom.sources.tables import KeyedTable
 from clickloom.streaming.checkout import (
     live_error_recovery,
     live_error_windows,
@@ -19,8 +20,8 @@ from clickloom.streaming.checkout import (
 from clickloom.streaming.live_table import STATE_ON_DISK, LiveTable, read_event_stream
 from clickloom.streaming.visits import stream_session_outcomes
 from tests.compare import assert_as_stated, bag, rows_of
-from tests.failures import stopping
-from tests.rows import CATEGORY_RULES, NOON, arrow_table, event
+from tests.failures import stopping, writing_at_most
+from tests.rows import CATEGORY_RULES, NOON, arrow_table, event, write_inputs
 
 # From `NOON`, a Saturday, to the start of the next UTC week.
 NEW_WEEK = 36 * HOUR
@@ -28,17 +29,19 @@ NEW_WEEK = 36 * HOUR
 
 @pytest.fixture
 def arrive(tmp_path):
-    """Adds a file of events to a data folder, and returns that folder."""
+    """Adds a file of events to a data folder, and returns that folder. `rows` lists them all."""
     files = tmp_path / "in" / "web_events.parquet"
     files.mkdir(parents=True)
     rules = arrow_table("category_rules", CATEGORY_RULES)
     pq.write_table(rules, files.parent / "category_rules.parquet")
 
     def add(rows):
+        add.rows += rows
         number = len(list(files.iterdir()))
         pq.write_table(arrow_table("web_events", rows), files / f"part-{number}.parquet")
         return str(files.parent)
 
+    add.rows = []
     return add
 
 
@@ -51,7 +54,7 @@ def output(tmp_path):
 def test_shuffled_batches_and_stops_change_nothing(spark, job, odd_tables, odd_dir, arrive, output):
     rows = odd_tables["web_events"]
     data = arrive(rows[0::3])
-    with stopping(PartitionedTable, "_writer"):
+    with stopping(DataFrameWriter, "parquet", at_call=2):
         job(spark, data, output)
 
     arrive(rows[1::3])
@@ -64,13 +67,25 @@ def test_shuffled_batches_and_stops_change_nothing(spark, job, odd_tables, odd_d
     assert_as_stated(job(spark, data, output), job.__name__, odd_dir)
 
 
+@pytest.mark.parametrize(
+    "job", [stream_error_recovery, stream_cart_to_purchase, stream_session_outcomes]
+)
+def test_a_small_batch_writes_only_what_it_changes(spark, job, arrive, output, tmp_path):
+    additions = [event("add_to_cart", user=str(n), at=n, error_id="checkout") for n in range(5000)]
+    job(spark, arrive(additions), output)
+    data = arrive([event("purchase", user=str(n), at=MINUTE, order="T") for n in range(60)])
+    with writing_at_most(3 * 60, tmp_path / "out"):
+        table = job(spark, data, output)
+    assert_as_stated(table, job.__name__, write_inputs(tmp_path / "all", web_events=arrive.rows))
+
+
 def test_a_late_event_joins_two_visits_across_weeks_despite_a_stop(spark, arrive, output):
     before, after = NEW_WEEK - 30 * MINUTE, NEW_WEEK + 30 * MINUTE
     data = arrive([event("purchase", at=before, order="T"), event("purchase", at=after, order="T")])
     assert stream_session_outcomes(spark, data, output).count() == 2
 
     arrive([event("add_to_cart", at=NEW_WEEK)])
-    with stopping(PartitionedTable, "replace_partitions", after=True):
+    with stopping(KeyedTable, "upsert", after=True):
         stream_session_outcomes(spark, data, output)
     assert rows_of(stream_session_outcomes(spark, data, output)) == bag(
         [("u", NOON + before, NOON + after, 3, True, False, 1)]

@@ -13,7 +13,7 @@ from clickloom.audits.export import export_quality_audit
 from clickloom.sources.folders import Folder, materialize, scratch_folder, shared_folder
 from clickloom.sources.inputs import shard_window
 from clickloom.sources.schemas import EVENT_FIELDS, STRING, SchemaError, record, require_schema
-from clickloom.sources.tables import PartitionedTable, VersionedTable
+from clickloom.sources.tables import KeyedTable, PartitionedTable, VersionedTable
 from tests.compare import bag, rows_of
 from tests.failures import data_files, stopping
 from tests.rows import arrow_table, event, flat_events
@@ -123,3 +123,21 @@ def test_appending_ignores_the_files_of_a_killed_append(table, frame):
     for _ in range(2):
         table.append_new(frame(("c", 30, "02"), ("d", 4, "02")), ["key"])
     assert rows_of(table.read(["02"])) == bag([("c", 3, "02"), ("d", 4, "02")])
+
+
+def test_a_keyed_table_equals_a_dictionary_through_merges_and_failed_writes(spark, tmp_path):
+    schema = "key bigint, value bigint"
+    keyed, expected = KeyedTable(Folder(spark, str(tmp_path)), schema, ["key"]), {}
+    assert keyed.read().isEmpty()
+    for number in range(6):
+        keys = range(number, number + 3, 2) if number else range(3000)
+        rows = spark.range(keys.start, keys.stop, keys.step)
+        rows = rows.selectExpr("nullif(id, 4) AS key", f"id * 7919 + {number} AS value")
+        if number == 3:
+            with pytest.raises(Exception, match="broken"):
+                keyed.upsert(rows.where("raise_error('broken') IS NULL"))
+        keyed.upsert(rows, outdated=spark.range(number - 2, number - 1).toDF("key"))
+        expected.pop(number - 2, None)
+        expected |= {None if key == 4 else key: key * 7919 + number for key in keys}
+        assert rows_of(keyed.read()) == bag(expected.items())
+    assert keyed.writes() == 6 and len(keyed._layers()) <= 3
