@@ -42,6 +42,10 @@ BLOCK_ROWS = 256
 # How often the large families are reshuffled into blocks, to connect them in linear work.
 RESHUFFLES = 3
 
+MATRIX_ROWS = """
+    fingerprint binary, original_id bigint, size bigint, prefix int, shingles array<bigint>
+"""
+
 
 def similar_groups(docs: DataFrame, width: int = WIDTH, threshold: float = THRESHOLD) -> DataFrame:
     """For each row: `doc_id`, `n_shingles`, and the least id that links reach as `component_id`.
@@ -159,7 +163,7 @@ def _matrix_rows(docs: DataFrame, width: int, threshold: Fraction, scratch: Fold
             blocks,
             answer_totals(deal_keys(blocks, partial(_count_holders, width))),
             partial(_prune_rows, width, threshold),
-            "fingerprint binary, original_id bigint, size bigint, prefix int, shingles array<bigint>",
+            MATRIX_ROWS,
         )
         return scratch.keep(rows.withColumn("node", F.monotonically_increasing_id()))
 

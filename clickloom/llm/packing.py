@@ -105,7 +105,7 @@ def _count_ranges(entries: DataFrame, capacity: int) -> np.ndarray:
 
 
 def _sequences_needed(counts: np.ndarray) -> int:
-    """The fewest new sequences that can hold the pieces of each size and up, by volume and count."""
+    """A lower bound on new sequences, by the volume and count of the pieces from each size up."""
     capacity, sizes, needed = len(counts) - 1, np.arange(len(counts)), 0
     for size in np.flatnonzero(counts[:, PIECE]):
         pieces, gaps = counts[size:, PIECE], counts[size:, GAP]

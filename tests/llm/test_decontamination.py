@@ -42,7 +42,7 @@ def test_weights_are_shares_of_bm25():
 def test_copies_are_found_wherever_and_however_they_stand(spark, index_bytes):
     prose = Prose(4)
     items = [(n, prose.text(28), prose.text(12)) for n in range(10)]
-    items += [(10, prose.text(500), None), (None, None, prose.text(20)), (11, "the of", ""), items[0]]
+    items += [(10, prose.text(500), None), (None, None, prose.text(20)), (11, "the of", "")]
     whole = [f"{question or ''} {answer or ''}" for _, question, answer in items]
     planted = {
         1: whole[1].replace("e", "E").replace(" ", ",\n"),
@@ -57,7 +57,7 @@ def test_copies_are_found_wherever_and_however_they_stand(spark, index_bytes):
     rows += [(100 + n, f"{prose.text(n)} {whole[0]}") for n in range(200)]
     rows += [rows[0], *odd_documents()]
 
-    listed = spark.createDataFrame([*items, (12, None, None)], ITEMS)
+    listed = spark.createDataFrame([*items, items[0], (12, None, None)], ITEMS)
     leaks = find_leaks(documents(spark, rows), listed, index_bytes=index_bytes).collect()
     expected = [(1, 1), (2, 2), (3, 3), (5, 5), (5, 6), (6, 10), (None, None)]
     expected += [(100 + n, 0) for n in range(200)]
@@ -87,13 +87,14 @@ def test_items_are_split_at_a_question_mark_or_after_two_thirds(spark):
 def test_sample_documents_are_flagged_if_they_hold_an_item(spark, sample_dir):
     items = [text for _, text in sample_rows(sample_dir, "benchmark")]
     docs = sample_rows(sample_dir, "documents")
-    expected = {n: any(item[:50] in text or item[-50:] in text for item in items) for n, text in docs}
+    ends = [end for item in items for end in (item[:50], item[-50:])]
+    expected = {n: any(end in text for end in ends) for n, text in docs}
     verdicts = contamination_verdicts(spark, sample_dir).collect()
     assert {row.doc_id: row.contaminated for row in verdicts} == expected
 
 
 def test_empty_tables(spark, tmp_path):
     no_items = write_corpus(tmp_path, documents=[(1, "text")], benchmark=[])
-    assert [row.contaminated for row in contamination_verdicts(spark, no_items).collect()] == [False]
+    assert contamination_verdicts(spark, no_items).collect() == [(1, False, 0, 0, 0, 0)]
     no_documents = write_corpus(tmp_path, documents=[], benchmark=[(1, "text")])
     assert contamination_verdicts(spark, no_documents).isEmpty()

@@ -52,7 +52,7 @@ def test_each_bit_costs_what_it_would_add_to_the_weighted_tree(spark, depth):
     assert scored[5].bits_per_byte == pytest.approx(-expected[5] * math.log2(10) / 12)
 
 
-def test_baseline_equals_brute_force_and_noise_is_unlikely(spark, sample_dir, tmp_path, monkeypatch):
+def test_baseline_is_exact_and_noise_is_unlikely(spark, sample_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 300_000)
     rows = [*sample_rows(sample_dir, "documents"), *odd_documents()]
     held_out = {n: n is not None and zlib.crc32(str(n).encode()) % 10 == 0 for n, _ in rows}

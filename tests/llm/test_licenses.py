@@ -63,7 +63,8 @@ def test_seeds_lose_no_match_within_the_allowed_edits(spark):
         for _ in range(draw.randrange(6)):
             place = draw.randrange(len(chars))
             chars[place : place + draw.randrange(2)] = draw.choice(["", "l", "é", " "])
-        texts.append(draw.choice(["", "a ", "under the "]) + "".join(chars) + draw.choice(["", " 2"]))
+        before, after = draw.choice(["", "a ", "under the "]), draw.choice(["", " 2"])
+        texts.append("".join([before, *chars, after]))
 
     def least_edits(words):
         spans = (words[a:b] for b in range(len(words) + 1) for a in range(b))

@@ -9,7 +9,15 @@ from clickloom.llm.quality_rules import (
     profile_rules,
     quality_rule_verdicts,
 )
-from tests.llm.texts import Prose, bag, documents, odd_documents, sample_rows, words_of, write_corpus
+from tests.llm.texts import (
+    Prose,
+    bag,
+    documents,
+    odd_documents,
+    sample_rows,
+    words_of,
+    write_corpus,
+)
 
 
 def base_counts(text):
