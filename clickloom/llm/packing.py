@@ -27,6 +27,11 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # Entries of one size are ranked in this many lanes, so that a common size spreads over tasks.
 LANES = 32
 
+# Pieces up to this share of a sequence fill what loose matches leave. When none is waiting, a gap
+# takes only a piece of at least that share of the longest that could fit, or waits a sweep.
+FILLER_SHARE = 1 / 16
+SNUG_SHARE = 0.8
+
 GAP, PIECE = 0, 1
 
 
@@ -118,13 +123,17 @@ def _sequences_needed(counts: np.ndarray) -> int:
 def _sweep(entries: DataFrame, counts: np.ndarray) -> DataFrame:
     """The entries after one sweep: matched pieces with their places, and gaps with what is left."""
     capacity, is_gap = len(counts) - 1, F.col("kind") == GAP
+    waiting = np.flatnonzero(counts[:, PIECE].any(axis=1))
 
     # At one depth, gaps and pieces alternate, so a depth has at most two entries per size.
     by_depth = Window.partitionBy("depth").orderBy(F.desc("size"), "kind")
     offer = F.when(is_gap, F.struct("id", "size"))
+    share = SNUG_SHARE if waiting[0] > FILLER_SHARE * capacity else 0
+    is_snug = F.col("size") >= share * F.least("gap.size", F.lit(int(waiting[-1])))
     matched = (
-        _with_depths(entries, counts)
+        _with_depths(entries, counts, waiting)
         .withColumn("gap", F.coalesce(offer, F.lag(offer).over(by_depth)))
+        .withColumn("gap", F.when(is_snug, F.col("gap")))
         .where("depth = deepest")
     )
 
@@ -141,13 +150,12 @@ def _sweep(entries: DataFrame, counts: np.ndarray) -> DataFrame:
     )
 
 
-def _with_depths(entries: DataFrame, counts: np.ndarray) -> DataFrame:
+def _with_depths(entries: DataFrame, counts: np.ndarray, waiting: np.ndarray) -> DataFrame:
     """Each entry once per bracket, with that bracket's `depth` and the entry's `deepest`.
 
     A gap opens a bracket for each time that it holds the longest piece, so that short pieces
     don't need a sweep each. Gaps that no piece fits, and brackets that none reaches, are left out.
     """
-    waiting = np.flatnonzero(counts[:, PIECE].any(axis=1))
     steps = np.full(counts.shape[:2], -1)
     steps[:, GAP] = np.maximum(np.arange(len(counts)) // waiting[-1], 1)
     changes = counts * steps[:, :, None]
