@@ -1,10 +1,10 @@
 """What buyers are worth: after registering, and against each other."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.events import has_user, is_registration_step
-from clickloom.functions.numbers import sum_or_zero
+from clickloom.functions.numbers import money_total, sum_or_zero
 from clickloom.operators.orders import orders
 from clickloom.operators.ranking import with_quantile_scores
 from clickloom.settings import REGISTRATION_COMPLETED, USER
@@ -14,6 +14,7 @@ from clickloom.sources.inputs import read_events
 FOLLOW_UP_DAYS = 30
 BUYERS_WITHIN_DAYS = {"buyers_same_day": 0, "buyers_7d": 7, "buyers_30d": FOLLOW_UP_DAYS}
 SCORE_LEVELS = 5
+MOST_CENTS = 2**63 - 1
 
 
 def registrant_orders(events: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def registrant_orders(events: DataFrame) -> DataFrame:
     order_days = (
         orders(events)
         .groupBy(F.col(USER).alias("buyer"), "order_date")
-        .agg(F.count("*").alias("orders"), F.sum("revenue").alias("revenue"))
+        .agg(F.count("*").alias("orders"), money_total("revenue").alias("revenue"))
     )
     waited = F.datediff("order_date", "registration_date")
     follows = (F.col("buyer") == F.col(USER)) & waited.between(0, FOLLOW_UP_DAYS)
@@ -39,14 +40,14 @@ def registrant_orders(events: DataFrame) -> DataFrame:
         .agg(
             F.min(waited).alias("waited"),
             F.sum("orders").alias("orders"),
-            F.sum("revenue").alias("revenue"),
+            money_total("revenue").alias("revenue"),
         )
         .groupBy("registration_date")
         .agg(
             F.count("*").alias("registered_users"),
             *buyers,
             sum_or_zero("orders").alias("orders_30d"),
-            sum_or_zero("revenue").cast("double").alias("revenue_30d"),
+            money_total("revenue").alias("revenue_30d"),
         )
     )
 
@@ -54,8 +55,11 @@ def registrant_orders(events: DataFrame) -> DataFrame:
 def scored_buyers(events: DataFrame) -> DataFrame:
     """Each buyer's recency, orders and spend, and the fifth of all buyers that each puts them in.
 
-    Recency runs to the last date of the events. Equal values get equal scores.
+    Recency runs to the last date of the events. Equal values get equal scores. A spend beyond
+    the range of `revenue_cents` shows as the end of that range, and NaN as no spend.
     """
+    amount = _within(F.nanvl("revenue", F.lit(0.0)), MOST_CENTS).cast("decimal(28,9)")
+    cents = _within(F.sum(F.round(amount * 100)), MOST_CENTS).cast("bigint")
     last_date = events.select(F.max("date")).scalar()
     buyers = (
         orders(events)
@@ -63,7 +67,7 @@ def scored_buyers(events: DataFrame) -> DataFrame:
         .agg(
             F.datediff(last_date, F.max("order_date")).alias("recency_days"),
             F.count("*").alias("orders"),
-            F.sum(F.round(F.col("revenue") * 100).cast("bigint")).alias("revenue_cents"),
+            cents.alias("revenue_cents"),
         )
     )
     merits = {
@@ -82,3 +86,7 @@ def registration_cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame
 def buyer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every buyer from 1 to 5 on recency, frequency and spend."""
     return scored_buyers(read_events(spark, data_dir))
+
+
+def _within(value: Column, limit: int) -> Column:
+    return F.greatest(F.lit(-limit), F.least(value, F.lit(limit)))

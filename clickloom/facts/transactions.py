@@ -28,7 +28,7 @@ def transactions(events: DataFrame) -> DataFrame:
             first["purchase_revenue"].alias("revenue"),
             F.count_distinct(TIME).alias("sends"),
             F.count("*").alias("logged_rows"),
-            money_total(revenue).alias("logged_revenue"),
+            money_total("purchase_revenue").alias("logged_revenue"),
         )
     )
 

@@ -29,7 +29,7 @@ def user_days(events: DataFrame) -> DataFrame:
         F.coalesce(F.max("market_id"), F.lit("N/A")).alias("market_id"),
         F.count("*").alias("events"),
         F.count_distinct("ga_session_id").alias("sessions"),
-        money_total(F.when(named("purchase"), F.col("purchase_revenue"))).alias("revenue"),
+        money_total("if(event_name = 'purchase', purchase_revenue, NULL)").alias("revenue"),
     )
     return days.select(F.col("date").alias("event_date"), "*").drop("date")
 

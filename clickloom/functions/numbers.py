@@ -3,14 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def money(amount: Column | str) -> Column:
-    """An amount as a decimal, so that totals are exact and don't depend on row order.
-
-    What is not finite, or has more than 19 whole digits, is no amount and becomes null.
-    """
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    return amount.try_cast("decimal(28,9)")
+# A double this close to a decimal, relative to its size, is that decimal but for rounding.
+ROUNDING_NOISE = 1e-14
 
 
 def sum_or_zero(value: Column | str) -> Column:
@@ -23,9 +17,23 @@ def element_total(list_field: str) -> Column:
     return sum_or_zero(F.array_size(list_field))
 
 
-def money_total(amount: Column | str) -> Column:
-    """The exact sum of a group's amounts as a double, 0 if all are null."""
-    return sum_or_zero(money(amount)).cast("double")
+def money_total(amount: str, digits: int | None = None) -> Column:
+    """The sum of a group's amounts, given in SQL, as a double; 0 if all are null."""
+    return F.expr(money_total_sql(amount, digits))
+
+
+def money_total_sql(amount: str, digits: int | None = None) -> str:
+    """The SQL of `money_total`, rounded half up if `digits` are given.
+
+    Amounts add up as decimals, so that totals are exact and don't depend on row order. What a
+    decimal can't hold, being too large, too fine or not finite, adds up in a double beside it.
+    """
+    fitting = f"try_cast({amount} AS DECIMAL(28, 9))"
+    rest = f"({amount} - coalesce(double({fitting}), 0))"
+    exact = f"coalesce(sum({fitting}), 0)"
+    beside = f"coalesce(sum(if(abs({rest}) < {ROUNDING_NOISE} * abs({amount}), 0, {rest})), 0)"
+    total = f"double({exact}) + {beside}"
+    return total if digits is None else f"round({total}, {digits})"
 
 
 def ratio(part: Column | str, whole: Column | str) -> Column:

@@ -35,6 +35,12 @@ def upper_trimmed(text: Column | str) -> Column:
     return F.upper(trimmed(text))
 
 
+def upper_trimmed_sql(column: str) -> str:
+    """The SQL of `upper_trimmed`, for views."""
+    spaces = "".join(f"\\u{point:04x}" for point in WHITE_SPACE_POINTS)
+    return f"upper(btrim({column}, '{spaces}'))"
+
+
 def single_spaced(text: Column | str) -> Column:
     """The text with each run of white space made one space."""
     return F.regexp_replace(text, f"[{WHITE_SPACE}]+", " ")

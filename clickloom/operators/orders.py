@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.events import has_transaction, has_user, named
-from clickloom.functions.numbers import money
 from clickloom.operators.joins import lookup, spread
 from clickloom.settings import USER
 
@@ -20,7 +19,7 @@ def order_events(events: DataFrame) -> DataFrame:
 
 def orders(events: DataFrame) -> DataFrame:
     """One row per order, however often it was sent, with its first date and greatest revenue."""
-    revenue = F.coalesce(F.max(money("purchase_revenue")), F.lit(0))
+    revenue = F.coalesce(F.max("purchase_revenue"), F.lit(0.0))
     return (
         order_events(events)
         .groupBy(*ORDER)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.events import is_cart_source, named, session_key
-from clickloom.functions.numbers import money_total, sum_or_zero
-from clickloom.functions.text import upper_trimmed
+from clickloom.functions.numbers import money_total_sql
+from clickloom.functions.text import upper_trimmed, upper_trimmed_sql
 from clickloom.operators.counting import Distinct, distinct_counts
 from clickloom.operators.flatten import explode_items
 from clickloom.reports.run import Events, Report, ReportRun
@@ -58,36 +58,29 @@ def cart_sessions_by_known_source(events: DataFrame) -> DataFrame:
     )
 
 
-def figures_beside_sources(item_figures: DataFrame, cart_sessions: DataFrame) -> DataFrame:
-    """Each item's daily figures, once for every source from which it was added that day.
+def figures_beside_sources(item_figures: str, cart_sessions: str) -> str:
+    """The SQL of a view of each item's daily figures, once per source that added it that day.
 
     Views, purchases and revenue are not split by source, so they repeat in full on each row.
     """
-    figures = (
-        with_canonical_labels(item_figures)
-        .groupBy(*ITEM_DAY)
-        .agg(
-            sum_or_zero("view_item_sessions").alias("view_item_sessions"),
-            sum_or_zero("sessions_purchase").alias("sessions_purchase"),
-            money_total("item_revenue").alias("item_revenue"),
+    labels = ", ".join(f"{upper_trimmed_sql(label)} AS {label}" for label in ITEM_LABELS)
+    return f"""
+        WITH figures AS (
+            SELECT
+                date, {labels},
+                coalesce(sum(view_item_sessions), 0) AS view_item_sessions,
+                coalesce(sum(sessions_purchase), 0) AS sessions_purchase,
+                {money_total_sql("item_revenue")} AS item_revenue
+            FROM {item_figures} GROUP BY ALL
+        ), sources AS (
+            SELECT date, {labels}, add_to_cart_type, sum(sessions_add_to_cart) AS sessions
+            FROM {cart_sessions} GROUP BY ALL
         )
-    )
-    sources = (
-        with_canonical_labels(cart_sessions)
-        .groupBy(*ITEM_DAY, "add_to_cart_type")
-        .agg(F.sum("sessions_add_to_cart").alias("sessions_add_to_cart"))
-    )
-    return figures.join(sources, list(ITEM_DAY), "left").select(
-        "date",
-        "market_id",
-        "add_to_cart_type",
-        "item_category",
-        "item_name",
-        "view_item_sessions",
-        F.coalesce("sessions_add_to_cart", F.lit(0)).alias("sessions_add_to_cart"),
-        "sessions_purchase",
-        "item_revenue",
-    )
+        SELECT
+            date, market_id, add_to_cart_type, item_category, item_name, view_item_sessions,
+            coalesce(sessions, 0) AS sessions_add_to_cart, sessions_purchase, item_revenue
+        FROM figures LEFT JOIN sources USING ({", ".join(ITEM_DAY)})
+    """
 
 
 def units_by_source(events: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.functions.events import on_host
 from clickloom.settings import DEFAULT_RUN_DATE, FIRST_DAYS, LIVE_HOST
 from clickloom.sources.folders import output_folder
-from clickloom.sources.inputs import read_events, read_input, shard_window
+from clickloom.sources.inputs import input_path, read_events, read_input, shard_window
 from clickloom.sources.tables import VersionedTable
 
 
@@ -25,16 +25,22 @@ class Events(Enum):
 
 @dataclass(frozen=True)
 class Report:
-    """A named transform, and what to pass it: events, input tables or other reports."""
+    """A named transform, and what to pass it: events, input tables or other reports.
+
+    The transform of a view takes the names of its tables and returns SQL, which a catalog can keep.
+    """
 
     name: str
-    transform: Callable[..., DataFrame]
+    transform: Callable[..., DataFrame | str]
     reads: tuple["Events | Report | str", ...]
     is_view: bool = False
 
 
 class ReportRun:
-    """The reports of one run date and host, published under one output folder."""
+    """The reports of one run date and host, published under one output folder.
+
+    `substitutes` holds tables to read in place of the data folder's tables of the same names.
+    """
 
     def __init__(
         self,
@@ -49,6 +55,7 @@ class ReportRun:
         self.run_date = run_date
         self.output = output_folder(spark, output_dir)
         self.host = host
+        self.substitutes: dict[str, DataFrame] = {}
         self.label = f"{run_date.isoformat()}-{quote(host, safe='')}"
 
     @cached_property
@@ -58,39 +65,54 @@ class ReportRun:
 
     def build(self, report: Report) -> DataFrame:
         """The report's rows, not stored. The reports it reads must have been published."""
-        return report.transform(*(self._input(report, source) for source in report.reads))
+        inputs = {f"table{n}": self._input(report, source) for n, source in enumerate(report.reads)}
+        if report.is_view:
+            return self.spark.sql(report.transform(*(f"{{{name}}}" for name in inputs)), **inputs)
+        return report.transform(*inputs.values())
+
+    def publish_feeders(self, report: Report) -> None:
+        """Publish the reports that this one reads, unless they have a table already."""
+        for source in report.reads:
+            if isinstance(source, Report) and not self.table(source).exists():
+                self.publish(source)
 
     def publish(self, report: Report) -> DataFrame:
         """Replace the report's table, or define its view, and return what readers now see."""
         if report.is_view:
             return self.read(report)
-        return self._table(report).replace(self.build(report), self.label)
+        return self.table(report).replace(self.build(report), self.label)
 
     def read(self, report: Report) -> DataFrame:
         """The published report. A view is defined anew over the tables that it reads."""
         if report.is_view:
             self.build(report).createOrReplaceTempView(report.name)
             return self.spark.table(report.name)
-        return self._table(report).read()
+        return self.table(report).read()
 
     def register(self, report: Report, database: str) -> None:
         """Point the catalog's `database.<report>` at the published table, in one step.
 
-        A catalog can't hold a view that is defined by a DataFrame, so a view's rows are stored.
+        A view stores no rows. It reads other reports by their names, and so follows their rebuilds.
         """
-        table = self._table(report)
+
+        def name_of(source: Report | str) -> str:
+            if isinstance(source, str):
+                return _files(input_path(self.data_dir, source))
+            self.register(source, database)
+            return catalog_name(database, source)
+
         if report.is_view:
-            table.replace(self.build(report), self.label)
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {_identifier(database)}.{report.name} "
-            f"AS SELECT * FROM parquet.{_identifier(table.location())}"
-        )
+            query = report.transform(*map(name_of, report.reads))
+        else:
+            query = f"SELECT * FROM {_files(self.table(report).location())}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {catalog_name(database, report)} AS {query}")
 
     def is_stored(self, report: Report) -> bool:
         """Whether the report's current table was built for this run date and host."""
-        return self._table(report).label() == self.label
+        return self.table(report).label() == self.label
 
-    def _table(self, report: Report) -> VersionedTable:
+    def table(self, report: Report) -> VersionedTable:
+        """The table in which the report is stored."""
         return VersionedTable(self.output / report.name)
 
     def _input(self, report: Report, source: Events | Report | str) -> DataFrame:
@@ -99,8 +121,19 @@ class ReportRun:
         if isinstance(source, Events):
             events = shard_window(self.events, FIRST_DAYS[report.name], self.run_date)
             return events.where(on_host(self.host)) if source is Events.LIVE_SITE else events
+        if source in self.substitutes:
+            return self.substitutes[source]
         return read_input(self.spark, self.data_dir, source)
 
 
+def catalog_name(database: str, report: Report) -> str:
+    """The name under which SQL finds a registered report."""
+    return f"{_identifier(database)}.{report.name}"
+
+
+def _files(path: str) -> str:
+    return f"parquet.{_identifier(path)}"
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

@@ -94,6 +94,12 @@ def test_digest_tells_apart_events_that_differ_only_in_what_is_missing(spark):
     assert flat_events(spark, rows).select(event_digest()).distinct().count() == len(variants)
 
 
+@pytest.mark.parametrize("odd", [2e19, -3e300, 1e-12, float("inf"), float("nan")])
+def test_money_loses_no_amount(spark, odd):
+    amounts = spark.range(1).select(F.explode(F.lit([10.1, odd, -10.1])).alias("amount"))
+    assert repr(amounts.select(money_total("amount")).first()[0]) == repr(odd)
+
+
 def test_money_adds_up_exactly(spark):
     amounts = spark.range(1).select(F.explode(F.lit([10.1, 20.2, -30.3])).alias("amount"))
     assert amounts.select(money_total("amount")).first()[0] == 0
