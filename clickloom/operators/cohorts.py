@@ -15,7 +15,7 @@ from clickloom.functions.events import (
 )
 from clickloom.functions.urls import is_variation_link
 from clickloom.operators.counting import roll_up
-from clickloom.operators.joins import lookup
+from clickloom.operators.joins import lookup_known
 from clickloom.settings import PAGE_VIEW_EVENTS, USER
 
 AddressRule = Callable[[Column], Column]
@@ -36,16 +36,38 @@ def page_cohort(events: DataFrame, rule: AddressRule) -> DataFrame:
 
 def session_outcomes(events: DataFrame) -> DataFrame:
     """The cart steps and number of orders of each session that has any, over all its dates."""
-    reports_order = named(*PAGE_VIEW_EVENTS, "purchase") & has_transaction()
-    return roll_up(
-        events.where((named(*CART_STEPS) | reports_order) & has_session()),
-        ["session_id"],
-        step_flags(*CART_STEPS),
-        F.count_distinct(valid_transaction()).alias("transactions"),
+    return _outcomes(events.where(_is_outcome()), ["session_id"])
+
+
+def cohort_with_outcomes(events: DataFrame, rule: AddressRule) -> DataFrame:
+    """The `page_cohort` of some events `with_outcomes` from the same, in one scan and no join.
+
+    A session carries its cohort rows, at most one per date and user, through the aggregate of its
+    outcomes. Views without a session are grouped by their user.
+    """
+    in_session = F.col("session_id").isNotNull()
+    hits = events.where(is_view_of(rule) | _is_outcome()).select(
+        "session_id",
+        "event_name",
+        F.when(~in_session, F.col(USER)).alias("loner"),
+        F.when(in_session, F.col("transaction_id")).alias("transaction_id"),
+        F.when(is_view_of(rule), F.struct("date", USER)).alias("entry"),
     )
+    sessions = _outcomes(hits, ["session_id", "loner"], F.collect_set("entry").alias("entries"))
+    return sessions.select(F.inline("entries"), "*").drop("entries", "loner")
 
 
 def with_outcomes(cohort: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Add to each cohort row its session's outcomes; rows without a session have none."""
     nothing = {"transactions": 0, **{f"has_{step}": False for step in CART_STEPS}}
-    return lookup(cohort, outcomes, ["session_id"]).fillna(nothing)
+    return lookup_known(cohort, outcomes, ["session_id"], scatter=USER).fillna(nothing)
+
+
+def _is_outcome() -> Column:
+    reports_order = named(*PAGE_VIEW_EVENTS, "purchase") & has_transaction()
+    return (named(*CART_STEPS) | reports_order) & has_session()
+
+
+def _outcomes(hits: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
+    transactions = F.count_distinct(valid_transaction()).alias("transactions")
+    return roll_up(hits, keys, step_flags(*CART_STEPS), transactions, *aggregates)

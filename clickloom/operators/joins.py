@@ -26,10 +26,25 @@ def only_members(rows: DataFrame, members: DataFrame, keys: Sequence[str]) -> Da
     return lookup(rows, _member_keys(members, keys), keys, "left_semi")
 
 
-def flag_members(rows: DataFrame, members: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def lookup_known(rows: DataFrame, table: DataFrame, keys: Sequence[str], scatter: str) -> DataFrame:
+    """A `lookup` in a table without null keys, for rows of which many may have one.
+
+    Those rows can't match, so they go to any task, by their `scatter` column, not all to one.
+    """
+    unknown = " OR ".join(f"`{key}` IS NULL" for key in keys)
+    scattered = rows.withColumn("_scatter", F.expr(f"if({unknown}, xxhash64(`{scatter}`), 0)"))
+    # A constant here would turn the join key into a filter.
+    gathered = table.withColumn("_scatter", F.expr(f"bigint({unknown})"))
+    return lookup(scattered, gathered, [*keys, "_scatter"]).drop("_scatter")
+
+
+def flag_members(
+    rows: DataFrame, members: DataFrame, keys: Sequence[str], name: str, scatter: str | None = None
+) -> DataFrame:
     """Add whether each row's key occurs in `members`. A key with a null in it never does."""
     flagged = _member_keys(members, keys).withColumn(name, F.lit(True))
-    return lookup(rows, flagged, keys).fillna({name: False})
+    joined = lookup_known(rows, flagged, keys, scatter) if scatter else lookup(rows, flagged, keys)
+    return joined.fillna({name: False})
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:

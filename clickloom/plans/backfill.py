@@ -2,19 +2,21 @@
 
 import logging
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.events import in_daily_shard, on_host
 from clickloom.functions.urls import is_product_address
-from clickloom.operators.cohorts import page_cohort, session_outcomes
+from clickloom.operators.cohorts import is_view_of, page_cohort, session_outcomes, with_outcomes
+from clickloom.operators.joins import only_members
 from clickloom.reports.page_funnels import cohort_funnel
 from clickloom.session import run_side_by_side
 from clickloom.settings import LIVE_HOST
 from clickloom.sources.folders import output_folder, scratch_folder
 from clickloom.sources.inputs import read_events
-from clickloom.sources.tables import PartitionedTable
+from clickloom.sources.tables import PartitionedTable, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -35,31 +37,57 @@ def backfill_product_page_funnel(
 ) -> DataFrame:
     """Write the product-page funnel of every month not yet finished, and return the whole table.
 
-    Each month is one write, recorded when it is done, so a restart picks up the rest. Months in
+    Each month is one write, recorded when it is done, so a restart picks up the rest. A new shard
+    reopens its own month, and every month with a session that gains an outcome from it. Months in
     `redo_months` (`yyyyMM`) are replaced even if finished. Session outcomes are gathered once
     over all dates, so a session that crosses a month's end counts as it would in a single run.
     """
     folder = output_folder(spark, output_dir) / "product_page_funnel_history"
     table = PartitionedTable(folder, FUNNEL_HISTORY, "month")
-    finished = folder / "_finished"
+    record = VersionedTable(folder / "_counted_shards")
     table.recover()
 
-    shards = read_events(spark, data_dir).where(in_daily_shard())
-    months = table.partitions_of(shards.select(F.substring("table_suffix", 1, 6).alias("month")))
-    pending = sorted((months - set(finished.names())) | set(redo_months))
+    shards, shard = read_events(spark, data_dir).where(in_daily_shard()), F.col("table_suffix")
+    events = shards.where(on_host(host))
+    arrived = _names(shards.select(shard))
+    counted = _names(record.read()) if record.exists() else set()
+
+    # A month is finished only for the very shards that there were when it was written.
+    finished = folder / "_finished" / sha256(",".join(sorted(arrived)).encode()).hexdigest()
+    reopened = _months_changed_by(events, arrived - counted, arrived & counted)
+    pending = sorted((reopened - set(finished.names())) | set(redo_months))
 
     if pending:
-        events = shards.where(on_host(host))
         with scratch_folder(spark) as scratch:
             outcomes = scratch.keep(session_outcomes(events))
 
             def fill(month: str) -> None:
-                in_month = events.where(F.col("table_suffix").between(f"{month}01", f"{month}31"))
-                funnel = cohort_funnel(page_cohort(in_month, is_product_address), outcomes)
-                table.rewrite_partitions(funnel.withColumn("month", F.lit(month)), [month])
+                in_month = events.where(shard.between(f"{month}01", f"{month}31"))
+                cohort = with_outcomes(page_cohort(in_month, is_product_address), outcomes)
+                rows = cohort_funnel(cohort).withColumn("month", F.lit(month))
+                if month not in redo_months and (withdrawn := list(counted - arrived)):
+                    # The days of shards that have left the input can't be counted again.
+                    stays = F.date_format("date", "yyyyMMdd").isin(withdrawn)
+                    rows = rows.unionByName(table.read([month]).where(stays))
+                table.rewrite_partitions(rows, [month])
                 finished.mark(month)
                 log.info("Finished month %s", month)
 
             run_side_by_side(spark, fill, pending, months_at_once)
 
+    if arrived - counted:
+        record.replace(spark.range(1).select(F.explode(F.lit(sorted(arrived | counted)))))
     return table.read().drop("month")
+
+
+def _months_changed_by(events: DataFrame, new_shards: set[str], old_shards: set[str]) -> set[str]:
+    months, shard = {name[:6] for name in new_shards}, F.col("table_suffix")
+    if new_shards and old_shards:
+        gains = session_outcomes(events.where(shard.isin(list(new_shards))))
+        views = events.where(shard.isin(list(old_shards)) & is_view_of(is_product_address))
+        months |= _names(only_members(views, gains, ["session_id"]).select(shard.substr(1, 6)))
+    return months
+
+
+def _names(column: DataFrame) -> set[str]:
+    return {name for (name,) in column.distinct().collect()}

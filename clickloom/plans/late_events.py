@@ -7,9 +7,9 @@ event the latest wins, and takes the place of every copy that the shard had.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.events import in_daily_shard, named, on_host
+from clickloom.functions.events import in_daily_shard, on_host
 from clickloom.functions.numbers import money_total
-from clickloom.operators.counting import any_row
+from clickloom.operators.counting import any_row, roll_up
 from clickloom.operators.flatten import flatten_events
 from clickloom.operators.joins import lookup
 from clickloom.reports.kpis import daily_kpis
@@ -97,7 +97,7 @@ def merge_late_events(
             F.count("*").alias("events"),
             F.count_if(~F.col("was_in_shard")).alias("inserted_events"),
             F.count_if("was_in_shard").alias("replacing_events"),
-            money_total(F.when(named("purchase"), F.col("purchase_revenue"))).alias("revenue"),
+            money_total("if(event_name = 'purchase', purchase_revenue, NULL)").alias("revenue"),
         )
     )
 
@@ -107,26 +107,47 @@ def restate_daily_kpis(
 ) -> DataFrame:
     """Keep the stored daily KPIs right by recomputing only the dates that deliveries touch.
 
-    Shards of dates that the table lacks are counted and stored first. A date that corrections
-    leave without events on the host is removed. A date is recomputed from its shard and its
-    deliveries, so `late_events` must hold all deliveries of the dates that it touches.
+    New shards are counted and stored first. What the KPIs need of the merged events is kept, so
+    shards and deliveries can come in any batches and order. A date that corrections leave without
+    events on the host is removed.
     """
-    table = VersionedTable(output_folder(spark, output_dir) / "restated_daily_kpis")
-    shards = read_input(spark, data_dir, "web_events").where(in_daily_shard())
-    deliveries = read_input(spark, data_dir, "late_events")
-    shard, kpi_shard = F.col("table_suffix"), F.date_format("event_date", "yyyyMMdd")
+    output = output_folder(spark, output_dir)
+    table = VersionedTable(output / "restated_daily_kpis")
+    merged = PartitionedTable(output / "kpi_events", MERGED_EVENTS, "event_date")
+    shards = _for_kpis(read_input(spark, data_dir, "web_events").where(in_daily_shard()))
+    deliveries = _for_kpis(read_input(spark, data_dir, "late_events"))
+    shard = F.date_format("event_date", "yyyyMMdd").alias("event_date")
+
+    def recount(dates: set[str]) -> None:
+        rows = _merged_kpis(merged.read(dates), host)
+        if not table.exists():
+            table.replace(rows)
+        elif dates:
+            table.replace(table.read().where(~shard.isin(list(dates))).unionByName(rows))
+
+    new_dates = merged.partitions_of(shards)
+    if table.exists():
+        new_dates -= merged.partitions_of(table.read().where("has_shard").select(shard))
+    add_new_shards(merged, shards.where(F.col("table_suffix").isin(list(new_dates))))
+    recount(new_dates)
 
-    def kpis(events: DataFrame, restated: bool) -> DataFrame:
-        live = flatten_events(events).where(on_host(host))
-        return daily_kpis(live).withColumn("restated", F.lit(restated))
+    merge_deliveries(merged, deliveries)
+    recount(merged.partitions_of(deliveries))
+    return table.read().drop("has_shard")
 
-    if table.exists():
-        stored = table.read()
-        counted = [name for (name,) in stored.select(kpi_shard).collect()]
-        stored = table.replace(stored.unionByName(kpis(shards.where(~shard.isin(counted)), False)))
-    else:
-        stored = table.replace(kpis(shards, False))
-
-    touched = [name for (name,) in deliveries.select("event_date").distinct().collect()]
-    restated = kpis(apply_deliveries(shards.where(shard.isin(touched)), deliveries), True)
-    return table.replace(stored.where(~kpi_shard.isin(touched)).unionByName(restated), "restated")
+
+def _for_kpis(events: DataFrame) -> DataFrame:
+    """The events without their items, and without any parameter but the session's number."""
+    numbers = F.filter("event_params", lambda entry: entry.key == "ga_session_id")
+    no_items = F.lit(None).cast(EVENT_FIELDS["items"])
+    return events.withColumns({"event_params": numbers, "items": no_items})
+
+
+def _merged_kpis(merged: DataFrame, host: str) -> DataFrame:
+    events, is_delivery = flatten_events(merged), F.col("delivery_id").isNotNull()
+    origins = roll_up(
+        events,
+        [F.col("date").alias("event_date")],
+        {"restated": is_delivery, "has_shard": ~is_delivery | F.col("was_in_shard")},
+    )
+    return daily_kpis(events.where(on_host(host))).join(origins, "event_date")

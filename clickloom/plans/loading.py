@@ -11,16 +11,23 @@ from clickloom.functions.times import shard_date
 from clickloom.operators.flatten import flatten_events
 from clickloom.settings import DEFAULT_RUN_DATE, TIME, USER
 from clickloom.sources.export_json import parse_export_lines
-from clickloom.sources.folders import output_folder, scratch_folder
+from clickloom.sources.folders import Folder, output_folder, scratch_folder
 from clickloom.sources.inputs import read_input, shard_window
 from clickloom.sources.schemas import BIGINT, EVENT_FIELDS, INPUT_SCHEMAS, STRING, record
-from clickloom.sources.tables import PartitionedTable
+from clickloom.sources.tables import PartitionedTable, VersionedTable
 
 LINE = ("file_name", "line_id")
 LOADED_EVENTS = record(line_id=BIGINT, file_name=STRING, **EVENT_FIELDS)
 QUARANTINED_LINES = record(line_id=BIGINT, file_name=STRING, line_text=STRING, status=STRING)
 
 
+def accept_lines(lines: DataFrame, output: Folder, scratch: Folder) -> DataFrame:
+    """The events of the export lines that are fit to load. The others go into quarantine."""
+    parsed, is_event = scratch.keep(parse_export_lines(lines)), F.col("status") == "ok"
+    _quarantine(output).append_new(parsed.where(~is_event).select(*QUARANTINED_LINES.names), LINE)
+    return parsed.where(is_event).select(*LOADED_EVENTS.names)
+
+
 def ingest_export_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -30,13 +37,9 @@ def ingest_export_lines(
     """
     output = output_folder(spark, output_dir)
     events = PartitionedTable(output / "loaded_events", LOADED_EVENTS, "event_date")
-    quarantine = PartitionedTable(output / "quarantined_lines", QUARANTINED_LINES, "status")
-
     with scratch_folder(spark) as scratch:
-        lines = scratch.keep(parse_export_lines(read_input(spark, data_dir, "export_lines")))
-        is_event = F.col("status") == "ok"
-        events.append_new(lines.where(is_event).select(*LOADED_EVENTS.names), LINE)
-        quarantine.append_new(lines.where(~is_event).select(*QUARANTINED_LINES.names), LINE)
+        lines = read_input(spark, data_dir, "export_lines")
+        events.append_new(accept_lines(lines, output, scratch), LINE)
 
     loaded = flatten_events(events.read()).select(
         "line_id",
@@ -49,7 +52,7 @@ def ingest_export_lines(
         F.coalesce(F.array_size("items.quantity"), F.lit(0)).cast("bigint").alias("item_count"),
         "purchase_revenue",
     )
-    rejected = quarantine.read().select("line_id", "status")
+    rejected = _quarantine(output).read().select("line_id", "status")
     return loaded.unionByName(rejected, allowMissingColumns=True)
 
 
@@ -89,10 +92,12 @@ def overlay_intraday_shards(
 ) -> DataFrame:
     """Keep one table with each date's final shard, or its provisional one until that arrives.
 
-    A provisional shard never displaces a final one, not even one stored by an earlier run.
+    A provisional shard never displaces a final one, not even one stored by an earlier run. Its
+    size is recorded, so that it counts as superseded whichever of the two came first.
     """
-    folder = output_folder(spark, output_dir) / "current_events"
-    current = PartitionedTable(folder, INPUT_SCHEMAS["web_events"], "event_date")
+    output = output_folder(spark, output_dir)
+    current = PartitionedTable(output / "current_events", INPUT_SCHEMAS["web_events"], "event_date")
+    provisional = VersionedTable(output / "provisional_shard_sizes")
     arrived = read_input(spark, data_dir, "web_events")
 
     provisional_dates = current.partitions_of(arrived.where(~in_daily_shard()))
@@ -103,17 +108,26 @@ def overlay_intraday_shards(
     is_superseded = ~in_daily_shard() & F.col("event_date").isin(list(final_dates))
     current.replace_partitions(arrived.where(~is_superseded))
 
+    sizes = arrived.where(~in_daily_shard()).groupBy("event_date").count()
+    if provisional.exists():
+        sent_again = F.col("event_date").isin(list(provisional_dates))
+        sizes = sizes.union(provisional.read().where(~sent_again))
+
     source = F.when(in_daily_shard(), "daily").otherwise("intraday").alias("source")
     kept = (
         current.read()
         .groupBy("event_date", source)
         .agg(F.count("*").alias("kept_events"), F.count_distinct(USER).alias("users"))
     )
-    superseded = arrived.where(is_superseded).groupBy("event_date").count()
-    return kept.join(superseded, "event_date", "left").select(
+    superseded = F.coalesce(F.when(F.col("source") == "daily", F.col("count")), F.lit(0))
+    return kept.join(provisional.replace(sizes), "event_date", "left").select(
         shard_date("event_date").alias("event_date"),
         "source",
         "kept_events",
-        F.coalesce("count", F.lit(0)).alias("superseded_events"),
+        superseded.alias("superseded_events"),
         "users",
     )
+
+
+def _quarantine(output: Folder) -> PartitionedTable:
+    return PartitionedTable(output / "quarantined_lines", QUARANTINED_LINES, "status")

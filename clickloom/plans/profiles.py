@@ -5,12 +5,18 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.events import has_user, named, valid_transaction
 from clickloom.operators.flatten import flatten_events
+from clickloom.operators.joins import only_members
 from clickloom.settings import TIME, USER
 from clickloom.sources.folders import Folder, output_folder, scratch_folder
 from clickloom.sources.inputs import read_input
-from clickloom.sources.tables import PartitionedTable, VersionedTable
+from clickloom.sources.tables import KeyedTable, PartitionedTable
 
 SEEN_IDS = f"{USER} string, id string, kind string"
+SIGHTING = f"struct<{TIME}:bigint, market_id:string>"
+PROFILES = f"""
+    {USER} string, first_date date, last_date date, first_seen {SIGHTING}, last_seen {SIGHTING},
+    sessions bigint, orders bigint
+"""
 
 
 def _extremes() -> list[Column]:
@@ -30,9 +36,10 @@ def load_profiles(output: Folder, events: DataFrame) -> DataFrame:
 
     Counts can't be merged, as a session or an order can turn up in several loads. So their ids
     are kept in a narrow side table and counted from there. Everything else is a least or a
-    greatest value, and so a load can be repeated, reordered or stopped halfway.
+    greatest value, and so a load can be repeated, reordered or stopped halfway. Only the load's
+    own users are merged and written.
     """
-    profiles = VersionedTable(output / "user_profiles")
+    profiles = KeyedTable(output / "user_profiles", PROFILES, [USER])
     seen = PartitionedTable(output / "user_profile_ids", SEEN_IDS, "kind")
 
     sighting = F.when(F.col("market_id").isNotNull(), F.struct(TIME, "market_id"))
@@ -48,16 +55,18 @@ def load_profiles(output: Folder, events: DataFrame) -> DataFrame:
     kinds = ["sessions", "orders"]
     with scratch_folder(output.spark) as scratch:
         load = scratch.keep(hits.groupBy(USER, *kinds).agg(*_extremes()))
-        ids = load.unpivot(USER, kinds, "kind", "id").dropna().distinct()
-        seen.append_new(ids, ids.columns)
+        users = load.select(USER)
+        known = scratch.keep(only_members(seen.read(), users, [USER]))
+        ids = load.unpivot(USER, kinds, "kind", "id").dropna().select(*known.columns)
+        new = scratch.keep(ids.subtract(known))
+        seen.append(new)
 
-        parts = load.drop(*kinds).unionByName(seen.read().drop("id"), allowMissingColumns=True)
-        if profiles.exists():
-            parts = parts.unionByName(profiles.read().drop(*kinds), allowMissingColumns=True)
+        parts = load.drop(*kinds).unionByName(profiles.read(users).drop(*kinds))
+        parts = parts.unionByName(known.union(new).drop("id"), allowMissingColumns=True)
         counts = [F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds]
-        stored = profiles.replace(parts.groupBy(USER).agg(*_extremes(), *counts))
+        profiles.upsert(parts.groupBy(USER).agg(*_extremes(), *counts))
 
-    return stored.select(
+    return profiles.read().select(
         USER,
         "first_date",
         "last_date",

@@ -8,25 +8,19 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.numbers import sum_or_zero
 from clickloom.functions.urls import is_catalog_address, is_category_address, is_product_address
-from clickloom.operators.cohorts import (
-    CART_STEPS,
-    AddressRule,
-    page_cohort,
-    session_outcomes,
-    with_outcomes,
-)
+from clickloom.operators.cohorts import CART_STEPS, AddressRule, cohort_with_outcomes
 from clickloom.operators.counting import distinct_values
 from clickloom.reports.run import Events, Report, ReportRun
 from clickloom.settings import DEFAULT_RUN_DATE, LIVE_HOST, USER
 
 
-def cohort_funnel(cohort: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Per date, the cohort's users and sessions, and how far those sessions got.
+def cohort_funnel(cohort: DataFrame) -> DataFrame:
+    """Per date, the users and sessions of a cohort with outcomes, and how far the sessions got.
 
     A session that is in the cohort on two dates brings its whole outcome to both.
     """
     members = distinct_values(
-        with_outcomes(cohort, outcomes),
+        cohort,
         ["date"],
         [USER, "session_id"],
         *(F.bool_or(f"has_{step}").alias(step) for step in CART_STEPS),
@@ -44,7 +38,7 @@ def cohort_funnel(cohort: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def page_funnel(events: DataFrame, rule: AddressRule) -> DataFrame:
     """The daily funnel of sessions that viewed a page whose address meets the rule."""
-    return cohort_funnel(page_cohort(events, rule), session_outcomes(events))
+    return cohort_funnel(cohort_with_outcomes(events, rule))
 
 
 def catalog_funnel(events: DataFrame) -> DataFrame:
