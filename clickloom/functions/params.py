@@ -15,8 +15,13 @@ ValueField = Literal["string_value", "int_value", "double_value"]
 
 def param(key: str, field: ValueField = "string_value", params: str = "event_params") -> Column:
     """One value field of the first entry with `key`; null if there is no such entry."""
+    return F.expr(param_sql(key, field, params))
+
+
+def param_sql(key: str, field: ValueField, params: str) -> str:
+    """The SQL of `param`, for use inside a lambda."""
     position = f"int(array_position({params}.key, {_quoted(key)}))"
-    return F.expr(f"get({params}.value.{field}, {position} - 1)")
+    return f"get({params}.value.{field}, {position} - 1)"
 
 
 def has_param(key: str, text: str, params: str = "event_params") -> Column:

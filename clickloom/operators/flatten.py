@@ -1,10 +1,10 @@
 """From the nested export to flat event rows and item rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.events import session_key
-from clickloom.functions.params import ValueField, has_param, param
+from clickloom.functions.params import ValueField, has_param, param, param_sql
 from clickloom.functions.times import shard_date
 
 # Column name, then the parameter's key and the value field in which the site logs it.
@@ -76,6 +76,14 @@ def explode_items(events: DataFrame, *columns: str, keep_empty: bool = False) ->
     return events.select("*", explode(items).alias("item_position", "item")).withColumns(values)
 
 
+def greatest_of_items(column: str) -> Column:
+    """The greatest text that an item column has among an event's items."""
+    if column not in ITEM_PARAMS:
+        return F.array_max(f"items.{column}")
+    value = param_sql(*ITEM_PARAMS[column], "params")
+    return F.expr(f"array_max(transform(items.item_params, params -> string({value})))")
+
+
 def identified_items(events: DataFrame, *columns: str) -> DataFrame:
     """One row per item that has an `item_id`, with that id and the named item columns."""
     return explode_items(events, "item_id", *columns).where(F.col("item_id").isNotNull())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.events import is_page_view, named
 from clickloom.functions.urls import clean_address
-from clickloom.operators.flatten import explode_items
+from clickloom.operators.flatten import greatest_of_items
 from clickloom.operators.joins import lookup
 from clickloom.settings import PAGE_VIEW_EVENTS, SESSION
 
@@ -28,13 +28,13 @@ def with_join_key(events: DataFrame) -> DataFrame:
     return events.withColumn("join_key", clean_address(F.col("page_location")))
 
 
-def labelled_items(
-    events: DataFrame, sku_source: SkuSource = "item_id", keep_empty: bool = False
-) -> DataFrame:
-    """One row per item with its `PRODUCT_LABELS`. The SKU is its id or its numeric parameter."""
+def with_product_labels(events: DataFrame, sku_source: SkuSource = "item_id") -> DataFrame:
+    """Add the greatest `PRODUCT_LABELS` of each event's items, so that a basket stays one row.
+
+    The SKU is an item's id or its numeric parameter.
+    """
     sources = (sku_source, "item_category", "item_variant", "line_of_business")
-    labels = {label: F.col(name).cast("string") for label, name in zip(PRODUCT_LABELS, sources)}
-    return explode_items(events, *sources, keep_empty=keep_empty).withColumns(labels)
+    return events.withColumns(dict(zip(PRODUCT_LABELS, map(greatest_of_items, sources))))
 
 
 def greatest_labels(*labels: str) -> list[Column]:
@@ -51,7 +51,7 @@ def labelled_page_views(events: DataFrame, sku_source: SkuSource = "item_id") ->
     session_page = [*SESSION, "join_key"]
     keyed = with_join_key(events.where(named(*PAGE_EVENTS)))
     labels = (
-        labelled_items(keyed, sku_source)
+        with_product_labels(keyed.where("size(items.item_category) > 0"), sku_source)
         .groupBy(*session_page)
         .agg(*greatest_labels(*PRODUCT_LABELS))
     )

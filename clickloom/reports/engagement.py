@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.facts.durations import derive_item_durations
 from clickloom.functions.events import is_cart_source, named
 from clickloom.operators.flatten import explode_items
 from clickloom.operators.joins import lookup, repeat_rows
@@ -15,6 +16,9 @@ from clickloom.settings import DEFAULT_RUN_DATE, ENGAGED_CLICKS, ENGAGED_SECONDS
 SESSION_DAY = ("session_id", "date")
 SESSION_ITEM = (*SESSION_DAY, "item_name", "item_category")
 
+# The dwell times of one session and item are joined in up to this many parts.
+DURATION_PARTS = 1024
+
 
 def _few_files(rows: DataFrame) -> DataFrame:
     """These rows are a small part of each input file, and would else be stored in as many."""
@@ -38,10 +42,19 @@ def items_with_source(events: DataFrame) -> DataFrame:
 def engagement_rows(
     views: DataFrame, sources: DataFrame, durations: DataFrame, interactions: DataFrame
 ) -> DataFrame:
-    """Every combination of an item view with a dwell time and a source of its session and day.
+    """Every combination of an item view with a dwell time and a source of its session and day."""
+    combinations = counted_engagement(views, sources, durations, interactions)
+    return repeat_rows(combinations, F.col("copies")).drop("copies", "copy_number")
+
+
+def counted_engagement(
+    views: DataFrame, sources: DataFrame, durations: DataFrame, interactions: DataFrame
+) -> DataFrame:
+    """The `engagement_rows` of each session, with their number of `copies` instead of repeats.
 
-    Repeated rows on the three sides multiply. So each side is first reduced to its different
-    rows with their counts, those are joined, and only the result is multiplied out again.
+    Repeated rows on the three sides multiply, so each side is first reduced to its different
+    rows with their counts. Dwell times, which have no bound, are salted, and a view goes to just
+    the parts that its item has.
     """
 
     def tally(rows: DataFrame, name: str, *columns: str) -> DataFrame:
@@ -55,16 +68,22 @@ def engagement_rows(
         tally(info_clicks.dropna(subset=SESSION_DAY), "info_link_clicks", *SESSION_DAY),
         SESSION_DAY,
     )
-    for name, side, value in (
-        ("sources", known_sources, "add_to_cart_type"),
-        ("durations", durations, "duration_seconds"),
-    ):
-        matches = tally(side.dropna(subset=SESSION_ITEM), name, *SESSION_ITEM, value)
-        joined = lookup(joined, matches, SESSION_ITEM)
+    additions = tally(known_sources, "sources", *SESSION_ITEM, "add_to_cart_type")
+    salted = durations.dropna(subset=SESSION_ITEM).withColumn(
+        "part", F.pmod(F.xxhash64("duration_seconds"), DURATION_PARTS)
+    )
+    parts = salted.groupBy(*SESSION_ITEM).agg(F.collect_set("part").alias("parts"))
+    for side in (additions.dropna(subset=SESSION_ITEM), parts):
+        joined = lookup(joined, side, SESSION_ITEM)
+    joined = lookup(
+        joined.withColumn("part", F.explode_outer("parts")),
+        tally(salted, "durations", *SESSION_ITEM, "part", "duration_seconds"),
+        [*SESSION_ITEM, "part"],
+    )
 
     long_enough = F.col("duration_seconds") >= ENGAGED_SECONDS
     engaged = long_enough & (F.col("info_link_clicks") >= ENGAGED_CLICKS)
-    combinations = joined.fillna({"info_link_clicks": 0, "sources": 1, "durations": 1}).select(
+    return joined.fillna({"info_link_clicks": 0, "sources": 1, "durations": 1}).select(
         "date",
         "market_id",
         "item_name",
@@ -75,7 +94,6 @@ def engagement_rows(
         F.when(engaged, 1).otherwise(0).alias("passed_filters_flag"),
         (F.col("views") * F.col("sources") * F.col("durations")).alias("copies"),
     )
-    return repeat_rows(combinations, F.col("copies")).drop("copies", "copy_number")
 
 
 ITEM_VIEW_ROWS = Report("item_view_rows", viewed_items, (Events.ANY_HOST,))
@@ -112,9 +130,12 @@ def item_engagement(
     data_dir: str,
     run_date: dt.date = DEFAULT_RUN_DATE,
     output_dir: str | None = None,
+    derive_durations: bool = False,
 ) -> DataFrame:
     """Publish the two feeder tables, then flag item views with long dwell and info clicks."""
     run = ReportRun(spark, data_dir, run_date, output_dir)
+    if derive_durations:
+        run.substitutes["item_durations"] = derive_item_durations(spark, data_dir, run.output.path)
     run.publish(ITEM_VIEW_ROWS)
     run.publish(ITEM_CART_SOURCE_ROWS)
     return run.build(ITEM_ENGAGEMENT)

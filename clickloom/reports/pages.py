@@ -72,7 +72,7 @@ def traffic_by_labelled_page(
     """
     additions = events.where(named("add_to_cart"))
     views = flag_members(
-        labelled_page_views(events, sku_source), additions, ["session_id"], "added_to_cart"
+        labelled_page_views(events, sku_source), additions, ["session_id"], "added_to_cart", TIME
     ).withColumn("view_id", F.concat(USER, F.col(TIME).cast("string")))
     measures = {
         "total_sessions_on_page": Distinct("session_id"),

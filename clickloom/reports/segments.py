@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.events import has_transaction, named
@@ -10,10 +10,9 @@ from clickloom.functions.urls import OVERALL_SEGMENT, SECTION_SEGMENTS, page_pat
 from clickloom.operators.counting import distinct_values
 from clickloom.operators.product_labels import (
     PAGE_EVENTS,
-    PRODUCT_LABELS,
     greatest_labels,
-    labelled_items,
     with_join_key,
+    with_product_labels,
 )
 from clickloom.reports.run import Events, Report, ReportRun
 from clickloom.settings import DEFAULT_RUN_DATE, LIVE_HOST, NOT_SET, USER
@@ -34,6 +33,7 @@ FILTERS = (
 PAGE = ("page_title", "page_location")
 LABELS = (*FILTERS, *PAGE)
 STEPS = {"atc_users": "added", "checkout_users": "began_checkout", "purchase_users": "ordered"}
+VISIT_ONLY = ("date", "market_id", "priority_region", *PAGE, "segments", *STEPS.values())
 
 
 def labelled_visits(events: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def labelled_visits(events: DataFrame) -> DataFrame:
     conditions = (named("add_to_cart"), named("begin_checkout"), has_transaction())
     bits = sum(touches[segment].cast("int") * 2**n for n, segment in enumerate(SEGMENTS))
     hits = (
-        with_join_key(events.where(named(*SEGMENT_EVENTS)))
+        with_product_labels(with_join_key(events.where(named(*SEGMENT_EVENTS))))
         .withColumn("path", page_path(F.col("page_location")))
         .withColumns({"segments": bits, **dict(zip(STEPS.values(), conditions))})
     )
@@ -55,12 +55,23 @@ def labelled_visits(events: DataFrame) -> DataFrame:
         F.bit_or("segments").alias("segments"),
         *(F.bool_or(step).alias(step) for step in STEPS.values()),
     ]
-    pages = labelled_items(hits, keep_empty=True).groupBy(*VISIT, "join_key").agg(*merged)
 
-    # A session now has one row per page and date, however often it was there.
-    all_dates = Window.partitionBy("session_id", USER, "join_key")
-    shared = pages.withColumns({label: F.max(label).over(all_dates) for label in PRODUCT_LABELS})
-    return shared.groupBy(*VISIT).agg(*merged).fillna(NOT_SET, LABELS)
+    # An event counts for its visit, and with just its product labels for its page on all dates.
+    is_page = F.col("is_page")
+    visits_and_pages = (
+        hits.withColumn("is_page", F.explode(F.lit([False, True])))
+        .withColumns({"join_key": F.when(is_page, F.col("join_key")), "day": F.col("date")})
+        .withColumns({name: F.when(~is_page, F.col(name)) for name in VISIT_ONLY})
+        .groupBy(*VISIT, "join_key")
+        .agg(*merged, F.collect_set("day").alias("days"))
+    )
+    return (
+        visits_and_pages.where("date IS NOT NULL OR size(days) > 1")
+        .withColumn("date", F.explode("days"))
+        .groupBy(*VISIT)
+        .agg(*merged)
+        .fillna(NOT_SET, LABELS)
+    )
 
 
 def funnel_by_segment(events: DataFrame) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from clickloom.analyses.navigation import session_views
 from clickloom.functions.times import SECOND
 from clickloom.jobs import JOBS
-from clickloom.operators.joins import lookup
+from clickloom.operators.joins import lookup, lookup_known
 from clickloom.operators.timeline import SLICE_SECONDS, with_previous
 from clickloom.plans.loading import store_event_shards
 from clickloom.plans.refresh import REPORTS
+from clickloom.reports.engagement import counted_engagement
 from clickloom.reports.run import ReportRun
 from clickloom.settings import SESSION, TIME
 from clickloom.sources.inputs import check_inputs, read_events
@@ -44,6 +45,7 @@ def largest_task_share(frame):
         "arpu_by_site_search",
         "add_to_cart_by_page",
         "checkout_error_recovery",
+        "product_page_funnel",
         "purchase_funnel_by_market",
         "segmented_funnel",
     ],
@@ -54,6 +56,16 @@ def test_report_takes_one_scan_and_no_join(spark, odd_dir, report):
     assert "Join" not in plan
 
 
+@pytest.mark.parametrize("report", ["product_page_funnel", "segmented_funnel"])
+def test_funnel_takes_four_shuffles(spark, odd_dir, report):
+    assert report_plan(spark, odd_dir, report).count("Exchange") == 4
+
+
+@pytest.mark.parametrize("report", ["page_performance", "segmented_funnel"])
+def test_baskets_are_not_exploded_for_their_labels(spark, odd_dir, report):
+    assert not re.findall("Generate .*arrays_zip", report_plan(spark, odd_dir, report))
+
+
 def test_filters_reach_the_scan_and_unused_nested_fields_are_not_read(spark, odd_dir):
     kpis = report_plan(spark, odd_dir, "all_users_daily_kpis").split("PushedFilters")[1]
     assert "GreaterThanOrEqual(table_suffix,20250101)" in kpis
@@ -123,3 +135,17 @@ def test_a_hot_key_is_split_even_against_a_freshly_aggregated_table(spark, confi
     with configured(sensitive):
         assert "skew=true" not in executed_plan(rows.join(table, "key", "left"))
         assert "skew=true" in executed_plan(lookup(rows, table, ["key"]))
+
+
+def test_rows_without_a_key_are_spread_over_all_tasks(spark):
+    rows = spark.range(10_000).selectExpr("if(id < 100, id, NULL) AS key", "id")
+    joined = lookup_known(rows, rows.dropna().toDF("key", "found"), ["key"], scatter="id")
+    assert largest_task_share(joined) < 0.25 and joined.dropna().count() == 100
+
+
+def test_the_dwell_times_of_one_session_and_item_are_joined_in_many_tasks(spark):
+    key = ["'s' session_id", "DATE '2026-01-10' AS date", "'i' item_name", "'c' item_category"]
+    rows = spark.range(5000).selectExpr(*key, "id AS duration_seconds", "string(id % 3) market_id")
+    nothing = rows.limit(0).selectExpr("*", "'' AS add_to_cart_type", "'' AS link_classes")
+    joined = counted_engagement(rows, nothing, rows, nothing).where("copies > 0")
+    assert largest_task_share(joined) < 0.25 and joined.count() == 15_000
