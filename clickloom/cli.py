@@ -7,12 +7,18 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import Column, DataFrame
+
 from clickloom.jobs import JOB_GROUPS, JOBS
 from clickloom.session import start_session
 
 ARGUMENT_HELP = {
     "output_dir": "folder for the job's tables; use the same one to resume or to add to them",
     "run_date": "YYYY-MM-DD; windows end the day before it",
+    "run_dates": "YYYY-MM-DD; one rebuild for each, in this order",
+    "report": "name of a dashboard report",
+    "order": "columns to sort by, each with :desc if falling",
+    "keep_versions": "log the version folders before so many of the newest",
     "split_date": "YYYY-MM-DD; the model learns from the days before it",
     "since": "YYYY-MM-DD; first day of the window",
     "host": "hostname of the live site",
@@ -22,6 +28,8 @@ ARGUMENT_HELP = {
     "months_at_once": "how many months to write side by side",
     "redo_months": "YYYYMM; finished months to write again",
     "files_per_batch": "files per batch, instead of a limit in bytes",
+    "derive_durations": "take dwell times from the events, not from item_durations",
+    "retention_days": "days without an event after which a user is erased",
     "fraction": "share of the users to keep",
     "seed": "decides which users are kept",
 }
@@ -62,10 +70,18 @@ def _parsing(parameter: inspect.Parameter) -> dict[str, object]:
         return {"required": True, "default": argparse.SUPPRESS}
     if kind is bool:
         return {"action": "store_true"}
-    if typing.get_origin(parameter.annotation) is Sequence:
-        return {"nargs": "+", "default": parameter.default}
-    default = dt.date.today() if parameter.name == "run_date" else parameter.default
-    return {"type": dt.date.fromisoformat if kind is dt.date else kind, "default": default}
+    today = {"run_date": dt.date.today(), "run_dates": [dt.date.today()]}
+    return {
+        "type": dt.date.fromisoformat if kind is dt.date else kind,
+        "nargs": "+" if typing.get_origin(parameter.annotation) is Sequence else None,
+        "default": today.get(parameter.name, parameter.default),
+    }
+
+
+def reading_order(rows: DataFrame) -> list[Column]:
+    """The order of a preview: the latest date first, and then by the columns from the left."""
+    dates = [rows[name].desc() for name, kind in rows.dtypes if kind in ("date", "timestamp")]
+    return [*dates[:1], *(rows[name].asc_nulls_last() for name in rows.columns)]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -79,4 +95,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     if save:
         result.write.parquet(save)
     else:
-        result.show(25, truncate=60)
+        result.orderBy(*reading_order(result)).show(25, truncate=60)

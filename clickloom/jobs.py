@@ -12,6 +12,7 @@ from clickloom.analyses.audience import (
     weekly_retention,
 )
 from clickloom.analyses.buyers import buyer_rfm_scores, registration_cohort_revenue
+from clickloom.analyses.campaigns import campaign_attribution
 from clickloom.analyses.funnels import (
     brand_category_funnel,
     funnel_step_times,
@@ -58,6 +59,7 @@ from clickloom.facts.drilldowns import (
     product_page_sessions,
     search_user_sessions,
 )
+from clickloom.facts.durations import derive_item_durations
 from clickloom.facts.flat_tables import flatten_event_items, flatten_event_params
 from clickloom.facts.pages import classify_pages, enrich_page_views, url_path_traffic
 from clickloom.facts.sessions import inactivity_sessions, session_facts, session_segments
@@ -70,8 +72,11 @@ from clickloom.models.segments import cluster_users
 from clickloom.plans.backfill import backfill_product_page_funnel
 from clickloom.plans.late_events import merge_late_events, restate_daily_kpis
 from clickloom.plans.loading import ingest_export_lines, overlay_intraday_shards, store_event_shards
+from clickloom.plans.nightly import load_sources_to_reports
 from clickloom.plans.profiles import upsert_user_profiles
+from clickloom.plans.publishing import export_ordered_report, republish_report
 from clickloom.plans.refresh import refresh_all_reports
+from clickloom.plans.retention import purge_inactive_users
 from clickloom.reports.checkout import checkout_error_recovery, checkout_error_sessions
 from clickloom.reports.engagement import item_cart_source_rows, item_engagement, item_view_rows
 from clickloom.reports.items import (
@@ -138,7 +143,11 @@ JOB_GROUPS = {
         store_event_shards,
         overlay_intraday_shards,
         upsert_user_profiles,
+        purge_inactive_users,
         refresh_all_reports,
+        republish_report,
+        export_ordered_report,
+        load_sources_to_reports,
     ),
     "Fact tables": (
         product_page_sessions,
@@ -154,6 +163,7 @@ JOB_GROUPS = {
         session_segments,
         inactivity_sessions,
         transaction_ledger,
+        derive_item_durations,
         user_day_facts,
         first_error_per_user,
         stitch_identities,
@@ -173,6 +183,7 @@ JOB_GROUPS = {
     "Analyses": (
         purchase_source_attribution,
         cart_page_attribution,
+        campaign_attribution,
         markov_section_attribution,
         kpi_cube,
         rolling_active_users,

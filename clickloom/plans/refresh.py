@@ -72,6 +72,25 @@ REPORT_COLUMNS = (
 )
 
 
+def publish_all(run: ReportRun, force: bool, reports_at_once: int = 4) -> None:
+    """Build the tables not yet stored for the run, or with `force` all, feeder tables first."""
+    tables = [report for report in REPORTS if not report.is_view]
+    pending = [report for report in tables if force or not run.is_stored(report)]
+    log.info("%d of %d tables to build for %s", len(pending), len(tables), run.label)
+
+    with scratch_folder(run.spark) as scratch:
+        if first_days := [FIRST_DAYS[r.name] for r in pending if r.name in FIRST_DAYS]:
+            # All text parameters share one nested column, so every report would read it whole.
+            # Flattened once, each report reads just the narrow columns it needs.
+            window = shard_window(run.events, min(first_days), run.run_date)
+            run.events = scratch.keep(window.select(*REPORT_COLUMNS))
+        while pending:
+            waiting = [r for r in pending if any(source in pending for source in r.reads)]
+            ready = [report for report in pending if report not in waiting]
+            run_side_by_side(run.spark, run.publish, ready, reports_at_once)
+            pending = waiting
+
+
 def refresh_all_reports(
     spark: SparkSession,
     data_dir: str,
@@ -91,22 +110,7 @@ def refresh_all_reports(
     side_tables = {name for report in REPORTS for name in report.reads if isinstance(name, str)}
     check_inputs(spark, data_dir, "web_events", *sorted(side_tables))
     run = ReportRun(spark, data_dir, run_date, output_dir, host)
-    tables = [report for report in REPORTS if not report.is_view]
-    pending = [report for report in tables if force or not run.is_stored(report)]
-    log.info("%d of %d tables to build for %s", len(pending), len(tables), run.label)
-
-    with scratch_folder(spark) as scratch:
-        if first_days := [FIRST_DAYS[r.name] for r in pending if r.name in FIRST_DAYS]:
-            # All text parameters share one nested column, so every report would read it whole.
-            # Flattened once, each report reads just the narrow columns it needs.
-            window = shard_window(run.events, min(first_days), run_date)
-            run.events = scratch.keep(window.select(*REPORT_COLUMNS))
-        while pending:
-            waiting = [r for r in pending if any(source in pending for source in r.reads)]
-            ready = [report for report in pending if report not in waiting]
-            run_side_by_side(spark, run.publish, ready, reports_at_once)
-            pending = waiting
-
+    publish_all(run, force, reports_at_once)
     if database:
         for report in REPORTS:
             run.register(report, database)

@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, each through a Parquet table on shared storage."""
+    """Apply the stages to the folder's documents, each through a table on shared storage."""
     docs = read_table(spark, sf_dir, "documents")
     with workspace(spark) as scratch:
         for _, stage in STAGES:

@@ -1,12 +1,13 @@
 """The command line."""
 
 import datetime as dt
+import re
 
 import pytest
 
 from clickloom.cli import build_parser, main
 from clickloom.jobs import JOBS
-from tests.compare import assert_as_stated
+from tests.compare import assert_as_stated, stated
 
 
 def test_help_describes_every_job():
@@ -37,3 +38,10 @@ def test_a_result_is_saved_or_shown(spark, odd_dir, tmp_path, capsys):
     assert_as_stated(spark.read.parquet(saved), "registration_funnel", odd_dir)
     main(["transaction_ledger", odd_dir])
     assert "logged_revenue" in capsys.readouterr().out
+
+
+def test_the_preview_begins_with_the_latest_date(spark, sample_dir, capsys):
+    main(["registration_funnel", sample_dir, "--run-date", "2026-02-01"])
+    shown = re.findall(r"\d{4}-\d\d-\d\d", capsys.readouterr().out)
+    dates = sorted((str(row[0]) for row in stated(sample_dir, "registration_funnel")), reverse=True)
+    assert shown == dates[:25]

@@ -9,16 +9,18 @@ from clickloom.operators.flatten import flatten_events
 from clickloom.plans.backfill import backfill_product_page_funnel
 from clickloom.plans.late_events import merge_late_events, restate_daily_kpis
 from clickloom.plans.loading import ingest_export_lines, overlay_intraday_shards, store_event_shards
+from clickloom.plans.nightly import UnbalancedStore, load_sources_to_reports
 from clickloom.plans.profiles import load_profiles, upsert_user_profiles
+from clickloom.plans.retention import purge_inactive_users
 from clickloom.reports.kpis import all_users_daily_kpis
 from clickloom.sources.export_json import parse_export_lines
 from clickloom.sources.folders import Folder
 from clickloom.sources.inputs import read_events, read_input
 from clickloom.sources.schemas import EVENT_FIELDS
-from clickloom.sources.tables import PartitionedTable, VersionedTable
+from clickloom.sources.tables import KeyedTable, PartitionedTable, VersionedTable
 from tests.compare import assert_as_stated, bag, rows_of
-from tests.failures import data_files, stopping
-from tests.rows import PRODUCT_PAGE, delivery, event, write_inputs
+from tests.failures import data_files, stopping, writing_at_most
+from tests.rows import PRODUCT_PAGE, delivery, event, flat_events, write_inputs
 
 GOOD = '"event_date":"20260110","event_timestamp":"17","event_name":"x"'
 
@@ -50,6 +52,8 @@ LINES = {
     f'{{{GOOD},"event_timestamp":true}}': "bad_timestamp",
     f'{{{GOOD},"event_name":""}}': "no_name",
     f'{{{GOOD},"event_name":null}}': "no_name",
+    f'{{{GOOD},"event_name":{{"a":1}}}}': "no_name",
+    f'{{{GOOD},"event_name":["x"]}}': "no_name",
 }
 
 
@@ -107,6 +111,13 @@ def test_a_field_of_the_wrong_type_is_null_and_its_neighbours_stay(spark):
     assert parsed.select(*fields).first() == (None, "me", [None, None], [2, None], [None, 3.0])
 
 
+def test_a_stray_list_element_is_null_and_the_others_stay(spark, tmp_path):
+    params = '[5,"x",{"key":"ga_session_id","value":{"int_value":"7"}},[]]'
+    lines = export_lines([f'{{{GOOD},"event_params":{params},"items":[{{"item_id":"A"}},5]}}'])
+    loaded = ingest_export_lines(spark, write_inputs(tmp_path, export_lines=lines))
+    assert loaded.select("status", "ga_session_id", "item_count").first() == ("ok", 7, 2)
+
+
 def test_ingestion_agrees_with_a_plain_json_parser(spark, data_dir):
     lines = read_input(spark, data_dir, "export_lines").collect()
     expected = [(line.line_id, *read_line(line.line_text)) for line in lines]
@@ -147,7 +158,7 @@ def test_the_final_shard_wins_whichever_arrives_first(spark, tmp_path, order):
     for n in order:
         data = write_inputs(tmp_path / str(n), web_events=arrivals[n])
         current = overlay_intraday_shards(spark, data, str(tmp_path / "out"))
-    assert rows_of(current.select("source", "kept_events")) == bag([("daily", 1)])
+    assert rows_of(current) == bag([(dt.date(2026, 1, 10), "daily", 1, 2, 1)])
 
 
 def test_merges_in_any_batches_and_with_stops_give_one_table(spark, odd_tables, odd_dir, tmp_path):
@@ -185,12 +196,42 @@ def test_restating_removes_a_date_left_without_events_and_adds_new_shards(spark,
     assert found == {11: (2, True), 12: (1, False), 13: (1, False)}
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
+def test_restating_keeps_what_earlier_batches_brought(spark, tmp_path, order):
+    batches = [
+        {"web_events": [event(), event("add_to_cart", at=1)]},
+        {"late_events": [delivery(1, event(user="v")), delivery(2, event(user="w", order="T"))]},
+        {"late_events": [delivery(3, event(user="w"), hour=1)]},
+    ]
+    for n in order:
+        data = write_inputs(tmp_path / str(n), **batches[n])
+        if n == 1:
+            with stopping(VersionedTable, "replace"):
+                restate_daily_kpis(spark, data, str(tmp_path / "out"))
+        table = restate_daily_kpis(spark, data, str(tmp_path / "out"))
+    assert rows_of(table) == bag([(dt.date(2026, 1, 10), 3, 3, 1, 0, 0, 0, True)])
+
+
+def test_new_shards_reopen_their_month_and_those_of_their_sessions(spark, tmp_path):
+    views = {"a": "20251130", "b": "20251231", "c": "20260110", "d": "20260120"}
+    rows = [event(user=user, page_location=PRODUCT_PAGE, date=day) for user, day in views.items()]
+    rows.append(event("purchase", user="b", order="T", date="20260101"))
+    early, output = write_inputs(tmp_path / "a", web_events=rows[:3]), tmp_path / "out"
+    backfill_product_page_funnel(spark, early, str(output))
+
+    before, data = data_files(output), write_inputs(tmp_path / "b", web_events=rows)
+    table = backfill_product_page_funnel(spark, data, str(output))
+    assert_as_stated(table, "backfill_product_page_funnel", data)
+    assert "month=202511" not in {file.parent.name for file in data_files(output) ^ before}
+
+
 def test_a_stopped_backfill_redoes_only_the_unfinished_month(spark, odd_dir, tmp_path):
     with stopping(Folder, "mark", at_call=2):
         backfill_product_page_funnel(spark, odd_dir, str(tmp_path), months_at_once=1)
     before = data_files(tmp_path)
     table = backfill_product_page_funnel(spark, odd_dir, str(tmp_path))
-    assert {file.parent.name for file in data_files(tmp_path) ^ before} == {"month=202501"}
+    changed = {file.parent.name for file in data_files(tmp_path) ^ before}
+    assert {name for name in changed if name.startswith("month=")} == {"month=202501"}
     assert_as_stated(table, "backfill_product_page_funnel", odd_dir)
 
 
@@ -206,7 +247,52 @@ def test_redoing_a_month_replaces_its_rows_even_with_none(spark, tmp_path):
 def test_profiles_do_not_depend_on_order_repeats_or_stops_of_loads(spark, odd_dir, tmp_path):
     output = Folder(spark, str(tmp_path))
     load_profiles(output, flatten_events(read_input(spark, odd_dir, "late_events")))
-    with stopping(VersionedTable, "replace"):
+    with stopping(KeyedTable, "upsert"):
         load_profiles(output, read_events(spark, odd_dir))
     profiles = upsert_user_profiles(spark, odd_dir, str(tmp_path))
     assert_as_stated(profiles, "upsert_user_profiles", odd_dir)
+
+
+def test_a_small_load_writes_only_its_own_profiles(spark, tmp_path):
+    output = Folder(spark, str(tmp_path))
+    load_profiles(output, flat_events(spark, [event(user=str(n)) for n in range(5000)]))
+    with writing_at_most(2, tmp_path):
+        profiles = load_profiles(output, flat_events(spark, [event(user="7", session=2)]))
+    assert dict(profiles.groupBy("sessions").count().collect()) == {1: 4999, 2: 1}
+
+
+def test_a_stopped_purge_ends_right_and_spares_a_shared_session_id(spark, tmp_path):
+    old = [event(user="a", session=n, date="20250804") for n in (11, 2)]
+    recent = [event(user="a1", date="20250805"), event(user=None, date="20250101")]
+    clicks = [{"session_id": session} for session in ("a11", "a2", "unowned", None)]
+    data = write_inputs(tmp_path / "in", web_events=old + recent, item_interactions=clicks)
+    output = tmp_path / "out"
+    with stopping(PartitionedTable, "rewrite_partitions", after=True):
+        purge_inactive_users(spark, data, output_dir=str(output))
+
+    before = data_files(output)
+    accounts = purge_inactive_users(spark, data, output_dir=str(output))
+    assert {file.parent.name for file in data_files(output) ^ before} == {"day=2025-08-04"}
+    assert rows_of(accounts.where("removed_rows > 0")) == bag(
+        [("web_events", dt.date(2025, 8, 4), 2, 0), ("item_interactions", None, 1, 3)]
+    )
+
+
+def test_nightly_loads_build_on_each_other_and_a_short_store_is_not_published(spark, tmp_path):
+    output, line = str(tmp_path / "out"), export_lines([json.dumps(event(user="l")), "cut {"])
+    late = [delivery(1, event(order="T")), delivery(2, event(user="l", order="T"))]
+    early = [event(user=user, shard="intraday_20260110") for user in "uxyz"]
+    first = write_inputs(tmp_path / "a", web_events=early, export_lines=line, late_events=late)
+    with stopping(PartitionedTable, "rewrite_partitions"):
+        load_sources_to_reports(spark, first, output_dir=output)
+    with pytest.raises(UnbalancedStore, match="20260110"):
+        load_sources_to_reports(spark, write_inputs(tmp_path / "none"), output_dir=output)
+    with stopping(PartitionedTable, "rewrite_partitions", after=True):
+        load_sources_to_reports(spark, first, output_dir=output)
+
+    final, late = [event(), event(), event(user="v")], [delivery(3, event(user="l"), hour=1)]
+    second = write_inputs(tmp_path / "b", web_events=final, export_lines=line, late_events=late)
+    assert rows_of(load_sources_to_reports(spark, second, output_dir=output)) == bag(
+        [(dt.date(2026, 1, 10), 3, 1, 3, 2, 3, 3, 3, 1)]
+    )
+    assert spark.read.parquet(f"{output}/quarantined_lines").count() == 1
