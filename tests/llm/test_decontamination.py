@@ -98,3 +98,5 @@ def test_empty_tables(spark, tmp_path):
     assert contamination_verdicts(spark, no_items).collect() == [(1, False, 0, 0, 0, 0)]
     no_documents = write_corpus(tmp_path, documents=[], benchmark=[(1, "text")])
     assert contamination_verdicts(spark, no_documents).isEmpty()
+    no_words = write_corpus(tmp_path, documents=[(1, None)], benchmark=[(1, "text")])
+    assert contamination_verdicts(spark, no_words).collect() == [(1, False, 0, 0, 0, 0)]

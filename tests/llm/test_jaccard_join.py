@@ -102,3 +102,8 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_empty_table(spark):
     assert similar_groups(documents(spark, [])).isEmpty()
+
+
+def test_a_table_without_any_word(spark):
+    found = similar_groups(documents(spark, [(1, None), (2, " "), (None, "")]))
+    assert bag(found) == Counter([(1, 0, 1, 1), (2, 0, 2, 2), (None, 0, None, None)])
