@@ -27,7 +27,7 @@ def live_daily_kpis(events: DataFrame, folder: Folder) -> LiveTable:
     def counted(seen: DataFrame) -> DataFrame:
         return count_kpis(seen).withColumn("month", month_of("event_date"))
 
-    log = PartitionedTable(folder / "sightings", sightings(events).schema, "week")
+    log = PartitionedTable(folder / "sightings", sightings(events).schema, "week", ["date"])
     kpis = PartitionedTable(folder / "table", counted(sightings(events)).schema, "month")
 
     def update(batch: DataFrame, _: int) -> None:
