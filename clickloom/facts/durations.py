@@ -22,9 +22,10 @@ def item_view_seconds(events: DataFrame) -> DataFrame:
     views = explode_items(hits.where(named("view_item")), *labels)
     views = views.select("session_id", *labels, "date", TIME).distinct()
 
-    # Every view is a moment of its own, and all other events are one, at the last of them.
-    moment = F.when(is_page_view() | named("view_item"), F.col(TIME)).alias("moment")
-    stops = hits.groupBy("session_id", moment).agg(F.max(TIME).alias(TIME)).drop("moment")
+    # Each time that something is shown is a stop, and so is the last of all events.
+    shown = F.when(is_page_view() | named("view_item"), F.col(TIME))
+    moments = hits.withColumn("moment", F.explode(F.array(shown, F.lit(None))))
+    stops = moments.groupBy("session_id", "moment").agg(F.max(TIME).alias(TIME)).drop("moment")
     seconds = F.expr(f"coalesce(sum(stop.{TIME} - {TIME}), 0) DIV {SECOND}")
     return (
         join_first_after(views, stops, ["session_id"], "stop")

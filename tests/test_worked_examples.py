@@ -206,11 +206,13 @@ def test_a_view_lasts_until_the_next_one_or_the_end_of_its_session(run):
         event(at=3 * half),
         event("view_item", at=MINUTE, items=[item()]),
         event("purchase", at=MINUTE + 5 * half, date="20260111"),
-        event("view_item", user="v", items=[item()]),
+        *(event("view_item", user=user, items=[item()]) for user in "vw"),
+        event("add_to_cart", user="w", at=SECOND),
+        event(user="w", at=MINUTE),
     ]
+    totals = [("u1", "Pump", 4), ("u1", "Hose", 1), ("v1", "Pump", 0), ("w1", "Pump", 60)]
     assert run("derive_item_durations", events) == bag(
-        (session, name, "Pumps", DAY, seconds)
-        for session, name, seconds in [("u1", "Pump", 4), ("u1", "Hose", 1), ("v1", "Pump", 0)]
+        (session, name, "Pumps", DAY, seconds) for session, name, seconds in totals
     )
 
 
