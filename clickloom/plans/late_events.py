@@ -150,4 +150,4 @@ def _merged_kpis(merged: DataFrame, host: str) -> DataFrame:
         [F.col("date").alias("event_date")],
         {"restated": is_delivery, "has_shard": ~is_delivery | F.col("was_in_shard")},
     )
-    return daily_kpis(events.where(on_host(host))).join(origins, "event_date")
+    return lookup(daily_kpis(events.where(on_host(host))), origins, ["event_date"])

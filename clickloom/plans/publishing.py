@@ -50,7 +50,7 @@ def republish_report(
     """
     chosen, output = _report_named(report), output_folder(spark, output_dir)
     views = [other for other in REPORTS if other.is_view and chosen in other.reads]
-    database, reader, seen = database or _own_database(output), spark.newSession(), []
+    database, reader, seen = database or _own_database(output), _another_session(spark), []
     for run_date in run_dates:
         run = ReportRun(spark, data_dir, run_date, output.path, host)
         run.publish_feeders(chosen)
@@ -104,6 +104,14 @@ def _report_named(name: str) -> Report:
     return reports[name]
 
 
+def _another_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings and catalog, but no temporary views, like a dashboard's."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def _own_database(output: Folder) -> str:
     name = f"reports_{sha256(output.path.encode()).hexdigest()[:12]}"
     create = f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {{path}}"

@@ -2,7 +2,7 @@
 
 import datetime as dt
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,10 +60,11 @@ def purge_inactive_users(
             .agg(F.bool_and("idle").alias("idle"))
             .where("idle")
         )
-        for name in SESSION_TABLES:
-            _erase(copies[name], sessions, "session_id")
-        for name in EVENT_TABLES:
-            _erase(copies[name], users, USER)
+        for names, erase in (
+            (SESSION_TABLES, partial(_erase, sessions, "session_id")),
+            (EVENT_TABLES, partial(_erase, users, USER)),
+        ):
+            run_side_by_side(spark, erase, map(copies.get, names), len(names))
 
     kept = F.coalesce("kept", F.lit(0))
     remaining = _row_counts(copies).withColumnRenamed("count", "kept")
@@ -88,7 +89,7 @@ def _row_counts(copies: Mapping[str, PartitionedTable]) -> DataFrame:
     return rows.groupBy("table_name", "day").count()
 
 
-def _erase(copy: PartitionedTable, expired: DataFrame, key: str) -> None:
+def _erase(expired: DataFrame, key: str, copy: PartitionedTable) -> None:
     if days := copy.partitions_of(only_members(copy.read().dropna(subset=key), expired, [key])):
         flagged = flag_members(copy.read(days), expired, [key], "expired", scatter="day")
         copy.rewrite_partitions(flagged.where("NOT expired").drop("expired"), days)
