@@ -18,6 +18,8 @@ from clickloom.sources.folders import Folder
 # Up to this depth there are at most 256 contexts of 255 nodes, and each has very many n-grams.
 BROADCAST_DEPTH = 1
 
+PLACES = list(range(8))
+
 
 def gram_log_probabilities(grams: DataFrame, depth: int, scratch: Folder) -> DataFrame:
     """Each n-gram's `key`, and as `value` the log10 probability of its last byte after the rest.
@@ -25,23 +27,24 @@ def gram_log_probabilities(grams: DataFrame, depth: int, scratch: Folder) -> Dat
     A key holds `depth` + 1 bytes, the latest lowest, and its `total` says how often it occurs in
     the training text. That may be never: an unseen node predicts both bits alike.
     """
-    priced = grams.select("key", F.array_repeat(F.lit(0.5), 8).alias("chances"))
+    priced = grams.select("key", *(F.lit(0.5).alias(f"chance_{place}") for place in PLACES))
     for length, nodes in _levels(grams, depth, scratch):
         entries = F.collect_list(F.struct("node", F.struct("weight", "zeros", "ones")))
         trees = nodes.groupBy("context").agg(F.map_from_entries(entries).alias("tree"))
-        priced = lookup(
+        located = lookup(
             priced.withColumn("context", _latest(F.shiftright("key", 8), length)),
             F.broadcast(trees) if length <= BROADCAST_DEPTH else trees,
             ["context"],
-        ).select("key", F.transform("chances", _mix).alias("chances"))
-    logarithm = F.aggregate("chances", F.lit(0.0), lambda total, chance: total + F.log10(chance))
-    return priced.select("key", logarithm.alias("value"))
+        )
+        path = {f"node_{place}": F.col("tree")[_node(F.lit(place))] for place in PLACES}
+        priced = located.withColumns(path).select("key", *map(_mix, PLACES))
+    return priced.select("key", sum(F.log10(f"chance_{place}") for place in PLACES).alias("value"))
 
 
 def _levels(grams: DataFrame, depth: int, scratch: Folder) -> Iterator[tuple[int, DataFrame]]:
     """The nodes of each context length, longest first. `weight` is the node's own share."""
     place = F.col("place")
-    decisions = grams.where("total > 0").withColumn("place", F.explode(F.lit(list(range(8)))))
+    decisions = grams.where("total > 0").withColumn("place", F.explode(F.lit(PLACES)))
     longer = decisions.select(
         F.shiftright("key", 8).alias("context"),
         _node(place).alias("node"),
@@ -64,16 +67,13 @@ def _levels(grams: DataFrame, depth: int, scratch: Folder) -> Iterator[tuple[int
         yield length, longer
 
 
-def _mix(deeper: Column, place: Column) -> Column:
+def _mix(place: int) -> Column:
     """The chance of the n-gram's bit at `place`, from this context's node and all deeper ones."""
-
-    def mixed(node: Column) -> Column:
-        seen = F.when(_bit(place) == 1, node.ones).otherwise(node.zeros)
-        estimate = (seen + 0.5) / (node.zeros + node.ones + 1)
-        return F.coalesce(node.weight * estimate + (1 - node.weight) * deeper, deeper)
-
-    # The array of one element names the node, so that the map is searched only once.
-    return F.transform(F.array(F.col("tree")[_node(place)]), mixed)[0]
+    node, deeper = F.col(f"node_{place}"), F.col(f"chance_{place}")
+    seen = F.when(_bit(F.lit(place)) == 1, node.ones).otherwise(node.zeros)
+    estimate = (seen + 0.5) / (node.zeros + node.ones + 1)
+    mixed = node.weight * estimate + (1 - node.weight) * deeper
+    return F.coalesce(mixed, deeper).alias(f"chance_{place}")
 
 
 def _latest(context: Column, length: int) -> Column:
