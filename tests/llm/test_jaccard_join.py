@@ -72,9 +72,10 @@ def test_groups_over_many_blocks_equal_brute_force(spark, small_blocks):
 
 
 @pytest.mark.parametrize("width, percent", [(4, 85), (2, 50)])
-def test_no_link_is_lost(spark, small_blocks, width, percent):
+def test_no_link_between_different_texts_is_lost(spark, small_blocks, width, percent):
     pairs = similar_pairs(documents(spark, related_texts()), width, percent / 100)
-    expected = all_links(related_texts(), width, percent)
+    originals = {text: n for n, text in reversed(related_texts())}
+    expected = all_links(sorted((n, text) for text, n in originals.items()), width, percent)
     assert bag(pairs) == Counter((*pair, jaccard) for pair, jaccard in expected.items())
 
 
