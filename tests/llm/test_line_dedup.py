@@ -66,5 +66,14 @@ def test_odd_rows_keep_their_columns_and_emptied_documents_go(spark):
     assert bag(kept) == bag(documents(spark, {*odd, (9501, "Own line")}))
 
 
+def test_a_huge_line_and_a_document_of_very_many_lines(spark):
+    prose = Prose(10)
+    huge, many = prose.text(200_000), "\n".join(map(str, range(50_000)))
+    docs = documents(spark, enumerate([huge, prose.edited(huge, 50), many, f"{many}\nend"]))
+    deduped = dedupe_lines(docs).selectExpr("doc_id", "length(text)", "n_removed")
+    expected = [(0, len(huge), 0), (1, 0, 1), (2, len(many), 0), (3, 3, 50_000)]
+    assert bag(deduped) == Counter(expected)
+
+
 def test_empty_table(spark):
     assert dedupe_lines(documents(spark, [])).isEmpty()
