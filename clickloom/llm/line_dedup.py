@@ -165,14 +165,13 @@ def _candidates(keyed: DataFrame, lines: DataFrame) -> DataFrame:
         .groupBy(*DOCUMENT)
         .agg(F.collect_list(wanted).alias("wanted"))
     )
-    texts = keyed.select(*DOCUMENT, F.struct("row.doc_id", "row.text").alias("row"))
     return (
-        first_rows(texts, *DOCUMENT)
-        .join(by_document, DOCUMENT)
+        keyed.join(by_document.hint("shuffle_hash"), DOCUMENT)
         .withColumn("lines", _lines())
         .select(*DOCUMENT, "lines", F.inline("wanted"))
         .withColumn("line", _trimmed(F.col("lines")[F.col("number")]))
         .drop("lines")
+        .dropDuplicates(["node"])
     )
 
 
@@ -203,7 +202,9 @@ def _remaining_pairs(candidates: DataFrame, threshold: float, scratch: Folder) -
     unsettled = candidates.join(seats.agg(F.collect_list(seat).alias("seats")), "node")
     unsettled = scratch.keep(unsettled.select("node", "component", "seats", "line"))
     seated = scratch.keep(unsettled.drop("line").join(_bitmaps(unsettled), "node"))
-    seated = seated.select("*", F.inline("seats"))
+
+    # Without tests for null, the comparison of two bitmaps is short enough to be compiled.
+    seated = seated.fillna(0).select("*", F.inline("seats"))
 
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     strays = seated.where("stray").withColumn("part", every_part).alias("a")
@@ -226,7 +227,8 @@ def _bitmaps(lines: DataFrame) -> DataFrame:
     bit = F.expr("shiftleft(1L, int(shiftrightunsigned(shingle, 58)))")
     words = (
         spread(lines.select("node", "line"), "node")
-        .select("node", F.explode(_shingle_set(F.col("line"))).alias("shingle"))
+        .select("node", _shingles(F.col("line")).alias("shingles"))
+        .select("node", F.explode(F.array_distinct("shingles")).alias("shingle"))
         .groupBy("node", F.pmod("shingle", F.lit(BITMAP_WORDS)).alias("word"))
         .agg(F.bit_xor(bit).alias("bits"), F.count("*").alias("size"))
     )
@@ -241,13 +243,13 @@ def _verified(pairs: DataFrame, candidates: DataFrame, threshold: float) -> Data
     for end in ("source", "target"):
         pairs = lookup(pairs, candidates.select("node", "line").toDF(end, f"{end}_line"), [end])
 
-    def similar(sets: Column) -> Column:
-        overlap = F.size(F.array_intersect(sets.a, sets.b))
-        return overlap / (F.size(sets.a) + F.size(sets.b) - overlap) >= threshold
+    a, b = (_shingles(F.col(f"{end}_line")) for end in ("source", "target"))
+    listed = pairs.select("source", "target", a.alias("a"), b.alias("b"))
+    jaccard = F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b"))
 
-    a, b = (_shingle_set(F.col(f"{end}_line")) for end in ("source", "target"))
-    linked = pairs.where(F.exists(F.array(F.struct(a.alias("a"), b.alias("b"))), similar))
-    return linked.select("source", "target")
+    # Behind an explode, the filter is not pushed down, where it would cut each line twice.
+    measured = listed.select("source", "target", F.explode(F.array(jaccard)).alias("jaccard"))
+    return measured.where(F.col("jaccard") >= threshold)
 
 
 def _lines() -> Column:
@@ -259,7 +261,9 @@ def _is_blank(line: Column) -> Column:
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(WHITE_SPACE))
+    """Spark's trim walks the whole line, so it is called only for lines that need it."""
+    padded = F.greatest(*(line.startswith(space) | line.endswith(space) for space in WHITE_SPACE))
+    return F.when(padded, F.btrim(line, F.lit(WHITE_SPACE))).otherwise(line)
 
 
 def _units(line: Column) -> Column:
@@ -274,10 +278,10 @@ def _shingle_hash(units: Column, start: Column) -> Column:
     return F.xxhash64(F.substring(units, start, SHINGLE_BYTES))
 
 
-def _shingle_set(line: Column) -> Column:
+def _shingles(line: Column) -> Column:
     def hashes(units: Column) -> Column:
         starts = F.sequence(F.lit(1), _last_start(units), F.lit(CHAR_BYTES))
-        return F.array_distinct(F.transform(starts, lambda start: _shingle_hash(units, start)))
+        return F.transform(starts, lambda start: _shingle_hash(units, start))
 
     # As the element of an array, the line is encoded once and not again for every shingle.
     return F.transform(F.array(_units(line)), hashes)[0]
