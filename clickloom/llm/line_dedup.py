@@ -245,11 +245,16 @@ def _verified(pairs: DataFrame, candidates: DataFrame, threshold: float) -> Data
 
     a, b = (_shingles(F.col(f"{end}_line")) for end in ("source", "target"))
     listed = pairs.select("source", "target", a.alias("a"), b.alias("b"))
-    jaccard = F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b"))
 
     # Behind an explode, the filter is not pushed down, where it would cut each line twice.
-    measured = listed.select("source", "target", F.explode(F.array(jaccard)).alias("jaccard"))
-    return measured.where(F.col("jaccard") >= threshold)
+    united = listed.withColumn("union", F.explode(F.array(F.size(F.array_union("a", "b")))))
+
+    def reaches(a: Column | str, b: Column | str) -> Column:
+        return (F.size(a) + F.size(b) - F.col("union")) / F.col("union") >= threshold
+
+    # Counting repeated shingles can only overstate the overlap, so it rules pairs out for free.
+    linked = reaches("a", "b") & reaches(F.array_distinct("a"), F.array_distinct("b"))
+    return united.where(linked).select("source", "target")
 
 
 def _lines() -> Column:

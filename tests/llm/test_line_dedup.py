@@ -41,6 +41,10 @@ def test_result_equals_brute_force(spark, monkeypatch):
     lines = [*[original] * 20, *chain, *distant, *(line + "s" for line in distant)]
     lines += [prose.edited(original, 1) for _ in range(40)] + [prose.text(9) for _ in range(60)]
     lines += ["Menu", " Menu\r", "menu", "Menus", "", "", " \t", "ab " * 40, "ab " * 90]
+
+    # Lines that repeat themselves, and so have far fewer distinct shingles than characters.
+    refrains = [prose.text(20) for _ in range(20)]
+    lines += [f"{prose.edited(line, edits)} " * 5 for line in refrains for edits in (0, 1, 2)]
     prose.random.shuffle(lines)
     rows = [(50 - n, "\n".join(lines[n::40])) for n in range(40)]
     assert bag(dedupe_lines(documents(spark, rows))) == Counter(brute_force(rows))
