@@ -18,7 +18,7 @@ ARGUMENT_HELP = {
     "run_dates": "YYYY-MM-DD; one rebuild for each, in this order",
     "report": "name of a dashboard report",
     "order": "columns to sort by, each with :desc if falling",
-    "keep_versions": "log the version folders before so many of the newest",
+    "keep_versions": "keep so many versions; older ones go if this run wrote them, or are logged",
     "split_date": "YYYY-MM-DD; the model learns from the days before it",
     "since": "YYYY-MM-DD; first day of the window",
     "host": "hostname of the live site",

@@ -15,7 +15,7 @@ from clickloom.operators.ranking import with_weight_before
 from clickloom.plans.refresh import REPORTS
 from clickloom.reports.run import Report, ReportRun, catalog_name
 from clickloom.settings import DEFAULT_RUN_DATE, LIVE_HOST
-from clickloom.sources.folders import Folder, materialize, output_folder
+from clickloom.sources.folders import Folder, OwnFolders, materialize, output_folder
 from clickloom.sources.tables import MARK_COMPLETE, VersionedTable
 
 log = logging.getLogger(__name__)
@@ -46,15 +46,18 @@ def republish_report(
 
     Views over the report are defined once, and then follow it. A rebuild that fails leaves the
     name on the previous table. Without a `database`, the output folder gets one of its own. With
-    `keep_versions`, the folders of older versions are logged as free to expire.
+    `keep_versions`, older versions are removed if this call wrote them, and else only logged as
+    free to expire.
     """
     chosen, output = _report_named(report), output_folder(spark, output_dir)
     views = [other for other in REPORTS if other.is_view and chosen in other.reads]
     database, reader, seen = database or _own_database(output), _another_session(spark), []
+    written = OwnFolders()
     for run_date in run_dates:
         run = ReportRun(spark, data_dir, run_date, output.path, host)
         run.publish_feeders(chosen)
-        run.publish(chosen)
+        with written.making(run.table(chosen).next_version(run.label)):
+            run.publish(chosen)
         run.register(chosen, database)
         for view in views:
             if not spark.catalog.tableExists(catalog_name(database, view)):
@@ -63,7 +66,8 @@ def republish_report(
         seen.append(materialize(reduce(DataFrame.union, figures)))
 
     for path in run.table(chosen).superseded(keep_versions) if keep_versions else []:
-        log.info("Superseded, and free to expire: %s", path)
+        if not written.discard(path):
+            log.info("Superseded, and free to expire: %s", path)
     return reduce(DataFrame.union, seen)
 
 

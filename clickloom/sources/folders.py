@@ -111,6 +111,28 @@ def staging_folder(parent: Folder) -> Iterator[Folder]:
     _remove(staging)
 
 
+class OwnFolders:
+    """The folders that the running job has made, which are the only ones that it may remove."""
+
+    def __init__(self) -> None:
+        self._made: dict[str, Folder] = {}
+
+    @contextmanager
+    def making(self, folder: Folder) -> Iterator[None]:
+        """Count the folder as the job's own if it is new and the block, which writes it, ends."""
+        is_new = not folder.exists()
+        yield
+        if is_new:
+            self._made[folder.path] = folder
+
+    def discard(self, path: str) -> bool:
+        """Remove the job's own folder at this path. False if it made none there."""
+        if path not in self._made:
+            return False
+        _remove(self._made.pop(path))
+        return True
+
+
 def _remove(folder: Folder) -> None:
     files, path = _hadoop_path(folder)
     files.delete(path, True)

@@ -49,6 +49,17 @@ def test_a_lasting_view_follows_the_rebuilds_of_its_table(spark, tmp_path):
     assert table.superseded(keep=2) == []
 
 
+def test_only_superseded_versions_of_the_same_run_are_removed(spark, tmp_path):
+    data = write_inputs(tmp_path / "in", web_events=[event("page_view", date="20260110")])
+    report, output = "all_users_daily_kpis", tmp_path / "out"
+    republish_report(spark, data, report, DAYS[:1], str(output))
+    seen = republish_report(spark, data, report, DAYS[1:], str(output), keep_versions=1)
+
+    versions = sorted(folder.name.split("-")[0] for folder in (output / report).iterdir())
+    assert versions == ["v00000001", "v00000003"]
+    assert rows_of(seen) == bag([(day, report, DAYS[0], 1, 0) for day in DAYS[1:]])
+
+
 def test_an_unknown_report_is_refused(spark, empty_dir):
     with pytest.raises(ValueError, match="no report"):
         republish_report(spark, empty_dir, "nothing")
