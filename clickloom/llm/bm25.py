@@ -14,11 +14,6 @@ from clickloom.llm.arrays import offsets_of, owners, ranges, run_starts, slices
 K1, B = 1.2, 0.75
 BLOCK_ENTRIES = 16
 
-# A stop word is in more than this share and this number of the entries. It has no postings,
-# except where it is among an entry's few rarest terms, so that every entry can be found.
-STOP_SHARE, STOP_COUNT = 0.02, 4
-RAREST_TERMS = 8
-
 CURSORS_AT_ONCE = 1 << 20
 
 # Bounds are sums in another order than scores, and must not lose a match to rounding.
@@ -31,6 +26,7 @@ class Index(NamedTuple):
     terms: np.ndarray
     entry_count: int
     postings: np.ndarray
+    repeats: np.ndarray
     weights: np.ndarray
     block_offsets: np.ndarray
     block_ranges: np.ndarray
@@ -40,7 +36,7 @@ class Index(NamedTuple):
 
 
 def build_index(hashes: np.ndarray, lengths: np.ndarray) -> Index:
-    """Index entries of these positive `lengths`, whose words' `hashes` lie end to end.
+    """Index entries of these positive `lengths`, whose terms' `hashes` lie end to end.
 
     A term is a place in `terms`, and a posting is `term * entry_count + entry`.
     """
@@ -52,19 +48,37 @@ def build_index(hashes: np.ndarray, lengths: np.ndarray) -> Index:
     rarity = np.log1p((count - holders + 0.5) / (holders + 0.5))
     damping = K1 * (1 - B + B * lengths[entry] / lengths.mean())
     weights = rarity * repeats * (K1 + 1) / (repeats + damping)
+    return _blocked(terms, count, postings, repeats, weights / np.bincount(entry, weights)[entry])
+
+
+def least_scores(index: Index, held: np.ndarray) -> np.ndarray:
+    """For each entry, a score that any query reaches with `held` of its terms, repeats counted."""
+    entry = np.repeat(index.postings % index.entry_count, index.repeats)
+    shares = np.repeat(index.weights / index.repeats, index.repeats)
+    lengths = np.bincount(entry)
+    firsts = ranges(offsets_of(lengths)[:-1], np.minimum(held, lengths))
+    lightest = np.lexsort((shares, entry))[firsts]
+    return np.bincount(entry[lightest], shares[lightest]) * (1 - ROUNDING)
 
-    rank = np.argsort(np.lexsort((holders, entry))) - offsets_of(np.bincount(entry))[entry]
-    kept = (holders <= max(STOP_COUNT, STOP_SHARE * count)) | (rank < RAREST_TERMS)
-    term, entry, weights = term[kept], entry[kept], weights[kept]
-    weights /= np.bincount(entry, weights)[entry]
 
+def rescaled(index: Index, units: np.ndarray) -> Index:
+    """The index with scores in a unit for each entry, which gives each a threshold of its own."""
+    weights = index.weights / units[index.postings % index.entry_count]
+    return _blocked(index.terms, index.entry_count, index.postings, index.repeats, weights)
+
+
+def _blocked(
+    terms: np.ndarray, count: int, postings: np.ndarray, repeats: np.ndarray, weights: np.ndarray
+) -> Index:
+    term, entry = np.divmod(postings, count)
     starts = np.flatnonzero(run_starts(term, entry // BLOCK_ENTRIES))
     term_maxima = np.zeros(len(terms))
     np.maximum.at(term_maxima, term, weights)
     return Index(
         terms=terms,
         entry_count=count,
-        postings=postings[kept],
+        postings=postings,
+        repeats=repeats,
         weights=weights,
         block_offsets=np.append(starts, len(weights)),
         block_ranges=entry[starts] // BLOCK_ENTRIES,

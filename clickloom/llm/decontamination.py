@@ -1,9 +1,10 @@
 """Finding test items in training documents.
 
-The items are indexed by BM25, and every passage of every document is a query. Each item that a
-passage retrieves is then verified against the whole document: how much of its question, and of
-its answer, stands there in runs of consecutive words. Words are compared with A-Z in lower case
-and without the punctuation around them.
+Questions and answers are indexed apart by BM25, with their runs of consecutive words as terms, and
+every document is a query. Each item that it retrieves is then verified: how much of its question,
+and of its answer, stands there in such runs. An entry's threshold is the least score that a
+verified copy can have, so retrieval loses none. Words are compared with A-Z in lower case and
+without the punctuation around them.
 """
 
 import math
@@ -21,17 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from clickloom.llm.arrays import chunks, distinct, find, offsets_of, owners, ranges
-from clickloom.llm.bm25 import Index, build_index, search
+from clickloom.llm.bm25 import Index, build_index, least_scores, rescaled, search
 from clickloom.llm.corpus import doc_id, read_table, text_of, whole_row
 from clickloom.llm.words import shingles, split_words
 from clickloom.operators.joins import lookup
 from clickloom.sources.folders import materialize
 
-# Passages are two strides long and overlap by one, and longer items are indexed in parts of at
-# most a stride. A copy of any indexed part thus lies wholly inside some passage.
-STRIDE_WORDS = 64
-
-MIN_SCORE = 0.4
 MIN_OVERLAP = 0.6
 RUN_WORDS = 3
 
@@ -54,21 +50,21 @@ class _Items(NamedTuple):
     offsets: np.ndarray
     question_lengths: np.ndarray
     entry_items: np.ndarray
+    thresholds: np.ndarray
     index: Index
 
 
 def find_leaks(
     docs: DataFrame,
     items: DataFrame,
-    min_score: float = MIN_SCORE,
     min_overlap: float = MIN_OVERLAP,
     index_bytes: int = INDEX_BYTES,
 ) -> DataFrame:
     """One row per document and test item (`item_id`, `question`, `answer`) that it contains.
 
-    An item is contained if a passage reaches `min_score` for it, and the document has at least
-    `min_overlap` of its question or of its answer. The rows have `doc_id`, `text_hash`, `item_id`,
-    `shared_words`, `question_overlap`, `answer_overlap` and the best passage's `score`.
+    An item is contained if the document has at least `min_overlap` of its question or of its
+    answer. The rows have `doc_id`, `text_hash`, `item_id`, `shared_words`, `question_overlap`,
+    `answer_overlap` and `score`, the greatest share of BM25 mass among its retrieved entries.
 
     Null texts, questions and answers are empty, and null is an id like any other. Repeated
     documents or items count once, and further columns are ignored.
@@ -83,7 +79,7 @@ def find_leaks(
     for number in range(passes):
         part = listed.where(F.pmod(F.xxhash64("item_id", "text"), passes) == number).toArrow()
         if part.num_rows:
-            found.append(texts.mapInArrow(partial(_match, _indexed(part), min_score), schema))
+            found.append(texts.mapInArrow(partial(_match, _indexed(part, min_overlap)), schema))
 
     overlap = F.greatest("question_overlap", "answer_overlap")
     verified = (overlap >= min_overlap) & (F.col("shared_words") >= MIN_SHARED_WORDS)
@@ -136,27 +132,46 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return bare.hashes()[words.codes], words.counts
 
 
-def _indexed(items: pa.Table) -> _Items:
+def _entries(
+    hashes: np.ndarray, lengths: np.ndarray, asked: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The runs of all questions and answers, and each one's number of runs, of words, and item.
+
+    A run across the end of the question covers words of both, and so belongs to both.
+    """
+    runs, counts = shingles(hashes, lengths, RUN_WORDS)
+    words = np.stack([asked, lengths - asked], axis=1)
+    item, is_answer = np.nonzero(words)
+    starts = np.where(is_answer, np.maximum(asked[item] - RUN_WORDS + 1, 0), 0)
+    sizes = np.where(is_answer, counts[item], np.minimum(asked, counts)[item]) - starts
+    return runs[ranges(offsets_of(counts)[item] + starts, sizes)], sizes, words[words > 0], item
+
+
+def _indexed(items: pa.Table, min_overlap: float) -> _Items:
     hashes, lengths = _word_hashes(items["text"].combine_chunks())
-    parts = -(-lengths // STRIDE_WORDS)
-    item, part = owners(parts), ranges(np.zeros_like(parts), parts)
+    asked = split_words(items["question"].combine_chunks()).counts
+    runs, sizes, words, item = _entries(hashes, lengths, asked)
+    index = build_index(runs, sizes)
+
+    # A shared run covers at most its own words, so a verified copy has at least so many runs.
+    needed = np.ceil(np.floor(min_overlap * words) / RUN_WORDS).astype(np.int64)
+    thresholds = least_scores(index, np.maximum(needed, 1))
     return _Items(
         ids=items["item_id"].to_pylist(),
         hashes=hashes,
         offsets=offsets_of(lengths),
-        question_lengths=split_words(items["question"].combine_chunks()).counts,
+        question_lengths=asked,
         entry_items=item,
-        index=build_index(hashes, (lengths[item] + part) // parts[item]),
+        thresholds=thresholds,
+        index=rescaled(index, thresholds),
     )
 
 
-def _match(
-    items: _Items, min_score: float, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _match(items: _Items, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         hashes, counts = _word_hashes(chunk["text"])
         offsets, matches = offsets_of(counts), []
-        for row, scores in _retrieve(items, hashes, counts, min_score).items():
+        for row, scores in _retrieve(items, hashes, counts).items():
             runs = distinct(_runs(hashes[offsets[row] : offsets[row + 1]]))
             document = [chunk[name][row].as_py() for name in DOCUMENT]
             for item, score in scores.items():
@@ -166,27 +181,19 @@ def _match(
             yield pa.record_batch(list(zip(*matches)), schema=MATCHES)
 
 
-def _retrieve(
-    items: _Items, hashes: np.ndarray, counts: np.ndarray, min_score: float
-) -> dict[int, dict[int, float]]:
-    """For each text, the items that any of its passages retrieves, with their best scores."""
+def _retrieve(items: _Items, hashes: np.ndarray, counts: np.ndarray) -> dict[int, dict[int, float]]:
+    """For each text, the items whose question or answer it retrieves, with their best scores."""
     index = items.index
-    posted = np.flatnonzero(index.term_maxima)
-    known = pc.index_in(pa.array(hashes), pa.array(index.terms[posted])).fill_null(-1).to_numpy()
+    runs, run_counts = shingles(hashes, counts, RUN_WORDS)
+    known = pc.index_in(pa.array(runs), pa.array(index.terms)).fill_null(-1).to_numpy()
     places = np.flatnonzero(known >= 0)
-    rows = owners(counts)[places]
-    strides = (places - offsets_of(counts)[rows]) // STRIDE_WORDS
-
-    # A word is in the passage that begins with its stride, and in the one before.
-    passage_counts = np.maximum(-(-counts // STRIDE_WORDS) - 1, 1)
-    own = np.clip([strides - 1, strides], 0, passage_counts[rows] - 1)
-    cells = (offsets_of(passage_counts)[rows] + own) * len(index.terms) + posted[known[places]]
-    passages, terms = np.divmod(distinct(cells.ravel()), len(index.terms))
-
-    retrieved, passage_rows = defaultdict(dict), owners(passage_counts).tolist()
-    for passage, entry, score in search(index, passages, terms, min_score):
-        scores, item = retrieved[passage_rows[passage]], int(items.entry_items[entry])
-        scores[item] = max(score, scores.get(item, 0))
+    cells = owners(run_counts)[places] * len(index.terms) + known[places]
+    rows, terms = np.divmod(distinct(cells), len(index.terms))
+
+    retrieved = defaultdict(dict)
+    for row, entry, multiple in search(index, rows, terms, 1):
+        scores, item = retrieved[row], int(items.entry_items[entry])
+        scores[item] = max(multiple * float(items.thresholds[entry]), scores.get(item, 0))
     return retrieved
 
 

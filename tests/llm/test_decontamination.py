@@ -1,3 +1,4 @@
+import string
 from collections import Counter
 
 import numpy as np
@@ -10,11 +11,45 @@ from clickloom.llm.decontamination import (
     remove_contaminated,
     split_items,
 )
-from tests.llm.texts import Prose, bag, documents, odd_documents, sample_rows, write_corpus
+from tests.llm.texts import (
+    Prose,
+    bag,
+    documents,
+    odd_documents,
+    sample_rows,
+    words_of,
+    write_corpus,
+)
 
 ITEMS = "item_id bigint, question string, answer string"
 
 
+def runs_of(text, width):
+    words = [word.strip(string.punctuation) for word in words_of(text)]
+    return list(zip(*(words[n:] for n in range(width))))
+
+
+def brute_force(rows, items):
+    for doc_id, text in rows:
+        held = set(runs_of(text, 3))
+        for item_id, question, answer in items:
+            whole, asked = f"{question} {answer}", len(words_of(question))
+            starts = [n for n, run in enumerate(runs_of(whole, 3)) if run in held]
+            covered = {start + n for start in starts for n in range(3)}
+            overlaps = (
+                sum(n < asked for n in covered) / max(asked, 1),
+                sum(n >= asked for n in covered) / max(len(words_of(answer)), 1),
+            )
+            if max(overlaps) >= 0.6 and len(covered) >= 6:
+                yield doc_id, item_id, len(covered), *overlaps
+
+
+def found_leaks(spark, rows, items):
+    leaks = find_leaks(documents(spark, rows), spark.createDataFrame(items, ITEMS))
+    columns = "doc_id", "item_id", "shared_words", "question_overlap", "answer_overlap"
+    return bag(leaks.select(*columns))
+
+
 @pytest.mark.parametrize("threshold", [0.05, 0.3, 0.6])
 def test_wand_retrieves_exactly_what_scoring_everything_does(threshold, monkeypatch):
     monkeypatch.setattr(bm25, "CURSORS_AT_ONCE", 5000)
@@ -66,6 +101,24 @@ def test_copies_are_found_wherever_and_however_they_stand(spark, index_bytes):
     assert (overlaps[1], overlaps[3]) == ((1, 1), (1, 0))
 
 
+def test_partial_copies_are_found_as_by_verifying_every_pair(spark):
+    # Items and their cut, edited and scattered copies are made up for the test.
+    prose, opening = Prose(6), "which one of the following statements about the text is not true"
+    items = [(n, prose.text(2 * n), prose.text(n)) for n in (*range(1, 25), 150)]
+    items += [(30 + n, f"{opening} {prose.text(8)}", prose.text(n)) for n in range(8)]
+    texts = [opening]
+    for _, question, answer in items:
+        words = f"{question} {answer}".split()
+        scattered = (f"{' '.join(run)} {prose.text(130)}" for run in runs_of(answer, 3)[::3])
+        lines = [" ".join(words[n : n + 7]) for n in range(0, len(words), 7)]
+        texts += [answer, " ".join(words[len(words) // 2 :]), " ".join(scattered)]
+        texts += ["\n".join(line for line in lines if prose.random.random() < 0.6)]
+        texts += [prose.edited(" ".join(words), len(words) // 4)]
+    rows = [(n, f"{prose.text(40)}\n{text}\n{prose.text(40)}") for n, text in enumerate(texts)]
+    expected = Counter(brute_force(rows, items))
+    assert found_leaks(spark, rows, items) == expected and len(expected) > 100
+
+
 def test_only_the_contaminated_row_of_an_id_is_removed(spark):
     question = Prose(5).text(30)
     docs = documents(spark, [*odd_documents(), (9006, question), (None, question)])
