@@ -2,9 +2,9 @@
 
 Questions and answers are indexed apart by BM25, with their runs of consecutive words as terms, and
 every document is a query. Each item that it retrieves is then verified: how much of its question,
-and of its answer, stands there in such runs. An entry's threshold is the least score that a
-verified copy can have, so retrieval loses none. Words are compared with A-Z in lower case and
-without the punctuation around them.
+and of its answer, stands there in such runs, and whether one long run does. An entry's threshold is
+the least score that a verified copy can have, so retrieval loses none. Words are compared with A-Z
+in lower case and without the punctuation around them.
 """
 
 import math
@@ -34,6 +34,9 @@ RUN_WORDS = 3
 # Fewer shared words than this are no evidence, even if they are the whole item.
 MIN_SHARED_WORDS = 6
 
+# So many consecutive shared words are evidence, however small a share of the item they are.
+LONG_RUN_WORDS = 13
+
 # Every task holds an index, so a larger benchmark is split and searched in several passes.
 INDEX_BYTES = 8 << 20
 
@@ -41,6 +44,7 @@ DOCUMENT = ["doc_id", "text_hash"]
 MATCHES = pa.schema(
     dict.fromkeys([*DOCUMENT, "item_id", "shared_words"], pa.int64())
     | dict.fromkeys(["question_overlap", "answer_overlap", "score"], pa.float64())
+    | {"has_long_run": pa.bool_()}
 )
 
 
@@ -63,8 +67,9 @@ def find_leaks(
     """One row per document and test item (`item_id`, `question`, `answer`) that it contains.
 
     An item is contained if the document has at least `min_overlap` of its question or of its
-    answer. The rows have `doc_id`, `text_hash`, `item_id`, `shared_words`, `question_overlap`,
-    `answer_overlap` and `score`, the greatest share of BM25 mass among its retrieved entries.
+    answer, or `LONG_RUN_WORDS` of its words in a row. The rows have `doc_id`, `text_hash`,
+    `item_id`, `shared_words`, `question_overlap`, `answer_overlap`, `score` (the greatest share of
+    BM25 mass among the item's retrieved entries) and `has_long_run`.
 
     Null texts, questions and answers are empty, and null is an id like any other. Repeated
     documents or items count once, and further columns are ignored.
@@ -83,6 +88,7 @@ def find_leaks(
 
     overlap = F.greatest("question_overlap", "answer_overlap")
     verified = (overlap >= min_overlap) & (F.col("shared_words") >= MIN_SHARED_WORDS)
+    verified |= F.col("has_long_run")
     return materialize(reduce(DataFrame.union, found).where(verified).distinct())
 
 
@@ -155,7 +161,10 @@ def _indexed(items: pa.Table, min_overlap: float) -> _Items:
 
     # A shared run covers at most its own words, so a verified copy has at least so many runs.
     needed = np.ceil(np.floor(min_overlap * words) / RUN_WORDS).astype(np.int64)
-    thresholds = least_scores(index, np.maximum(needed, 1))
+
+    # A long run may lie across the end of the question, but one entry has half its short runs.
+    in_long_run = math.ceil((LONG_RUN_WORDS - RUN_WORDS + 1) / 2)
+    thresholds = least_scores(index, np.clip(needed, 1, in_long_run))
     return _Items(
         ids=items["item_id"].to_pylist(),
         hashes=hashes,
@@ -172,11 +181,14 @@ def _match(items: _Items, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
         hashes, counts = _word_hashes(chunk["text"])
         offsets, matches = offsets_of(counts), []
         for row, scores in _retrieve(items, hashes, counts).items():
-            runs = distinct(_runs(hashes[offsets[row] : offsets[row + 1]]))
+            words = hashes[offsets[row] : offsets[row + 1]]
+            runs, long_runs = distinct(_runs(words)), distinct(_runs(words, LONG_RUN_WORDS))
             document = [chunk[name][row].as_py() for name in DOCUMENT]
             for item, score in scores.items():
-                overlaps = _overlaps(items, item, runs)
-                matches.append((*document, items.ids[item], *overlaps, round(score, 6)))
+                own = items.hashes[items.offsets[item] : items.offsets[item + 1]]
+                overlaps = _overlaps(own, items.question_lengths[item], runs)
+                is_long = len(own) >= LONG_RUN_WORDS and _shares_long_run(own, long_runs)
+                matches.append((*document, items.ids[item], *overlaps, round(score, 6), is_long))
         if matches:
             yield pa.record_batch(list(zip(*matches)), schema=MATCHES)
 
@@ -197,14 +209,17 @@ def _retrieve(items: _Items, hashes: np.ndarray, counts: np.ndarray) -> dict[int
     return retrieved
 
 
-def _runs(hashes: np.ndarray) -> np.ndarray:
-    return shingles(hashes, np.array([len(hashes)]), RUN_WORDS)[0]
+def _runs(hashes: np.ndarray, width: int = RUN_WORDS) -> np.ndarray:
+    return shingles(hashes, np.array([len(hashes)]), width)[0]
+
+
+def _shares_long_run(words: np.ndarray, document_runs: np.ndarray) -> bool:
+    return bool((find(document_runs, _runs(words, LONG_RUN_WORDS)) >= 0).any())
 
 
-def _overlaps(items: _Items, item: int, document_runs: np.ndarray) -> tuple[int, float, float]:
+def _overlaps(words: np.ndarray, asked: int, document_runs: np.ndarray) -> tuple[int, float, float]:
     """The item's words that lie in shared runs: their number, and their share of either part."""
-    words = items.hashes[items.offsets[item] : items.offsets[item + 1]]
     shared = find(document_runs, _runs(words)) >= 0
     covered = np.convolve(shared, np.ones(RUN_WORDS))[: len(words)] > 0
-    parts = np.split(covered, [items.question_lengths[item]])
+    parts = np.split(covered, [asked])
     return int(covered.sum()), *(float(part.sum() / max(len(part), 1)) for part in parts)

@@ -31,7 +31,7 @@ def runs_of(text, width):
 
 def brute_force(rows, items):
     for doc_id, text in rows:
-        held = set(runs_of(text, 3))
+        held, long_runs = set(runs_of(text, 3)), set(runs_of(text, 13))
         for item_id, question, answer in items:
             whole, asked = f"{question} {answer}", len(words_of(question))
             starts = [n for n, run in enumerate(runs_of(whole, 3)) if run in held]
@@ -40,7 +40,8 @@ def brute_force(rows, items):
                 sum(n < asked for n in covered) / max(asked, 1),
                 sum(n >= asked for n in covered) / max(len(words_of(answer)), 1),
             )
-            if max(overlaps) >= 0.6 and len(covered) >= 6:
+            has_long_run = not long_runs.isdisjoint(runs_of(whole, 13))
+            if has_long_run or (max(overlaps) >= 0.6 and len(covered) >= 6):
                 yield doc_id, item_id, len(covered), *overlaps
 
 
@@ -119,6 +120,19 @@ def test_partial_copies_are_found_as_by_verifying_every_pair(spark):
     assert found_leaks(spark, rows, items) == expected and len(expected) > 100
 
 
+def test_thirteen_consecutive_words_are_a_leak_wherever_they_begin(spark):
+    # Items and their excerpts are made up for the test.
+    words = [f"word{n}" for n in range(559)]
+    long, short = words[:500], words[500:]
+    items = [(1, " ".join(long[:334]), " ".join(long[334:]))]
+    items += [(2, " ".join(short[:40]), " ".join(short[40:]))]
+    leaked = [long[:200], short[17:51], *(long[n : n + 13] for n in range(488))]
+    harmless = [long[:12], long[328:340], [*long[:8], "apart", *long[6:14]]]
+    rows = list(enumerate(map(" ".join, leaked + harmless)))
+    flagged = {doc_id for doc_id, *_ in found_leaks(spark, rows, items)}
+    assert len(flagged) == len(leaked) and max(flagged) < len(leaked)
+
+
 def test_only_the_contaminated_row_of_an_id_is_removed(spark):
     question = Prose(5).text(30)
     docs = documents(spark, [*odd_documents(), (9006, question), (None, question)])
