@@ -35,18 +35,28 @@ class Index(NamedTuple):
     term_maxima: np.ndarray
 
 
-def build_index(hashes: np.ndarray, lengths: np.ndarray) -> Index:
+class Collection(NamedTuple):
+    """All entries, of which an index holds a part, and how many hold each of that part's terms."""
+
+    entry_count: int
+    mean_length: float
+    holders: np.ndarray
+
+
+def build_index(hashes: np.ndarray, lengths: np.ndarray, whole: Collection | None = None) -> Index:
     """Index entries of these positive `lengths`, whose terms' `hashes` lie end to end.
 
-    A term is a place in `terms`, and a posting is `term * entry_count + entry`.
+    A term is a place in `terms`, and a posting is `term * entry_count + entry`. If the entries are
+    a part of a `whole`, they get the weights that they have there.
     """
     count = len(lengths)
     terms, codes = np.unique(hashes, return_inverse=True)
     postings, repeats = np.unique(codes * count + owners(lengths), return_counts=True)
     term, entry = np.divmod(postings, count)
-    holders = np.bincount(term)[term]
-    rarity = np.log1p((count - holders + 0.5) / (holders + 0.5))
-    damping = K1 * (1 - B + B * lengths[entry] / lengths.mean())
+    whole = whole or Collection(count, lengths.mean(), np.bincount(term))
+    holders = whole.holders[term]
+    rarity = np.log1p((whole.entry_count - holders + 0.5) / (holders + 0.5))
+    damping = K1 * (1 - B + B * lengths[entry] / whole.mean_length)
     weights = rarity * repeats * (K1 + 1) / (repeats + damping)
     return _blocked(terms, count, postings, repeats, weights / np.bincount(entry, weights)[entry])
 

@@ -21,12 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from clickloom.llm.arrays import chunks, distinct, find, offsets_of, owners, ranges
-from clickloom.llm.bm25 import Index, build_index, least_scores, rescaled, search
+from clickloom.llm.arrays import chunks, distinct, find, offsets_of, owners, ranges, run_starts
+from clickloom.llm.bm25 import Collection, Index, build_index, least_scores, rescaled, search
 from clickloom.llm.corpus import doc_id, read_table, text_of, whole_row
 from clickloom.llm.words import shingles, split_words
 from clickloom.operators.joins import lookup
-from clickloom.sources.folders import materialize
+from clickloom.sources.folders import Folder, materialize, scratch_folder
 
 MIN_OVERLAP = 0.6
 RUN_WORDS = 3
@@ -46,6 +46,7 @@ MATCHES = pa.schema(
     | dict.fromkeys(["question_overlap", "answer_overlap", "score"], pa.float64())
     | {"has_long_run": pa.bool_()}
 )
+POSTINGS = pa.schema(dict.fromkeys(["part", "term", "entry_length"], pa.int64()))
 
 
 class _Items(NamedTuple):
@@ -77,19 +78,19 @@ def find_leaks(
     whole = F.concat_ws(" ", "question", "answer").alias("text")
     listed = items.select(F.col("item_id").cast("bigint"), text_of("question"), whole)
     listed = listed.where(F.col("text").rlike(r"\S")).distinct()
-    passes = math.ceil((listed.select(F.sum(F.octet_length("text"))).first()[0] or 0) / index_bytes)
-
     texts, schema = docs.select(*_identity(), text_of()), from_arrow_schema(MATCHES)
-    found = [docs.sparkSession.createDataFrame(MATCHES.empty_table())]
-    for number in range(passes):
-        part = listed.where(F.pmod(F.xxhash64("item_id", "text"), passes) == number).toArrow()
-        if part.num_rows:
-            found.append(texts.mapInArrow(partial(_match, _indexed(part, min_overlap)), schema))
 
     overlap = F.greatest("question_overlap", "answer_overlap")
     verified = (overlap >= min_overlap) & (F.col("shared_words") >= MIN_SHARED_WORDS)
     verified |= F.col("has_long_run")
-    return materialize(reduce(DataFrame.union, found).where(verified).distinct())
+
+    found = [docs.sparkSession.createDataFrame(MATCHES.empty_table())]
+    with scratch_folder(docs.sparkSession) as scratch:
+        # Each pass is stored before the next begins, so that no plan holds on to its index.
+        for part, collection in _parts(listed, index_bytes, scratch):
+            match = partial(_match, _indexed(part, collection, min_overlap))
+            found.append(scratch.keep(texts.mapInArrow(match, schema).where(verified)))
+        return materialize(reduce(DataFrame.union, found).distinct())
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -153,11 +154,50 @@ def _entries(
     return runs[ranges(offsets_of(counts)[item] + starts, sizes)], sizes, words[words > 0], item
 
 
-def _indexed(items: pa.Table, min_overlap: float) -> _Items:
-    hashes, lengths = _word_hashes(items["text"].combine_chunks())
-    asked = split_words(items["question"].combine_chunks()).counts
+def _parts(
+    items: DataFrame, index_bytes: int, scratch: Folder
+) -> Iterator[tuple[pa.Table, Collection | None]]:
+    """The items in parts, one at a time; if there are several, with the counts of the whole."""
+    count = math.ceil((items.select(F.sum(F.octet_length("text"))).first()[0] or 0) / index_bytes)
+    if count == 1:
+        yield items.toArrow(), None
+    if count <= 1:
+        return
+
+    items = scratch.keep(items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), count)))
+    postings = scratch.keep(items.mapInArrow(_postings, from_arrow_schema(POSTINGS)))
+    totals = postings.select(F.count("entry_length"), F.avg("entry_length")).first()
+    by_term = F.count("*").alias("holders"), F.collect_set("part").alias("parts")
+    terms = scratch.keep(postings.groupBy("term").agg(*by_term))
+    for number in range(count):
+        part = items.where(F.col("part") == number).toArrow()
+        if part.num_rows:
+            own = terms.where(F.array_contains("parts", number)).drop("parts").toArrow()
+            order = np.argsort(own["term"].to_numpy().view(np.uint64))
+            yield part, Collection(*totals, own["holders"].to_numpy()[order])
+
+
+def _postings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each distinct term of each entry. Only an entry's first has its length."""
+    for chunk in chunks(batches):
+        runs, sizes, _, item = _entries(*_item_words(chunk))
+        entry = owners(sizes)
+        runs = runs[np.lexsort((runs, entry))].view(np.int64)
+        lengths = pa.array(sizes[entry], mask=~run_starts(entry))
+        rows = pa.record_batch([chunk["part"].take(item[entry]), runs, lengths], schema=POSTINGS)
+        yield rows.filter(run_starts(entry, runs))
+
+
+def _item_words(items: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of the items' words, and how many each item and each question has."""
+    return *_word_hashes(items["text"]), split_words(items["question"]).counts
+
+
+def _indexed(items: pa.Table, collection: Collection | None, min_overlap: float) -> _Items:
+    (batch,) = items.combine_chunks().to_batches()
+    hashes, lengths, asked = _item_words(batch)
     runs, sizes, words, item = _entries(hashes, lengths, asked)
-    index = build_index(runs, sizes)
+    index = build_index(runs, sizes, collection)
 
     # A shared run covers at most its own words, so a verified copy has at least so many runs.
     needed = np.ceil(np.floor(min_overlap * words) / RUN_WORDS).astype(np.int64)

@@ -133,6 +133,17 @@ def test_thirteen_consecutive_words_are_a_leak_wherever_they_begin(spark):
     assert len(flagged) == len(leaked) and max(flagged) < len(leaked)
 
 
+def test_leaks_and_scores_do_not_depend_on_the_number_of_parts(spark):
+    # Items that share phrases, and their cut copies, are made up for the test.
+    prose = Prose(7)
+    phrases = [prose.text(6) for _ in range(5)]
+    items = [(n, f"{phrases[n % 5]} {prose.text(9 + n)} " * 2, prose.text(n)) for n in range(30)]
+    docs = documents(spark, [(n, " ".join(text.split()[:14])) for n, text, _ in items])
+    listed = spark.createDataFrame(items, ITEMS)
+    whole, split = (bag(find_leaks(docs, listed, index_bytes=size)) for size in (1 << 20, 4000))
+    assert len(whole - split) == 0 and len(whole) == split.total() == 30
+
+
 def test_only_the_contaminated_row_of_an_id_is_removed(spark):
     question = Prose(5).text(30)
     docs = documents(spark, [*odd_documents(), (9006, question), (None, question)])
