@@ -139,13 +139,16 @@ def _signed_lines(keyed: DataFrame) -> DataFrame:
 def _buckets(hashes: Iterable[str]) -> Column:
     """The aggregate that turns columns of shingle hashes into a bucket for each band.
 
-    Flipping bits by a mask reorders the hashes. Masks with different top bits find their minima
-    among different shingles.
+    Each function multiplies a hash's upper half by an odd number of its own, modulo 2^32, so that
+    even a few shingles get a new order every time. Factors of 31 bits can't overflow a long.
     """
-    count, draw = BANDS * BAND_HASHES, random.Random(0)
-    masks = [((n << 64) + draw.getrandbits(56)) // count - (1 << 63) for n in range(count)]
-    flipped = [", ".join(f"{name} ^ {mask}L" for name in hashes) for mask in masks]
-    minima = [F.expr(f"min(least({terms}))") for terms in flipped]
+    draw = random.Random(0)
+    factors = [draw.getrandbits(31) | 1 for _ in range(BANDS * BAND_HASHES)]
+    mixed = [
+        ", ".join(f"shiftleft(shiftright({name}, 32) * {factor}L, 32)" for name in hashes)
+        for factor in factors
+    ]
+    minima = [F.expr(f"min(least({terms}))") for terms in mixed]
     return F.array(*(F.xxhash64(F.lit(band), *minima[band::BANDS]) for band in range(BANDS)))
 
 

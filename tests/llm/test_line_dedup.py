@@ -1,5 +1,6 @@
 from collections import Counter
 from itertools import combinations
+from string import ascii_lowercase
 
 from clickloom.llm import line_dedup
 from clickloom.llm.line_dedup import dedupe_lines, remove_repeated_lines
@@ -63,6 +64,18 @@ def test_pairs_just_above_the_threshold_are_found_and_those_below_never(spark):
     assert max(shortened) < 500 and len(shortened) >= 495
 
 
+def test_short_pairs_just_above_the_threshold_are_found(spark):
+    # Lines of random letters, each with a shortened copy, are made up for the test.
+    draw, pairs = Prose(11).random, []
+    for length, cut in [(14, 1), (19, 2), (24, 3), (30, 4)] * 1000:
+        line = "".join(draw.choices(ascii_lowercase, k=length))
+        assert 0.8 <= jaccard(shingle_set(line), shingle_set(line[:-cut])) < 0.81
+        pairs.append(f"{line}\n{line[:-cut]}")
+    deduped = dedupe_lines(documents(spark, enumerate(pairs)))
+    missed = Counter(row.text.index("\n") for row in deduped.where("n_removed = 0").collect())
+    assert max(missed.values(), default=0) <= 10, missed
+
+
 def test_odd_rows_keep_their_columns_and_emptied_documents_go(spark):
     odd = odd_documents()
     copies = [(9500, f"\n{odd[5][1]}\n"), (None, odd[7][1]), (9501, f"{odd[5][1]}\nOwn line")]
