@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 COPIES_PER_CHUNK = 10_000
 
+# A key filter has one 64-bit word for so many keys, and takes at most 16 MB.
+KEYS_PER_WORD = 4
+MAX_FILTER_WORDS = 2**21
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join any number of rows per key to a table with few rows per key. Null keys are equal.
@@ -47,6 +51,32 @@ def flag_members(
     return joined.fillna({name: False})
 
 
+def split_by_keys(
+    rows: DataFrame, members: DataFrame, keys: Sequence[str], max_words: int = MAX_FILTER_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in `members`, and the others, whose key surely doesn't.
+
+    The rows are not shuffled, so an exact join need only move the first part. It is chosen by a
+    Bloom filter, which lets through about one in a hundred other rows, and more once it has
+    reached `max_words`. Null keys are equal, and both sides' keys must have the same types.
+    """
+    words = min(members.count() // KEYS_PER_WORD + 1, max_words)
+    code = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    word = F.expr(f"int(shiftrightunsigned({code}, 18) % {words})")
+    places = (f"int(shiftright({code}, {shift}) & 63)" for shift in (0, 6, 12))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+
+    blank = rows.sparkSession.range(words).selectExpr("int(id) AS word", "0L AS bits")
+    bloom = (
+        blank.union(members.select(word, bits))
+        .groupBy("word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .select(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"])
+    )
+    may_occur = F.get(bloom.scalar(), word).bitwiseAND(bits).eqNullSafe(bits)
+    return rows.where(may_occur), rows.where(~may_occur)
+
+
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Shuffle rows that are about to multiply over all partitions.
 

@@ -42,17 +42,20 @@ def greatest_labels(*labels: str) -> list[Column]:
     return [F.max(label).alias(label) for label in labels]
 
 
-def labelled_page_views(events: DataFrame, sku_source: SkuSource = "item_id") -> DataFrame:
+def labelled_page_views(
+    events: DataFrame, sku_source: SkuSource = "item_id", **other_skus: SkuSource
+) -> DataFrame:
     """Every page view with the `PRODUCT_LABELS` of its page, null if no item was logged there.
 
     Missing users, session numbers and addresses match each other. Items are reduced to one row
-    per session and page before they meet the views.
+    per session and page before they meet the views. `other_skus` names further SKU columns.
     """
     session_page = [*SESSION, "join_key"]
     keyed = with_join_key(events.where(named(*PAGE_EVENTS)))
     labels = (
         with_product_labels(keyed.where("size(items.item_category) > 0"), sku_source)
+        .withColumns({name: greatest_of_items(source) for name, source in other_skus.items()})
         .groupBy(*session_page)
-        .agg(*greatest_labels(*PRODUCT_LABELS))
+        .agg(*greatest_labels(*PRODUCT_LABELS, *other_skus))
     )
     return lookup(keyed.where(is_page_view()), labels, session_page)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.events import in_daily_shard
 from clickloom.functions.times import shard_date
 from clickloom.operators.flatten import flatten_events
-from clickloom.operators.joins import lookup
+from clickloom.operators.joins import lookup, split_by_keys
 from clickloom.operators.ranking import top_per_group
 from clickloom.plans.late_events import IDENTITY
 from clickloom.plans.loading import LINE, accept_lines
@@ -41,28 +41,34 @@ class UnbalancedStore(RuntimeError):
     """The store doesn't hold the rows that the loads put in."""
 
 
-def merge_arrivals(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def merge_arrivals(stored: DataFrame, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stored rows after a load. Rows have an `origin`: daily, intraday, line or delivery.
 
     A date keeps one shard: a daily before an intraday one, and else the one that just arrived. A
     line counts once, and the latest delivery of an event replaces all its other rows.
+
+    The second of the two parts has shard rows that no delivery concerns, which are not shuffled.
     """
     rows = stored.drop("replaced").withColumn("is_new", F.lit(False))
     rows = rows.unionByName(arrived.withColumn("is_new", F.lit(True)))
-    origin, edition = F.col("origin"), F.struct(F.col("origin") == "daily", "is_new")
+    origin = F.col("origin")
 
-    shards = rows.where(origin.isin("daily", "intraday"))
-    chosen = shards.groupBy("event_date").agg(F.max(edition).alias("chosen"))
-    shards = lookup(shards, chosen, ["event_date"]).where(edition == F.col("chosen"))
+    shards = _chosen_shards(rows.where(origin.isin("daily", "intraday")))
     lines = top_per_group(rows.where(origin == "line"), LINE, ["is_new"], 1, "rank")
+    deliveries = rows.where(origin == "delivery")
     latest = [F.desc("delivered_at"), F.desc("delivery_id")]
-    winners = top_per_group(rows.where(origin == "delivery"), IDENTITY, latest, 1, "rank")
+    winners = top_per_group(deliveries, IDENTITY, latest, 1, "rank")
 
-    taken = shards.select(*rows.columns).union(lines.select(*rows.columns))
-    delivered = rows.where(origin == "delivery").select(*IDENTITY, F.lit(True).alias("replaced"))
+    contested, untouched = split_by_keys(shards, deliveries, IDENTITY)
+    contested_lines, other_lines = split_by_keys(lines, deliveries, IDENTITY)
+    taken = contested.union(contested_lines.select(*rows.columns))
+    delivered = deliveries.select(*IDENTITY, F.lit(True).alias("replaced"))
     flagged = lookup(taken, delivered.distinct(), IDENTITY)
-    merged = flagged.unionByName(winners, allowMissingColumns=True)
-    return merged.fillna({"replaced": False}).select(*STORED_EVENTS.names)
+    merged = flagged.unionByName(other_lines.unionByName(winners), allowMissingColumns=True)
+    return (
+        merged.fillna({"replaced": False}).select(*STORED_EVENTS.names),
+        untouched.withColumn("replaced", F.lit(False)).select(*STORED_EVENTS.names),
+    )
 
 
 def load_sources_to_reports(
@@ -85,12 +91,12 @@ def load_sources_to_reports(
     with scratch_folder(spark) as scratch:
         arrived = _arrivals(run, scratch)
         dates = store.partitions_of(arrived)
-        merged = merge_arrivals(store.read(dates), arrived)
-        entries = _accounts(merged)
+        merged, untouched = merge_arrivals(store.read(dates), arrived)
+        entries = _accounts(merged.union(untouched))
         if ledger.exists():
             entries = entries.union(ledger.read().where(~F.col("event_date").isin(list(dates))))
         ledger.replace(entries)
-        store.rewrite_partitions(merged, dates)
+        store.rewrite_partitions(merged, dates, carried=untouched)
 
     events = store.read().where("NOT replaced")
     counts = events.groupBy("event_date").agg(F.count("*").alias("stored_events"))
@@ -121,6 +127,16 @@ def _arrivals(run: ReportRun, scratch: Folder) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sources)
 
 
+def _chosen_shards(shards: DataFrame) -> DataFrame:
+    """The rows of each date's best shard, picked by a filter so that they stay where they are."""
+    edition = 2 * (F.col("origin") == "daily").cast("int") + F.col("is_new").cast("int")
+    best = shards.groupBy("event_date").agg(F.max(edition).alias("edition"))
+    is_chosen = F.lit(False)
+    for number, dates in best.groupBy("edition").agg(F.collect_list("event_date")).collect():
+        is_chosen |= (edition == number) & F.col("event_date").isin(dates)
+    return shards.where(is_chosen)
+
+
 def _accounts(merged: DataFrame) -> DataFrame:
     origin = F.col("origin")
     return merged.groupBy("event_date").agg(

@@ -20,7 +20,7 @@ from clickloom.reports import (
 from clickloom.reports.run import Report, ReportRun
 from clickloom.session import run_side_by_side
 from clickloom.settings import DEFAULT_RUN_DATE, FIRST_DAYS, LIVE_HOST
-from clickloom.sources.folders import scratch_folder
+from clickloom.sources.folders import COMPACT, scratch_folder
 from clickloom.sources.inputs import check_inputs, shard_window
 
 log = logging.getLogger(__name__)
@@ -83,7 +83,8 @@ def publish_all(run: ReportRun, force: bool, reports_at_once: int = 4) -> None:
             # All text parameters share one nested column, so every report would read it whole.
             # Flattened once, each report reads just the narrow columns it needs.
             window = shard_window(run.events, min(first_days), run.run_date)
-            run.events = scratch.keep(window.select(*REPORT_COLUMNS))
+            run.events = scratch.keep(window.select(*REPORT_COLUMNS), **COMPACT)
+            run.stage_shared_steps(pending, scratch)
         while pending:
             waiting = [r for r in pending if any(source in pending for source in r.reads)]
             ready = [report for report in pending if report not in waiting]

@@ -12,7 +12,7 @@ from clickloom.operators.counting import Distinct, distinct_counts
 from clickloom.operators.joins import flag_members
 from clickloom.operators.page_labels import PAGE_LABELS, with_page_labels
 from clickloom.operators.product_labels import SkuSource, labelled_page_views
-from clickloom.reports.run import Events, Report, ReportRun
+from clickloom.reports.run import Events, Report, ReportRun, SharedStep
 from clickloom.settings import DEFAULT_RUN_DATE, TIME, USER
 
 PAGE_CONTEXT = (
@@ -62,6 +62,15 @@ def cart_sessions_by_page(events: DataFrame) -> DataFrame:
     )
 
 
+def flagged_page_views(events: DataFrame) -> DataFrame:
+    """Page views with their labels, both kinds of SKU, and whether the session added to cart."""
+    labelled = labelled_page_views(events, "item_sku", item_id="item_id")
+    additions = events.where(named("add_to_cart"))
+    return flag_members(labelled, additions, ["session_id"], "added_to_cart", TIME).select(
+        *PAGE_CONTEXT, *PAGE, "item_id", "session_id", USER, TIME, "added_to_cart"
+    )
+
+
 def traffic_by_labelled_page(
     events: DataFrame, brand_rules: DataFrame, category_rules: DataFrame, sku_source: SkuSource
 ) -> DataFrame:
@@ -70,10 +79,15 @@ def traffic_by_labelled_page(
     A session counts as cart-adding on every page it saw. The address rules run last, on the
     counted rows instead of on every view.
     """
-    additions = events.where(named("add_to_cart"))
-    views = flag_members(
-        labelled_page_views(events, sku_source), additions, ["session_id"], "added_to_cart", TIME
-    ).withColumn("view_id", F.concat(USER, F.col(TIME).cast("string")))
+    return traffic_of_views(flagged_page_views(events), brand_rules, category_rules, sku_source)
+
+
+def traffic_of_views(
+    views: DataFrame, brand_rules: DataFrame, category_rules: DataFrame, sku_source: SkuSource
+) -> DataFrame:
+    """The `traffic_by_labelled_page` of rows from `flagged_page_views`."""
+    view_id = F.concat(USER, F.col(TIME).cast("string"))
+    views = views.withColumns({"item_sku": F.col(sku_source), "view_id": view_id})
     measures = {
         "total_sessions_on_page": Distinct("session_id"),
         "total_page_views": Distinct("view_id"),
@@ -85,13 +99,13 @@ def traffic_by_labelled_page(
 
 
 ADD_TO_CART_BY_PAGE = Report("add_to_cart_by_page", cart_sessions_by_page, (Events.ANY_HOST,))
-PAGE_INPUTS = (Events.ANY_HOST, "brand_rules", "category_rules")
+PAGE_INPUTS = (SharedStep(flagged_page_views, Events.ANY_HOST), "brand_rules", "category_rules")
 PAGE_PERFORMANCE = Report(
-    "page_performance", partial(traffic_by_labelled_page, sku_source="item_id"), PAGE_INPUTS
+    "page_performance", partial(traffic_of_views, sku_source="item_id"), PAGE_INPUTS
 )
 PAGE_PERFORMANCE_PARAM_SKU = Report(
     "page_performance_param_sku",
-    partial(traffic_by_labelled_page, sku_source="item_sku"),
+    partial(traffic_of_views, sku_source="item_sku"),
     PAGE_INPUTS,
 )
 

@@ -16,3 +16,12 @@ def executed_plan(frame):
     """The plan as adaptive execution left it."""
     frame.collect()
     return plan_of(frame).split("== Initial Plan ==")[0]
+
+
+def shuffled_bytes(spark, work):
+    """The bytes that the tasks of a local session write to shuffles during `work`."""
+    executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor")
+    written = executor.head().metricRegistry().counter("shuffleBytesWritten")
+    before = written.getCount()
+    work()
+    return written.getCount() - before

@@ -1,6 +1,7 @@
 """Builders of small input tables. All ids, addresses and amounts are made up for the tests."""
 
 import datetime as dt
+import random
 from pathlib import Path
 
 import pyarrow as pa
@@ -76,6 +77,12 @@ def event(
     }
 
 
+def bulky_events(count=4000, size=1000):
+    """Events of one date, each with `size` random characters that a shuffle can't compress."""
+    titles = (random.Random(n).randbytes(size // 2).hex() for n in range(count))
+    return [event("scroll", user=str(n), page_title=title) for n, title in enumerate(titles)]
+
+
 def delivery(number, row, hour=0):
     delivered_at = dt.datetime(2026, 2, 1, hour, tzinfo=dt.timezone.utc)
     return {**row, "delivery_id": number, "delivered_at": delivered_at}

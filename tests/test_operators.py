@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.operators.counting import Distinct, distinct_counts, with_share
-from clickloom.operators.joins import flag_members, lookup, only_members, repeat_rows
+from clickloom.operators.joins import flag_members, lookup, only_members, repeat_rows, split_by_keys
 from clickloom.operators.orders import ORDER, shared_orders
 from clickloom.operators.page_labels import with_brand
 from clickloom.operators.ranking import with_quantile_scores
@@ -187,3 +187,12 @@ def test_a_long_rule_table_is_joined_to_the_same_brands(spark, data_dir):
     pages = read_events(spark, data_dir).select("page_location")
     rules = read_input(spark, data_dir, "brand_rules")
     assert rows_of(with_brand(pages, rules, max_inlined=1)) == rows_of(with_brand(pages, rules))
+
+
+@pytest.mark.parametrize(("max_words", "most_candidates"), [(2**21, 1500), (16, 20_000)])
+def test_splitting_by_keys_loses_no_row_and_misses_no_member(spark, max_words, most_candidates):
+    rows = spark.range(20_000).selectExpr("id", "if(id % 3 = 0, NULL, string(id % 7)) AS name")
+    candidates, others = split_by_keys(rows, rows.where("id % 20 = 0"), ["id", "name"], max_words)
+    assert rows_of(candidates) + rows_of(others) == rows_of(rows)
+    assert others.where("id % 20 = 0").isEmpty()
+    assert 1000 <= candidates.count() < most_candidates

@@ -20,7 +20,8 @@ from clickloom.sources.schemas import EVENT_FIELDS
 from clickloom.sources.tables import KeyedTable, PartitionedTable, VersionedTable
 from tests.compare import assert_as_stated, bag, rows_of
 from tests.failures import data_files, stopping, writing_at_most
-from tests.rows import PRODUCT_PAGE, delivery, event, flat_events, write_inputs
+from tests.plans import shuffled_bytes
+from tests.rows import PRODUCT_PAGE, bulky_events, delivery, event, flat_events, write_inputs
 
 GOOD = '"event_date":"20260110","event_timestamp":"17","event_name":"x"'
 
@@ -296,3 +297,11 @@ def test_nightly_loads_build_on_each_other_and_a_short_store_is_not_published(sp
         [(dt.date(2026, 1, 10), 3, 1, 3, 2, 3, 3, 3, 1)]
     )
     assert spark.read.parquet(f"{output}/quarantined_lines").count() == 1
+
+
+def test_a_nightly_load_does_not_shuffle_the_events_that_no_delivery_concerns(spark, tmp_path):
+    events, accounts = bulky_events(count=4000, size=1000), []
+    data = write_inputs(tmp_path, web_events=events, late_events=[delivery(1, events[7])])
+    moved = shuffled_bytes(spark, lambda: accounts.append(load_sources_to_reports(spark, data)))
+    assert 0 < moved < 4000 * 1000 / 4
+    assert [tuple(row)[1:7] for row in accounts[0].collect()] == [(4000, 0, 1, 1, 4000, 4000)]

@@ -14,8 +14,10 @@ from clickloom.operators.timeline import SLICE_SECONDS, with_previous
 from clickloom.plans.loading import store_event_shards
 from clickloom.plans.refresh import REPORTS
 from clickloom.reports.engagement import counted_engagement
+from clickloom.reports.pages import PAGE_PERFORMANCE, PAGE_PERFORMANCE_PARAM_SKU
 from clickloom.reports.run import ReportRun
 from clickloom.settings import SESSION, TIME
+from clickloom.sources.folders import scratch_folder
 from clickloom.sources.inputs import check_inputs, read_events
 from tests.compare import assert_as_stated
 from tests.failures import data_files
@@ -66,6 +68,15 @@ def test_baskets_are_not_exploded_for_their_labels(spark, odd_dir, report):
     assert not re.findall("Generate .*arrays_zip", report_plan(spark, odd_dir, report))
 
 
+def test_the_page_reports_can_share_their_labelled_views(spark, odd_dir):
+    run, reports = ReportRun(spark, odd_dir), [PAGE_PERFORMANCE, PAGE_PERFORMANCE_PARAM_SKU]
+    with scratch_folder(spark) as scratch:
+        run.stage_shared_steps(reports, scratch)
+        for report in reports:
+            assert "web_events" not in plan_of(rows := run.build(report))
+            assert_as_stated(rows, report.name, odd_dir)
+
+
 def test_filters_reach_the_scan_and_unused_nested_fields_are_not_read(spark, odd_dir):
     kpis = report_plan(spark, odd_dir, "all_users_daily_kpis").split("PushedFilters")[1]
     assert "GreaterThanOrEqual(table_suffix,20250101)" in kpis

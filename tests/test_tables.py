@@ -13,7 +13,7 @@ from clickloom.audits.export import export_quality_audit
 from clickloom.sources.folders import Folder, materialize, scratch_folder, shared_folder
 from clickloom.sources.inputs import shard_window
 from clickloom.sources.schemas import EVENT_FIELDS, STRING, SchemaError, record, require_schema
-from clickloom.sources.tables import KeyedTable, PartitionedTable, VersionedTable
+from clickloom.sources.tables import SMALL_READS, KeyedTable, PartitionedTable, VersionedTable
 from tests.compare import bag, rows_of
 from tests.failures import data_files, stopping
 from tests.rows import arrow_table, event, flat_events
@@ -141,3 +141,22 @@ def test_a_keyed_table_equals_a_dictionary_through_merges_and_failed_writes(spar
         expected |= {None if key == 4 else key: key * 7919 + number for key in keys}
         assert rows_of(keyed.read()) == bag(expected.items())
     assert keyed.writes() == 6 and len(keyed._layers()) <= 3
+
+
+def test_carried_rows_stay_in_their_tasks_unless_that_gives_small_files(spark, table, frame):
+    days = "if(id % 100 = 0, '01', '02') AS day"
+    carried = spark.range(0, 20_000, 1, 4).selectExpr("'k' AS key", "int(id) AS n", days)
+    before = data_files(Path(table.folder.path))
+    table.append(frame(("d", 4, "01")), carried)
+    added = sorted(file.parent.name for file in data_files(Path(table.folder.path)) - before)
+    assert added == ["day=01"] + ["day=02"] * 4
+    assert dict(table.read().groupBy("day").count().collect()) == {"01": 203, "02": 19_801}
+
+
+def test_a_stopped_rewrite_recovers_its_carried_rows_too(spark, table, frame):
+    with stopping(PartitionedTable, "replace_partitions"):
+        table.rewrite_partitions(frame(("a", 10, "01")), ["01"], table.read().where("key IS NULL"))
+    assert [spark.conf.get(name, None) for name in SMALL_READS] == [None, None]
+    spark.range(0).write.mode("overwrite").parquet((table.folder / "day=01").path)
+    table.recover()
+    assert rows_of(table.read()) == bag([("a", 10, "01"), (None, 2, "01"), ("c", 3, "02")])
