@@ -7,8 +7,9 @@ from pyspark.sql.types import BinaryType
 from clickloom.functions.events import event_digest
 from clickloom.functions.numbers import element_total
 from clickloom.functions.times import shard_date
-from clickloom.settings import USER
-from clickloom.sources.folders import Folder, output_folder
+from clickloom.operators.joins import split_by_keys
+from clickloom.settings import TIME, USER
+from clickloom.sources.folders import Folder, output_folder, scratch_folder
 from clickloom.sources.schemas import EVENT_FIELDS, record
 from clickloom.sources.tables import PartitionedTable
 from clickloom.streaming.live_table import LiveTable, read_event_stream
@@ -19,15 +20,14 @@ STORED_EVENTS = record(**EVENT_FIELDS, digest=BinaryType())
 def live_event_store(events: DataFrame, folder: Folder) -> LiveTable:
     """Append the events whose digest their date doesn't hold yet.
 
-    Copies of an event share its date, so a batch is checked against one column of the few dates
+    Copies of an event share its date, so a batch is checked against a few columns of the dates
     it touches. Copies can thus be any time apart, and the stream itself keeps no state.
     """
     store = PartitionedTable(folder / "events", STORED_EVENTS, "event_date")
     return LiveTable(
         folder,
-        events.select(*EVENT_FIELDS, event_digest().alias("digest")),
-        condense=lambda batch: batch.dropDuplicates(["digest"]),
-        update=lambda batch, _: store.append_new(batch, ["digest"]),
+        events.select(*EVENT_FIELDS),
+        update=lambda batch, _: _append_once(store, batch),
         read=lambda: store.read().select(*EVENT_FIELDS),
     )
 
@@ -46,3 +46,20 @@ def stream_event_store(
         F.count_distinct(USER).alias("users"),
         element_total("items.quantity").alias("item_entries"),
     )
+
+
+def _append_once(store: PartitionedTable, batch: DataFrame) -> None:
+    """Store one copy of each event of the batch that the store lacks.
+
+    An event that shares its time, name and user with no other row has no copy. A shuffle of one
+    number per row finds the others, and only those are moved to be compared by their digests.
+    """
+    identity = F.xxhash64(TIME, "event_date", "event_name", USER).alias("identity")
+    columns = [*EVENT_FIELDS, event_digest().alias("digest")]
+    stored = store.read(store.partitions_of(batch))
+    counts = batch.select(identity).union(stored.select(identity)).groupBy("identity").count()
+    with scratch_folder(store.folder.spark) as scratch:
+        shared = scratch.keep(counts.where("count > 1").select("identity"))
+        alike, single = split_by_keys(batch.select("*", identity), shared, ["identity"])
+        distinct = alike.select(*columns).dropDuplicates(["digest"])
+        store.append_new(distinct, ["digest"], carried=single.select(*columns))

@@ -2,6 +2,7 @@
 
 import os
 import time
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,11 +18,13 @@ from clickloom.streaming.checkout import (
     stream_cart_to_purchase,
     stream_error_recovery,
 )
+from clickloom.streaming.event_store import stream_event_store
 from clickloom.streaming.live_table import STATE_ON_DISK, LiveTable, read_event_stream
 from clickloom.streaming.visits import stream_session_outcomes
 from tests.compare import assert_as_stated, bag, rows_of
 from tests.failures import stopping, writing_at_most
-from tests.rows import CATEGORY_RULES, NOON, arrow_table, event, write_inputs
+from tests.plans import shuffled_bytes
+from tests.rows import CATEGORY_RULES, NOON, arrow_table, bulky_events, event, write_inputs
 
 # From `NOON`, a Saturday, to the start of the next UTC week.
 NEW_WEEK = 36 * HOUR
@@ -79,6 +82,17 @@ def test_a_small_batch_writes_only_what_it_changes(spark, job, arrive, output, t
     assert_as_stated(table, job.__name__, write_inputs(tmp_path / "all", web_events=arrive.rows))
 
 
+def test_the_event_store_shuffles_only_events_that_may_have_a_copy(spark, arrive, output):
+    events = bulky_events(count=8000, size=1000)
+    alike = [event(user=None), event(user=None), event(user=None, items=[])]
+    for batch in (events[:4000], events[3990:]):
+        data = arrive(batch + alike)
+        moved = shuffled_bytes(spark, partial(stream_event_store, spark, data, output))
+        assert 0 < moved < 4000 * 1000 / 4
+    stored = stream_event_store(spark, data, output).select("event_name", "events")
+    assert dict(stored.collect()) == {"scroll": 8000, "page_view": 2}
+
+
 def test_a_late_event_joins_two_visits_across_weeks_despite_a_stop(spark, arrive, output):
     before, after = NEW_WEEK - 30 * MINUTE, NEW_WEEK + 30 * MINUTE
     data = arrive([event("purchase", at=before, order="T"), event("purchase", at=after, order="T")])
