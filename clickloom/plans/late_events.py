@@ -11,7 +11,7 @@ from clickloom.functions.events import in_daily_shard, on_host
 from clickloom.functions.numbers import money_total
 from clickloom.operators.counting import any_row, roll_up
 from clickloom.operators.flatten import flatten_events
-from clickloom.operators.joins import lookup
+from clickloom.operators.joins import lookup, split_by_keys
 from clickloom.reports.kpis import daily_kpis
 from clickloom.settings import LIVE_HOST, TIME, USER
 from clickloom.sources.folders import output_folder
@@ -65,21 +65,22 @@ def apply_deliveries(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
 def add_new_shards(table: PartitionedTable, shards: DataFrame) -> None:
     """Store the daily shards that the table lacks, under any deliveries that came before them."""
     if not table.exists():
-        table.replace_partitions(with_origin(shards))
+        rows = with_origin(shards)
+        table.rewrite_partitions(rows.limit(0), partitions=[], carried=rows)
         return
     table.recover()
     arrived = table.partitions_of(shards)
     stored = table.partitions_of(table.read(arrived).where(F.col("delivery_id").isNull()))
     if dates := arrived - stored:
         new_rows = shards.where(F.col("event_date").isin(list(dates)))
-        table.rewrite_partitions(apply_deliveries(new_rows, table.read(dates)), dates)
+        _store_merged(table, dates, with_origin(new_rows), table.read(dates))
 
 
 def merge_deliveries(table: PartitionedTable, deliveries: DataFrame) -> None:
     """Merge deliveries into the table, reading and writing only the dates they touch."""
     table.recover()
     if dates := table.partitions_of(deliveries):
-        table.rewrite_partitions(apply_deliveries(table.read(dates), deliveries), dates)
+        _store_merged(table, dates, table.read(dates), deliveries)
 
 
 def merge_late_events(
@@ -136,6 +137,14 @@ def restate_daily_kpis(
     return table.read().drop("has_shard")
 
 
+def _store_merged(
+    table: PartitionedTable, dates: set[str], rows: DataFrame, deliveries: DataFrame
+) -> None:
+    """Rewrite the dates. Only the rows that a delivery may concern go through the merge's joins."""
+    contested, untouched = split_by_keys(rows, deliveries, IDENTITY)
+    table.rewrite_partitions(apply_deliveries(contested, deliveries), dates, carried=untouched)
+
+
 def _for_kpis(events: DataFrame) -> DataFrame:
     """The events without their items, and without any parameter but the session's number."""
     numbers = F.filter("event_params", lambda entry: entry.key == "ga_session_id")

@@ -187,6 +187,19 @@ def test_a_merge_leaves_other_dates_untouched(spark, tmp_path):
     assert {file.parent.name for file in data_files(output) ^ before} == {"event_date=20260110"}
 
 
+@pytest.mark.parametrize("deliveries_first", [False, True])
+def test_a_merge_shuffles_only_the_events_that_it_may_replace(spark, tmp_path, deliveries_first):
+    events, output = bulky_events(count=4000, size=1000), str(tmp_path / "out")
+    late = [delivery(1, events[7]), delivery(2, event(user=None)), delivery(3, event(user="new"))]
+    if deliveries_first:
+        merge_late_events(spark, write_inputs(tmp_path / "a", late_events=late), output)
+    events += [event(user=None)] * 2
+    data, merged = write_inputs(tmp_path / "b", web_events=events, late_events=late), []
+    moved = shuffled_bytes(spark, lambda: merged.append(merge_late_events(spark, data, output)))
+    assert 0 < moved < 4000 * 1000 / 4
+    assert rows_of(merged[0].drop("event_date")) == bag([(None, 4002, 1, 2, 0.0)])
+
+
 def test_restating_removes_a_date_left_without_events_and_adds_new_shards(spark, tmp_path):
     events = [event(date=f"2026011{day}") for day in range(4)]
     late = [delivery(1, event(host="test")), delivery(2, event(user="v", date="20260111"))]
